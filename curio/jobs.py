@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curio.plans import detail, marts, reports
+from curio.plans import detail, marts, reports, worklists
 from curio.sources.tables import Warehouse
 
 
@@ -119,3 +119,38 @@ def credit_mismatch_plans_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_plans_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.stale_plans(mart_plans_job(spark, root))
+
+
+# ---------------------------------------------------------------- worklists
+
+def active_plan_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return worklists.active_plan_ids(w.work_programs, w.up_description)
+
+
+def recent_plan_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    return worklists.recent_plan_ids(Warehouse(spark, root).work_programs)
+
+
+def registry_plan_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    return worklists.registry_plan_ids(Warehouse(spark, root).work_programs)
+
+
+def discipline_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    return worklists.discipline_ids(Warehouse(spark, root).work_programs)
+
+
+def incomplete_markup_job(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    states = detail.dim_states(w.work_programs)
+    daily = detail.discipline_daily(w.work_programs, w.su_wp, states)
+    return worklists.incomplete_markup(w.wp_markup, w.work_programs, w.up_description, daily, states)
+
+
+def new_discipline_codes_job(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return worklists.new_discipline_codes(w.work_programs, w.wp_markup)
+
+
+def year_discipline_codes_job(spark: SparkSession, root: str) -> DataFrame:
+    return worklists.year_discipline_codes(Warehouse(spark, root).disc_by_year)

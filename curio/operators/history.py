@@ -51,12 +51,16 @@ def scd2(snapshots: DataFrame, keys: Sequence[str], ts: str, tracked: Sequence[s
 
 
 def above_high_water(source: DataFrame, col: Column | str, target: DataFrame,
-                     target_col: Column | str) -> DataFrame:
+                     target_col: Column | str, *, compare_as: str | None = None) -> DataFrame:
     """Rows of ``source`` whose ``col`` exceeds the greatest ``target_col``.
 
-    An empty target has no high-water mark, so every row is returned.
+    The mark is the greatest value in the target column's own type; with
+    ``compare_as`` both sides are cast to that type before comparing.  An
+    empty target has no mark, so every row is returned.
     """
     s = F.col(col) if isinstance(col, str) else col
     t = F.col(target_col) if isinstance(target_col, str) else target_col
     mark = target.select(F.max(t)).scalar()
+    if compare_as is not None:
+        s, mark = s.cast(compare_as), mark.cast(compare_as)
     return source.where(mark.isNull() | (s > mark))
