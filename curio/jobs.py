@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curio.plans import detail, marts, reports, worklists
+from curio import sinks
+from curio.plans import detail, marts, reports, staging, worklists
+from curio.sources.responses import rejected
 from curio.sources.tables import Warehouse
 
 
@@ -154,3 +156,58 @@ def new_discipline_codes_job(spark: SparkSession, root: str) -> DataFrame:
 
 def year_discipline_codes_job(spark: SparkSession, root: str) -> DataFrame:
     return worklists.year_discipline_codes(Warehouse(spark, root).disc_by_year)
+
+
+# ---------------------------------------------------------------- staging loaders
+
+def load_practice_job(spark: SparkSession, root: str) -> DataFrame:
+    """Practice pages -> staging practice table (full refresh)."""
+    load = staging.load_practice(Warehouse(spark, root).api_responses)
+    return sinks.overwrite(load.rows, sinks.table_location(spark, "stg", "practice"))
+
+
+def load_online_courses_job(spark: SparkSession, root: str) -> DataFrame:
+    """Online course pages -> staging online_courses (full refresh)."""
+    load = staging.load_online_courses(Warehouse(spark, root).api_responses)
+    return sinks.overwrite(load.rows, sinks.table_location(spark, "stg", "online_courses"))
+
+
+def load_evaluation_tools_job(spark: SparkSession, root: str) -> DataFrame:
+    """Assessment pages upserted into the evaluation tools table."""
+    w = Warehouse(spark, root)
+    load = staging.load_evaluation_tools(w.evaluation_tools, w.api_responses)
+    return sinks.replace_table(load.rows, sinks.table_location(spark, "stg", "evaluation_tools"))
+
+
+def load_markup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Markup lookups upserted into wp_markup."""
+    w = Warehouse(spark, root)
+    load = staging.load_markup(w.wp_markup, w.api_responses)
+    return sinks.replace_table(load.rows, sinks.table_location(spark, "stg", "wp_markup"))
+
+
+def load_registry_plans_job(spark: SparkSession, root: str) -> DataFrame:
+    """Registry lookups appended to up_isu without repeating a stored fetch."""
+    load = staging.load_registry_plans(Warehouse(spark, root).api_responses)
+    return load.rows
+
+
+def load_plan_descriptions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Description files validated and upserted into up_description."""
+    w = Warehouse(spark, root)
+    load = staging.load_plan_descriptions(w.up_description, w.description_files)
+    return sinks.replace_table(load.rows, sinks.table_location(spark, "stg", "up_description"))
+
+
+def quarantine_bad_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    return rejected(Warehouse(spark, root).api_responses)
+
+
+def validate_description_files_job(spark: SparkSession, root: str) -> DataFrame:
+    return staging.description_verdicts(Warehouse(spark, root).description_files).select(
+        "path", "modified_at", "verdict", "missing")
+
+
+def dim_online_courses_job(spark: SparkSession, root: str) -> DataFrame:
+    courses = staging.load_online_courses(Warehouse(spark, root).api_responses).rows
+    return detail.dim_online_courses(courses)

@@ -249,3 +249,17 @@ def dim_levels(up_description: DataFrame) -> DataFrame:
     labelled = periods.select("training_period",
                               decode("training_period", LEVEL_BY_PERIOD, "unknown").alias("level"))
     return assign_keys(labelled, ["training_period"])
+
+
+def dim_online_courses(courses: DataFrame) -> DataFrame:
+    """One row per online course and linked discipline code, with the institution title.
+
+    A course without topics gives one row with a NULL code.
+    """
+    topics = F.from_json("topic_with_online_course", "array<struct<discipline:struct<discipline_code:string>>>")
+    return (courses.select(F.col("id").alias("course_id"), "title",
+                           F.get_json_object("institution", "$.title").alias("institution_title"),
+                           F.explode_outer(topics).alias("_t"))
+            .select("course_id", "title", "institution_title",
+                    F.col("_t.discipline.discipline_code").alias("discipline_code"))
+            .distinct())
