@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curio import sinks
-from curio.plans import detail, marts, reports, staging, worklists
+from curio.plans import checks, detail, history, marts, reports, staging, worklists
 from curio.sources.responses import rejected
 from curio.sources.tables import Warehouse
 
@@ -211,3 +211,55 @@ def validate_description_files_job(spark: SparkSession, root: str) -> DataFrame:
 def dim_online_courses_job(spark: SparkSession, root: str) -> DataFrame:
     courses = staging.load_online_courses(Warehouse(spark, root).api_responses).rows
     return detail.dim_online_courses(courses)
+
+
+# ---------------------------------------------------------------- checks
+
+def key_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    states = detail.dim_states(w.work_programs)
+    daily = detail.discipline_daily(w.work_programs, w.su_wp, states)
+    return checks.key_report(w.up_description, w.wp_markup, w.evaluation_tools,
+                             detail.dim_editors(w.su_wp, on_conflict="greatest"),
+                             detail.discipline_editors(w.su_wp, daily), daily)
+
+
+def orphan_references_job(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    states = detail.dim_states(w.work_programs)
+    daily = detail.discipline_daily(w.work_programs, w.su_wp, states)
+    return checks.orphan_report(w.up_detail, w.up_description, w.disc_by_year, w.evaluation_tools, daily,
+                                detail.discipline_editors(w.su_wp, daily),
+                                detail.dim_editors(w.su_wp, on_conflict="greatest"),
+                                detail.dim_units(w.su_wp, w.up_description))
+
+
+def type_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return checks.type_report(w.su_wp, w.wp_detail, w.up_detail, w.up_description)
+
+
+def duplicate_fetches_job(spark: SparkSession, root: str) -> DataFrame:
+    return checks.duplicate_fetches(Warehouse(spark, root).up_detail)
+
+
+def heavy_hitter_plans_job(spark: SparkSession, root: str) -> DataFrame:
+    return checks.heavy_hitter_plans(Warehouse(spark, root).up_detail)
+
+
+def approx_editors_by_unit_job(spark: SparkSession, root: str) -> DataFrame:
+    return checks.approx_editors_by_unit(Warehouse(spark, root).su_wp)
+
+
+# ---------------------------------------------------------------- history
+
+def plan_status_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return history.plan_status_history(plan_daily_job(spark, root))
+
+
+def discipline_status_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return history.discipline_status_history(discipline_daily_job(spark, root))
+
+
+def registry_plan_latest_job(spark: SparkSession, root: str) -> DataFrame:
+    return history.registry_plan_latest(Warehouse(spark, root).up_isu)
