@@ -45,15 +45,26 @@ def latest_updates(updates: DataFrame, keys: Sequence[str], order_by: Sequence[C
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str],
            order_by: Sequence[Column | str] | None = None, *, descending: bool = True,
-           unique: bool = False) -> DataFrame:
+           unique: bool = False, null_safe: bool = False) -> DataFrame:
     """Replace target rows whose key has an update, add new keys, keep the rest.
 
     A NULL in an update overwrites the stored value; updates without a key
     are dropped (``unique`` skips the per-key reduction when updates are
-    already one per key); target rows with a NULL key pass through unchanged.  The
+    already one per key); target rows with a NULL key pass through unchanged.
+    With ``null_safe`` a NULL is an ordinary key value on both sides.  The
     result has the target's columns and order.
     """
     cols = target.columns
+    if null_safe:
+        winners = (updates.select(*cols) if unique else
+                   first_per_key(updates, keys, order_by or [], descending=descending,
+                                 payload=[c for c in cols if c not in keys]).select(*cols))
+        wk = winners.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+        cond = None
+        for k in keys:
+            eq = target[k].eqNullSafe(wk[f"_k_{k}"])
+            cond = eq if cond is None else cond & eq
+        return target.join(wk, cond, "left_anti").unionByName(winners)
     if unique:
         # The caller guarantees one update per key.
         winners = updates.dropna(subset=list(keys)).select(*cols)
