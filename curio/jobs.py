@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curio import sinks
-from curio.plans import checks, detail, history, marts, reports, staging, worklists
+from curio.plans import checks, detail, history, marts, refresh, reports, staging, worklists
 from curio.sources.responses import rejected
 from curio.sources.tables import Warehouse
 
@@ -263,3 +263,10 @@ def discipline_status_history_job(spark: SparkSession, root: str) -> DataFrame:
 
 def registry_plan_latest_job(spark: SparkSession, root: str) -> DataFrame:
     return history.registry_plan_latest(Warehouse(spark, root).up_isu)
+
+
+# ---------------------------------------------------------------- daily run
+
+def warehouse_daily_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily refresh into ``<warehouse>/daily``; rerunning replaces it."""
+    return refresh.daily_refresh(spark, root, f"{sinks.warehouse_root(spark).rstrip('/')}/daily")

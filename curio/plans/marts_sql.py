@@ -117,3 +117,25 @@ METRICS_BY_SLICE_SQL = _DISCIPLINES + """, latest AS (
 SELECT unit, count(*) AS disciplines, CAST(sum(a) AS BIGINT) AS annotated, CAST(sum(p) AS BIGINT) AS approved,
        100.0::DOUBLE * sum(a) / count(*) AS annotated_pct, 100.0::DOUBLE * sum(p) / count(*) AS approved_pct
 FROM per GROUP BY unit"""
+
+
+def _count(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql}) q) AS row_count"
+
+
+def _refresh_sql() -> str:
+    from curio.plans import detail_sql
+    parts = {
+        "dim_editors": detail_sql.DIM_EDITORS_SQL, "dim_states": detail_sql.DIM_STATES_SQL,
+        "dim_units": detail_sql.DIM_UNITS_SQL, "plan_daily": detail_sql.PLAN_DAILY_SQL,
+        "discipline_daily": detail_sql.DISCIPLINE_DAILY_SQL, "discipline_editors": detail_sql.DISCIPLINE_EDITORS_SQL,
+        "mart_plans": MART_PLANS_SQL, "mart_plan_approval": MART_PLAN_APPROVAL_SQL,
+        "mart_plan_credits": MART_PLAN_CREDITS_SQL, "mart_discipline_status": MART_DISCIPLINE_STATUS_SQL,
+        "plan_approval_counts": PLAN_APPROVAL_COUNTS_SQL, "plan_credit_counts": PLAN_CREDIT_COUNTS_SQL,
+        "annotation_trend": ANNOTATION_TREND_SQL, "approval_trend": APPROVAL_TREND_SQL,
+    }
+    return "\nUNION ALL\n".join(_count(n, s) for n, s in parts.items())
+
+
+# Row count of every table the daily refresh writes.
+WAREHOUSE_DAILY_REFRESH_SQL = _refresh_sql()

@@ -78,3 +78,9 @@ def append_new(df: DataFrame, path: str, compare: Sequence[str] | None = None) -
 def materialize(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     """Write a layer table ``<root>/<layer>/<name>`` (full refresh) and return it."""
     return overwrite(df, f"{root.rstrip('/')}/{layer}/{name}")
+
+
+def export_jdbc(df: DataFrame, url: str, table: str, *, mode: str = "overwrite", partitions: int = 8,
+                properties: dict | None = None) -> None:
+    """Copy a table to a relational database, ``partitions`` connections at most."""
+    df.coalesce(partitions).write.jdbc(url, table, mode=mode, properties=dict(properties or {}))
