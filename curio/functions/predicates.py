@@ -23,7 +23,7 @@ def _like_term(term: str) -> str:
 def contains_ignore_case(col: Column | str, term: str) -> Column:
     """Case-insensitive substring test where ``%`` and ``_`` stay wildcards."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.ilike(F.lit("%" + _like_term(term) + "%"))
+    return c.ilike("%" + _like_term(term) + "%")
 
 
 def filter_contains(df: DataFrame, col: str, term: str | None) -> DataFrame:

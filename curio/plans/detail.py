@@ -169,7 +169,8 @@ def plan_daily(up_detail: DataFrame, up_description: DataFrame) -> DataFrame:
 
 
 def discipline_daily(work_programs: DataFrame, su_wp: DataFrame, states: DataFrame) -> DataFrame:
-    """One row per discipline and load time (``update_ts`` = ``valid_from``).
+    """One row per discipline and load day (``update_ts`` is midnight of the
+    ``valid_from`` day, so a load re-run later the same day adds no row).
 
     Of several elements the least by (status, code, description), NULLs
     last, wins.  Title and unit come from the unit listing with the same
@@ -177,7 +178,8 @@ def discipline_daily(work_programs: DataFrame, su_wp: DataFrame, states: DataFra
     ``states``.
     """
     elements = (discipline_elements(work_programs)
-                .select(as_bigint("id").alias("wp_id"), F.col("valid_from").alias("update_ts"),
+                .select(as_bigint("id").alias("wp_id"),
+                        F.to_date("valid_from").cast("timestamp_ntz").alias("update_ts"),
                         "status", "discipline_code", "description")
                 .where(F.col("wp_id").isNotNull()))
     picked = first_per_key(elements, ["wp_id", "update_ts"], ["status", "discipline_code", "description"],

@@ -81,8 +81,9 @@ discipline_daily AS (
          c.fak_id AS unit_id, p.description AS wp_description
   FROM (
     SELECT * FROM (
-      SELECT TRY_CAST(id AS BIGINT) AS wp_id, valid_from AS update_ts, status, discipline_code, description,
-             row_number() OVER (PARTITION BY TRY_CAST(id AS BIGINT), valid_from
+      SELECT TRY_CAST(id AS BIGINT) AS wp_id, CAST(CAST(valid_from AS DATE) AS TIMESTAMP) AS update_ts,
+             status, discipline_code, description,
+             row_number() OVER (PARTITION BY TRY_CAST(id AS BIGINT), CAST(valid_from AS DATE)
                                 ORDER BY status ASC NULLS LAST, discipline_code ASC NULLS LAST,
                                          description ASC NULLS LAST) AS rn
       FROM discipline_elements WHERE TRY_CAST(id AS BIGINT) IS NOT NULL
