@@ -36,6 +36,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds stored rows (a visible file anywhere below it)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return False
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
+
+
 def overwrite(df: DataFrame, path: str) -> DataFrame:
     """Full refresh: replace the table with ``df`` and return the stored table."""
     df.write.mode("overwrite").parquet(path)
@@ -62,7 +77,7 @@ def append_new(df: DataFrame, path: str, compare: Sequence[str] | None = None) -
     spark = df.sparkSession
     cols = list(compare or df.columns)
     fresh = df.dropDuplicates(cols)
-    if path_exists(spark, path):
+    if has_table(spark, path):
         stored = spark.read.parquet(path)
         cond = None
         for c in cols:

@@ -33,7 +33,7 @@ def read_description_table_stream(spark: SparkSession, folder: str, files_per_ba
 
 
 def _stored(spark: SparkSession, target: str, existing: DataFrame | None) -> DataFrame:
-    if sinks.path_exists(spark, target):
+    if sinks.has_table(spark, target):
         return spark.read.parquet(target)
     if existing is None:
         raise ValueError(f"no table at {target} and no existing rows to start from")

@@ -50,7 +50,7 @@ def keep_latest_plan_state(fetches: DataFrame, target: str, checkpoint: str, *,
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = (spark.read.parquet(target) if sinks.path_exists(spark, target)
+        current = (spark.read.parquet(target) if sinks.has_table(spark, target)
                    else spark.createDataFrame([], empty))
         sinks.replace_table(upsert(current, batch.select(*STATE_COLUMNS), ["ap_isu_id"], unique=True), target)
 
@@ -78,7 +78,7 @@ def keep_daily_fetch_counts(fetches: DataFrame, root: str, checkpoint: str, *,
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if sinks.path_exists(spark, per_plan_path):
+        if sinks.has_table(spark, per_plan_path):
             current = spark.read.parquet(per_plan_path)
         else:
             current = spark.createDataFrame([], "day date, on_check string, ap_isu_id bigint, fetches bigint")
@@ -88,7 +88,7 @@ def keep_daily_fetch_counts(fetches: DataFrame, root: str, checkpoint: str, *,
                  .groupBy("day", "on_check")
                  .agg(F.sum("fetches").cast("bigint").alias("fetches"),
                       F.count("ap_isu_id").alias("plans")))
-        if sinks.path_exists(spark, daily_path):
+        if sinks.has_table(spark, daily_path):
             daily = spark.read.parquet(daily_path)
         else:
             daily = spark.createDataFrame([], "day date, on_check string, fetches bigint, plans bigint")
