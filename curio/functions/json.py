@@ -29,13 +29,21 @@ def is_json_object(col: Column | str) -> Column:
     return F.json_object_keys(_c(col)).isNotNull()
 
 
+def looks_like_array(col: Column | str) -> Column:
+    """Cheap pre-check: the text starts with ``[`` after optional whitespace."""
+    return F.regexp_like(_c(col), F.lit(r"^\s*\["))
+
+
 def parse_array(col: Column | str, element_schema: str) -> Column:
     """Parse a JSON array of objects; anything that is not an array is NULL.
 
-    ``from_json`` alone would wrap a bare object into a one-element array.
+    ``from_json`` alone would wrap a bare object into a one-element array;
+    a text not starting with ``[`` is therefore never handed to it.  Bad
+    text inside an array makes ``from_json`` return NULL.  The text is parsed
+    once.
     """
     c = _c(col)
-    return F.when(is_json_array(c), F.from_json(c, f"array<{element_schema}>"))
+    return F.when(looks_like_array(c), F.from_json(c, f"array<{element_schema}>"))
 
 
 def parse_object(col: Column | str, schema: str) -> Column:

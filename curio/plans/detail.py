@@ -144,21 +144,25 @@ def plan_daily(up_detail: DataFrame, up_description: DataFrame) -> DataFrame:
     qualification and unit come from the first element of its array.  A
     missing unit falls back to the least faculty of same-titled programs.
     """
-    fetches = (up_detail
-               .where(F.col("ap_isu_id").isNotNull())
-               .select("id", "ap_isu_id", "on_check", "laboriousness", "update_ts",
-                       parse_array("academic_plan_in_field_of_study", PLAN_DETAIL_ELEMENT).alias("_a"))
-               .where(F.size("_a") > 0)
-               .select(F.col("ap_isu_id").alias("app_isu_id"),
-                       F.to_date("update_ts").alias("day"),
-                       "update_ts",
-                       (-F.col("id")).alias("_neg_id"),
-                       "on_check", "laboriousness",
-                       as_int(F.col("_a")[0]["year"]).alias("year"),
-                       F.col("_a")[0]["qualification"].alias("qualification"),
-                       F.col("_a")[0]["title"].alias("_title"),
-                       F.col("_a")[0]["structural_unit"]["title"].alias("_unit")))
-    picked = first_per_key(fetches, ["app_isu_id", "day"], ["update_ts", "_neg_id"], descending=True)
+    parsed = (up_detail
+              .where(F.col("ap_isu_id").isNotNull())
+              .select("id", "ap_isu_id", "on_check", "laboriousness", "update_ts",
+                      parse_array("academic_plan_in_field_of_study", PLAN_DETAIL_ELEMENT).alias("_a")))
+    fetches = parsed.select(
+        F.col("ap_isu_id").alias("app_isu_id"),
+        F.to_date("update_ts").alias("day"),
+        # Fetches without elements lose to any other fetch of the day and are
+        # dropped after the pick; parsing happens once, before the shuffle.
+        F.coalesce(F.size("_a") > 0, F.lit(False)).alias("_ok"),
+        "update_ts",
+        (-F.col("id")).alias("_neg_id"),
+        "on_check", "laboriousness",
+        as_int(F.get("_a", 0)["year"]).alias("year"),
+        F.get("_a", 0)["qualification"].alias("qualification"),
+        F.get("_a", 0)["title"].alias("_title"),
+        F.get("_a", 0)["structural_unit"]["title"].alias("_unit"))
+    picked = (first_per_key(fetches, ["app_isu_id", "day"], ["_ok", "update_ts", "_neg_id"], descending=True)
+              .where(F.col("_ok")))
     programs = (up_description
                 .where(F.col("edu_program_name").isNotNull() & F.col("faculty_name").isNotNull())
                 .groupBy("edu_program_name").agg(F.min("faculty_name").alias("_fallback")))

@@ -65,7 +65,10 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 
 def write_snapshot(df: DataFrame, path: str, day_of: str, partition: str = "snapshot_date") -> DataFrame:
     """Store rows as daily partitions; writing a day again replaces only that day."""
+    # Rebalancing on the day gathers each day's rows into few files; AQE
+    # splits a day too large for one task and merges small ones.
     (df.withColumn(partition, F.to_date(day_of))
+       .hint("rebalance", partition)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition).parquet(path))
     return df.sparkSession.read.parquet(path).drop(partition)
