@@ -34,10 +34,15 @@ def latest_plans(mart: DataFrame) -> DataFrame:
     return on_latest(mart, "day")
 
 
-def mart_plan_approval(mart: DataFrame) -> DataFrame:
-    """Review status of each plan on the mart's latest day."""
-    return latest_plans(mart).select("app_isu_id", F.col("on_check").alias("status"),
-                                     "qualification", "year", "unit", "update_ts")
+def mart_plan_approval(mart: DataFrame, *, collapse: bool = False) -> DataFrame:
+    """Review status of each plan on the mart's latest day.
+
+    ``collapse=True`` drops the plan id and keeps distinct rows, merging
+    plans that look alike (same status, labels, unit and fetch time).
+    """
+    out = latest_plans(mart).select("app_isu_id", F.col("on_check").alias("status"),
+                                    "qualification", "year", "unit", "update_ts")
+    return out.drop("app_isu_id").distinct() if collapse else out
 
 
 def expected_credits(qualification) -> F.Column:
@@ -52,11 +57,13 @@ def credit_verdict(laboriousness, qualification) -> F.Column:
              .otherwise(F.lit(CREDITS_INCORRECT)))
 
 
-def mart_plan_credits(mart: DataFrame) -> DataFrame:
-    """Credit-total verdict of each plan on the mart's latest day."""
-    return latest_plans(mart).select(
+def mart_plan_credits(mart: DataFrame, *, collapse: bool = False) -> DataFrame:
+    """Credit-total verdict of each plan on the mart's latest day (``collapse``
+    as for :func:`mart_plan_approval`)."""
+    out = latest_plans(mart).select(
         "app_isu_id", credit_verdict("laboriousness", "qualification").alias("laboriousness_status"),
         "qualification", "year", "unit", "update_ts")
+    return out.drop("app_isu_id").distinct() if collapse else out
 
 
 def editor_labels(links: DataFrame, editors: DataFrame) -> DataFrame:
@@ -70,15 +77,23 @@ def editor_labels(links: DataFrame, editors: DataFrame) -> DataFrame:
 
 
 def mart_discipline_status(daily: DataFrame, states: DataFrame, links: DataFrame,
-                           editors: DataFrame, units: DataFrame) -> DataFrame:
+                           editors: DataFrame, units: DataFrame, *, keep_null_status: bool = False) -> DataFrame:
     """Each discipline-day with status label, annotation, editor list and unit.
 
-    Disciplines whose status has no dimension row (a NULL status) drop out.
+    Disciplines whose status has no dimension row (a NULL status) drop out;
+    ``keep_null_status=True`` keeps them with the label of the NULL code.
     Today's editor list applies to every day of a discipline.
     """
-    state_names = states.select(F.col("id").alias("wp_status"), "state_name")
     unit_titles = units.select(F.col("id").alias("unit_id"), F.col("unit_title").alias("unit"))
-    return (daily.join(state_names, "wp_status")
+    if keep_null_status:
+        null_label = states.where(F.col("cop_state").isNull()).select(F.max("state_name")).scalar()
+        state_names = states.select(F.col("id").alias("wp_status"), "state_name")
+        labelled = (daily.join(state_names, "wp_status", "left")
+                    .withColumn("state_name", F.coalesce("state_name", null_label))
+                    .where(F.col("state_name").isNotNull()))
+    else:
+        labelled = daily.join(states.select(F.col("id").alias("wp_status"), "state_name"), "wp_status")
+    return (labelled
                  .join(editor_labels(links, editors), "wp_id", "left")
                  .join(unit_titles, "unit_id", "left")
                  .select("wp_id", "update_ts", "state_name", "wp_description",

@@ -66,33 +66,51 @@ def _trend(mart: DataFrame, flag, flag_name: str, editor: str | None, unit: str
             .select("grain", "period", "total", flag_name, share_pct(flag_name, "total").alias("share_pct")))
 
 
-def annotation_trend(mart: DataFrame, editor: str | None = None, unit: str | None = None) -> DataFrame:
-    """Share of disciplines with a filled annotation per day, ISO week, month and year."""
-    return _trend(mart, is_filled("wp_description"), "filled", editor, unit)
+def annotation_trend(mart: DataFrame, editor: str | None = None, unit: str | None = None,
+                     grains=GRAINS, newest_grains=("month", "year")) -> DataFrame:
+    """Share of disciplines with a filled annotation per day, ISO week, month and year.
 
+    Filters apply first.  Day and week count every discipline-day; the
+    ``newest_grains`` keep each discipline's newest row per period.  An
+    unknown grain raises.
+    """
+    return _trend(mart, is_filled("wp_description"), "filled", editor, unit, grains, newest_grains)
 
-def approval_trend(mart: DataFrame, editor: str | None = None, unit: str | None = None) -> DataFrame:
+
+def approval_trend(mart: DataFrame, editor: str | None = None, unit: str | None = None,
+                   grains=GRAINS, newest_grains=("month", "year")) -> DataFrame:
     """Share of disciplines in approved status per day, ISO week, month and year."""
     return _trend(mart, F.coalesce(F.col("state_name") == F.lit(APPROVED), F.lit(False)),
-                  "approved", editor, unit)
+                  "approved", editor, unit, grains, newest_grains)
 
 
-def metrics_by_slice(mart: DataFrame) -> DataFrame:
-    """Discipline metrics per unit on the latest day, each discipline once per unit."""
+def metrics_by(mart: DataFrame, dims=("unit",)) -> DataFrame:
+    """Discipline metrics per slice ``dims`` of the mart's latest day.
+
+    Each discipline counts once per slice, as annotated or approved if any of
+    its rows that day is.  Two aggregates (per slice and discipline, then per
+    slice) replace a distinct count and pre-aggregate before each shuffle.
+    """
+    dims = list(dims)
     latest = on_latest(mart, F.to_date("update_ts"))
-    per_discipline = (latest.groupBy("unit", "wp_id")
+    per_discipline = (latest.groupBy(*dims, "wp_id")
                       .agg(F.max(is_filled("wp_description").cast("int")).alias("_a"),
                            F.max(F.coalesce(F.col("state_name") == F.lit(APPROVED), F.lit(False))
                                  .cast("int")).alias("_p")))
-    return (per_discipline.groupBy("unit")
+    return (per_discipline.groupBy(*dims)
             .agg(F.count(F.lit(1)).alias("disciplines"),
                  F.sum("_a").cast("bigint").alias("annotated"),
                  F.sum("_p").cast("bigint").alias("approved"))
-            .select("unit", "disciplines", "annotated", "approved",
+            .select(*dims, "disciplines", "annotated", "approved",
                     share_pct("annotated", "disciplines").alias("annotated_pct"),
                     share_pct("approved", "disciplines").alias("approved_pct")))
 
 
+def metrics_by_slice(mart: DataFrame) -> DataFrame:
+    """Discipline metrics per discipline unit on the latest day."""
+    return metrics_by(mart, ["unit"])
+
+
 def plan_approval_by_unit(approval: DataFrame) -> DataFrame:
     """Approved and total latest-day plans per unit, qualification and year."""
     return (approval.groupBy("unit", "qualification", "year")

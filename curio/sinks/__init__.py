@@ -93,6 +93,23 @@ def append_new(df: DataFrame, path: str, compare: Sequence[str] | None = None) -
     return spark.read.parquet(path)
 
 
+def append(df: DataFrame, path: str, schema=None, defaults: dict | None = None) -> DataFrame:
+    """Insert rows by column name: aligned to ``schema`` (omitted columns get
+    their default or NULL), then appended.  Returns the stored table."""
+    from curio.operators.schema import conform
+    rows = conform(df, schema, defaults) if schema is not None else df
+    rows.write.mode("append").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def save_as_table(df: DataFrame, database: str, name: str) -> DataFrame:
+    """Create ``database`` if needed and replace catalog table ``database.name``."""
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+    return spark.table(f"`{database}`.`{name}`")
+
+
 def materialize(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     """Write a layer table ``<root>/<layer>/<name>`` (full refresh) and return it."""
     return overwrite(df, f"{root.rstrip('/')}/{layer}/{name}")

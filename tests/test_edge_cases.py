@@ -176,3 +176,41 @@ def test_counts_agree_between_reports(spark, data_dir):
     a = sum(r["count"] for r in jobs.plan_approval_counts_job(spark, root).collect())
     b = sum(r["count"] for r in jobs.plan_credit_counts_job(spark, root).collect())
     assert a == b == jobs.mart_plan_approval_job(spark, root).count()
+
+
+def test_collapse_merges_look_alike_plans(spark):
+    t = worked_example(spark)
+    details = t["up_detail"].withColumn(
+        "update_ts", F.when(F.col("id") == 7304, F.lit("2025-01-02 04:00:01").cast("timestamp_ntz"))
+        .otherwise(F.col("update_ts")))
+    mart = marts.mart_plans(detail.plan_daily(details, t["up_description"]))
+    collapsed = marts.mart_plan_approval(mart, collapse=True)
+    counts = {r.status: r["count"] for r in reports.plan_approval_counts(collapsed).collect()}
+    assert counts["одобрено"] == 2
+
+
+def test_null_status_kept_on_request(spark):
+    t = worked_example(spark)
+    states = detail.dim_states(t["work_programs"])
+    daily = detail.discipline_daily(t["work_programs"], t["su_wp"], states)
+    links = detail.discipline_editors(t["su_wp"], daily)
+    editors = detail.dim_editors(t["su_wp"])
+    units = detail.dim_units(t["su_wp"], t["up_description"])
+    kept = marts.mart_discipline_status(daily, states, links, editors, units, keep_null_status=True)
+    assert kept.count() == 9
+    assert {r.state_name for r in kept.where("wp_id = 13").collect()} == {"в работе"}
+
+
+def test_unknown_grain_raises(spark):
+    mart = spark.createDataFrame([], "wp_id bigint, update_ts timestamp_ntz, state_name string, "
+                                     "wp_description string, editor string, unit string")
+    with pytest.raises(ValueError):
+        reports.annotation_trend(mart, grains=("fortnight",))
+
+
+def test_conform_adds_defaults_and_orders(spark):
+    from curio.operators.schema import conform
+    df = spark.createDataFrame([(2, "x", "extra")], "id int, b string, junk string")
+    out = conform(df, "b string, id bigint, flag boolean, note string", {"flag": True})
+    assert out.columns == ["b", "id", "flag", "note"]
+    assert tuple(out.first()) == ("x", 2, True, None)
