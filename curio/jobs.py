@@ -270,3 +270,15 @@ def registry_plan_latest_job(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_daily_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the daily refresh into ``<warehouse>/daily``; rerunning replaces it."""
     return refresh.daily_refresh(spark, root, f"{sinks.warehouse_root(spark).rstrip('/')}/daily")
+
+
+# ---------------------------------------------------------------- further reports
+
+def editor_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Editor ids that the unit listings spell in more than one way."""
+    return detail.editor_conflicts(Warehouse(spark, root).su_wp)
+
+
+def metrics_by_editor_job(spark: SparkSession, root: str) -> DataFrame:
+    """The discipline metrics of the latest day per editor list."""
+    return reports.metrics_by(mart_discipline_status_job(spark, root), ["editor"])

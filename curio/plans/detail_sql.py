@@ -199,3 +199,8 @@ DIM_LEVELS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY training_period ASC NULLS LAST) AS INTEGER) AS id, training_period,
        {LEVEL_CASE.format(default="'unknown'")} AS level
 FROM (SELECT DISTINCT training_period FROM up_description) p""".strip()
+
+EDITOR_CONFLICTS_SQL = (f"WITH {UNIT_DISCIPLINES_CTE.strip()}\n"
+                        "SELECT id, count(*) AS variants FROM ("
+                        "SELECT DISTINCT editor_id AS id, username, first_name, last_name, email, isu_number "
+                        "FROM editor_links WHERE editor_id IS NOT NULL) t GROUP BY id HAVING count(*) > 1")

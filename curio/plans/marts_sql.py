@@ -105,18 +105,22 @@ FROM kept GROUP BY grain, period"""
 ANNOTATION_TREND_SQL = _trend_sql("wp_description IS NOT NULL AND wp_description <> ''", "filled")
 APPROVAL_TREND_SQL = _trend_sql("coalesce(state_name = 'одобрено', false)", "approved")
 
-METRICS_BY_SLICE_SQL = _DISCIPLINES + """, latest AS (
+def _metrics_sql(dim: str) -> str:
+    return _DISCIPLINES + f""", latest AS (
   SELECT * FROM mart_discipline_status
   WHERE CAST(update_ts AS DATE) = (SELECT max(CAST(update_ts AS DATE)) FROM mart_discipline_status)
 ), per AS (
-  SELECT unit, wp_id,
+  SELECT {dim}, wp_id,
          max(CASE WHEN wp_description IS NOT NULL AND wp_description <> '' THEN 1 ELSE 0 END) AS a,
          max(CASE WHEN state_name = 'одобрено' THEN 1 ELSE 0 END) AS p
-  FROM latest GROUP BY unit, wp_id
+  FROM latest GROUP BY {dim}, wp_id
 )
-SELECT unit, count(*) AS disciplines, CAST(sum(a) AS BIGINT) AS annotated, CAST(sum(p) AS BIGINT) AS approved,
+SELECT {dim}, count(*) AS disciplines, CAST(sum(a) AS BIGINT) AS annotated, CAST(sum(p) AS BIGINT) AS approved,
        100.0::DOUBLE * sum(a) / count(*) AS annotated_pct, 100.0::DOUBLE * sum(p) / count(*) AS approved_pct
-FROM per GROUP BY unit"""
+FROM per GROUP BY {dim}"""
+
+
+METRICS_BY_SLICE_SQL = _metrics_sql("unit")
 
 
 def _count(name: str, sql: str) -> str:
@@ -139,3 +143,5 @@ def _refresh_sql() -> str:
 
 # Row count of every table the daily refresh writes.
 WAREHOUSE_DAILY_REFRESH_SQL = _refresh_sql()
+
+METRICS_BY_EDITOR_SQL = _metrics_sql("editor")

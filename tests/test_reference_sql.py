@@ -52,6 +52,8 @@ CASES = {
     "plan_status_history": (jobs.plan_status_history_job, checks_sql.PLAN_STATUS_HISTORY_SQL),
     "discipline_status_history": (jobs.discipline_status_history_job, checks_sql.DISCIPLINE_STATUS_HISTORY_SQL),
     "registry_plan_latest": (jobs.registry_plan_latest_job, checks_sql.REGISTRY_PLAN_LATEST_SQL),
+    "editor_conflicts": (jobs.editor_conflicts_job, detail_sql.EDITOR_CONFLICTS_SQL),
+    "metrics_by_editor": (jobs.metrics_by_editor_job, marts_sql.METRICS_BY_EDITOR_SQL),
 }
 
 # sf0.001 is the smallest scale; "odd" is a copy with nulls, repeated rows and keys.
