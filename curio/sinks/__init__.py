@@ -119,3 +119,30 @@ def export_jdbc(df: DataFrame, url: str, table: str, *, mode: str = "overwrite",
                 properties: dict | None = None) -> None:
     """Copy a table to a relational database, ``partitions`` connections at most."""
     df.coalesce(partitions).write.jdbc(url, table, mode=mode, properties=dict(properties or {}))
+
+
+def merge_partitions(updates: DataFrame, path: str, partition: str, merge, empty_schema: str) -> DataFrame:
+    """Rewrite only the partitions of table ``path`` that ``updates`` touch.
+
+    ``merge(current, updates)`` gets the stored rows of the touched
+    partitions (read with partition pruning) and returns their new contents,
+    partition column included.  The result is checkpointed (cutting the
+    lineage to the files it replaces) and written with dynamic partition
+    overwrite, so a micro-batch costs what it touches, not the table size.
+    """
+    spark = updates.sparkSession
+    touched = updates.select(partition).distinct()
+    if has_table(spark, path):
+        current = spark.read.parquet(path).join(F.broadcast(touched), partition, "left_semi")
+    else:
+        current = spark.createDataFrame([], empty_schema)
+    ensure_checkpoint_dir(spark)
+    fresh = merge(current, updates).hint("rebalance", partition).checkpoint(eager=True)
+    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy(partition).parquet(path))
+    return fresh
+
+
+def key_bucket(cols: Sequence[str], buckets: int):
+    """A stable bucket number for a key, used to partition merged tables."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")

@@ -32,38 +32,52 @@ def read_description_table_stream(spark: SparkSession, folder: str, files_per_ba
             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder))
 
 
-def _stored(spark: SparkSession, target: str, existing: DataFrame | None) -> DataFrame:
-    if sinks.has_table(spark, target):
-        return spark.read.parquet(target)
+def _seed(existing: DataFrame | None, buckets: int) -> DataFrame | None:
     if existing is None:
-        raise ValueError(f"no table at {target} and no existing rows to start from")
+        return None
     return existing.select(*UP_DESCRIPTION_COLUMNS,
                            F.lit(None).cast("timestamp_ntz").alias("_modified_at"),
-                           F.lit(None).cast("string").alias("_path"))
+                           F.lit(None).cast("string").alias("_path"),
+                           sinks.key_bucket(["id"], buckets).alias("bucket"))
 
 
-def merge_description_batch(batch: DataFrame, target: str, existing: DataFrame | None = None) -> DataFrame:
+def merge_description_batch(batch: DataFrame, target: str, existing: DataFrame | None = None,
+                            buckets: int = 64) -> DataFrame:
     """Upsert one batch of files into the stored table.
 
     The stored table keeps each row's source file time and path, and a file
     replaces a row only if it is newer (then has the greater path), so the
     result does not depend on how files are split into batches and a
-    replayed batch changes nothing.
+    replayed batch changes nothing.  The table is partitioned by a hash
+    bucket of the plan id and a batch rewrites only the buckets it touches;
+    the first batch also writes the buckets of ``existing``.
     """
     spark = batch.sparkSession
-    current = _stored(spark, target, existing)
     incoming = accepted_descriptions(batch).select(
-        *UP_DESCRIPTION_COLUMNS, F.col("modified_at").alias("_modified_at"), F.col("path").alias("_path"))
-    both = current.unionByName(incoming)
-    merged = first_per_key(both, ["id"], ["_modified_at", "_path"], descending=True, nulls_last=True)
-    return sinks.replace_table(merged.select(*current.columns), target)
+        *UP_DESCRIPTION_COLUMNS, F.col("modified_at").alias("_modified_at"), F.col("path").alias("_path"),
+        sinks.key_bucket(["id"], buckets).alias("bucket"))
+    if not sinks.has_table(spark, target):
+        seed = _seed(existing, buckets)
+        if seed is None:
+            raise ValueError(f"no table at {target} and no existing rows to start from")
+        incoming = seed.unionByName(incoming)
+
+    def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
+        both = current.unionByName(updates)
+        return first_per_key(both, ["id"], ["_modified_at", "_path"], descending=True,
+                             nulls_last=True).select(*updates.columns)
+
+    schema = ", ".join(f"{c} {'bigint' if c == 'id' else 'boolean' if c == 'military_department' else 'string'}"
+                       for c in UP_DESCRIPTION_COLUMNS)
+    return sinks.merge_partitions(incoming, target, "bucket", merge,
+                                  schema + ", _modified_at timestamp_ntz, _path string, bucket int")
 
 
 def ingest_descriptions(files: DataFrame, target: str, checkpoint: str, existing: DataFrame | None = None,
-                        *, available_now: bool = True) -> StreamingQuery:
+                        *, buckets: int = 64, available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps ``target`` upserted from new description files."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_description_batch(batch, target, existing)
+        merge_description_batch(batch, target, existing, buckets)
 
     writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,7 +1,14 @@
 """Incremental views over the plan fetch history (up_detail) read as a stream.
 
+Both jobs keep their running aggregate in Spark's state store and emit, per
+micro-batch, the new cumulative value of every group the batch changed.
+Those rows are appended to a change log partitioned by batch id; a replayed
+batch rewrites its own partition, so replays change nothing, and a batch
+costs what it changed, never the size of the table.  Reading takes each
+group's value from its latest batch.
+
 Neither job uses a watermark: late rows may belong to any earlier day, and
-the state they keep is one row per plan, or per (day, status, plan).
+the state is one row per plan, or per (day, status, plan).
 """
 
 from __future__ import annotations
@@ -10,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curio import sinks
-from curio.operators.upsert import upsert
+from curio.operators.top import first_per_key
 
 UP_DETAIL_SCHEMA = ("id bigint, ap_isu_id bigint, on_check string, laboriousness bigint, "
                     "academic_plan_in_field_of_study string, update_ts timestamp_ntz")
@@ -23,7 +29,23 @@ def read_fetch_stream(spark: SparkSession, folder: str, files_per_batch: int = 1
             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder))
 
 
-def _start(df: DataFrame, each_batch, checkpoint: str, available_now: bool) -> StreamingQuery:
+def append_to_log(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as partition ``batch_id`` of a change log."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
+
+
+def latest_in_log(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Each key's row from the latest batch of a change log (NULL is a key value)."""
+    log = spark.read.parquet(path)
+    return first_per_key(log, keys, ["batch_id"], descending=True).drop("batch_id")
+
+
+def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        append_to_log(batch, path, batch_id)
+
     writer = df.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -45,16 +67,13 @@ def latest_state_updates(fetches: DataFrame) -> DataFrame:
 
 def keep_latest_plan_state(fetches: DataFrame, target: str, checkpoint: str, *,
                            available_now: bool = True) -> StreamingQuery:
-    """Start the stream that keeps ``target`` at the latest fetched state of each plan."""
-    empty = "ap_isu_id bigint, id bigint, on_check string, laboriousness bigint, update_ts timestamp_ntz"
+    """Start the stream that keeps the latest fetched state of each plan in ``target``."""
+    return _start(latest_state_updates(fetches), target, checkpoint, available_now)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = (spark.read.parquet(target) if sinks.has_table(spark, target)
-                   else spark.createDataFrame([], empty))
-        sinks.replace_table(upsert(current, batch.select(*STATE_COLUMNS), ["ap_isu_id"], unique=True), target)
 
-    return _start(latest_state_updates(fetches), each_batch, checkpoint, available_now)
+def stored_plan_state(spark: SparkSession, target: str) -> DataFrame:
+    """The current state of every plan."""
+    return latest_in_log(spark, target, ["ap_isu_id"]).select(*STATE_COLUMNS)
 
 
 # ---------------------------------------------------------------- fetches per day and status
@@ -67,32 +86,15 @@ def fetch_count_updates(fetches: DataFrame) -> DataFrame:
 
 def keep_daily_fetch_counts(fetches: DataFrame, root: str, checkpoint: str, *,
                             available_now: bool = True) -> StreamingQuery:
-    """Start the stream that keeps ``<root>/per_plan`` and ``<root>/daily`` current.
+    """Start the stream that keeps per-(day, status, plan) fetch counts below ``root``.
 
-    Each batch replaces the cumulative count of the (day, status, plan)
-    groups it touched, then recomputes the daily totals of the touched days
-    only; a late row thus updates its own day.
+    A late row raises the count of its own day's group in a later batch.
     """
-    per_plan_path, daily_path = f"{root}/per_plan", f"{root}/daily"
-    keys = ["day", "on_check", "ap_isu_id"]
+    return _start(fetch_count_updates(fetches), f"{root}/per_plan", checkpoint, available_now)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if sinks.has_table(spark, per_plan_path):
-            current = spark.read.parquet(per_plan_path)
-        else:
-            current = spark.createDataFrame([], "day date, on_check string, ap_isu_id bigint, fetches bigint")
-        per_plan = sinks.replace_table(upsert(current, batch, keys, unique=True, null_safe=True), per_plan_path)
-        touched = batch.select("day").distinct()
-        fresh = (per_plan.join(touched, "day", "left_semi")
-                 .groupBy("day", "on_check")
-                 .agg(F.sum("fetches").cast("bigint").alias("fetches"),
-                      F.count("ap_isu_id").alias("plans")))
-        if sinks.has_table(spark, daily_path):
-            daily = spark.read.parquet(daily_path)
-        else:
-            daily = spark.createDataFrame([], "day date, on_check string, fetches bigint, plans bigint")
-        kept = daily.join(touched, "day", "left_anti")
-        sinks.replace_table(kept.unionByName(fresh), daily_path)
-
-    return _start(fetch_count_updates(fetches), each_batch, checkpoint, available_now)
+
+def stored_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches and distinct plans per day and review status."""
+    per_plan = latest_in_log(spark, f"{root}/per_plan", ["day", "on_check", "ap_isu_id"])
+    return (per_plan.groupBy("day", "on_check")
+            .agg(F.sum("fetches").cast("bigint").alias("fetches"), F.count("ap_isu_id").alias("plans")))

@@ -66,7 +66,7 @@ def test_latest_state_ignores_late_older_rows(spark, scratch):
                  (1, 100, "in_work", 240, "2025-01-02 04:00:00", []),
                  (4, None, "verified", 1, "2025-01-05 04:00:00", [])], f"{landing}/p2")
     fetches.keep_latest_plan_state(fetches.read_fetch_stream(spark, landing), target, checkpoint).awaitTermination()
-    got = {r.ap_isu_id: (r.id, r.on_check) for r in spark.read.parquet(target).collect()}
+    got = {r.ap_isu_id: (r.id, r.on_check) for r in fetches.stored_plan_state(spark, target).collect()}
     assert got == {100: (1, "in_work"), 200: (3, None)}
 
 
@@ -79,5 +79,16 @@ def test_daily_counts_update_old_days(spark, scratch):
     land(spark, [(4, 101, "in_work", 1, "2025-01-01 23:00:00", []),
                  (5, 102, None, 1, "2025-01-02 07:00:00", [])], f"{landing}/p2")
     fetches.keep_daily_fetch_counts(fetches.read_fetch_stream(spark, landing), root, checkpoint).awaitTermination()
-    got = {(str(r.day), r.on_check): (r.fetches, r.plans) for r in spark.read.parquet(f"{root}/daily").collect()}
+    got = {(str(r.day), r.on_check): (r.fetches, r.plans) for r in fetches.stored_daily_counts(spark, root).collect()}
     assert got == {("2025-01-01", "in_work"): (3, 2), ("2025-01-02", None): (2, 1)}
+
+
+def test_replayed_log_batch_changes_nothing(spark, scratch):
+    path = f"{scratch}/log"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    later = spark.createDataFrame([(1, "c")], "k bigint, v string")
+    fetches.append_to_log(first, path, 0)
+    fetches.append_to_log(later, path, 1)
+    fetches.append_to_log(later, path, 1)
+    got = sorted(tuple(r) for r in fetches.latest_in_log(spark, path, ["k"]).collect())
+    assert got == [(1, "c"), (2, "b")]
