@@ -91,3 +91,16 @@ def fetch_by_key(keys: DataFrame, key_col: str, endpoint: str, transport: Callab
 
     fetched = distinct.mapInPandas(fetch, RESPONSE_SCHEMA.split(", ", 1)[1])
     return fetched.select(F.monotonically_increasing_id().alias("response_id"), *fetched.columns)
+
+
+def save_responses(responses: DataFrame, path: str) -> DataFrame:
+    """Store fetched responses once and return the stored table.
+
+    Fetching is the only non-repeatable step: a task re-run after a lost
+    executor would request the service again and may get other bodies.
+    Writing the responses right away (each task commits atomically) and
+    deriving every staging table from the stored copy keeps all later work
+    deterministic, so Spark can recompute it freely.
+    """
+    responses.write.mode("overwrite").parquet(path)
+    return responses.sparkSession.read.parquet(path)

@@ -42,7 +42,7 @@ def _seed(existing: DataFrame | None, buckets: int) -> DataFrame | None:
 
 
 def merge_description_batch(batch: DataFrame, target: str, existing: DataFrame | None = None,
-                            buckets: int = 64) -> DataFrame:
+                            buckets: int = 8) -> DataFrame:
     """Upsert one batch of files into the stored table.
 
     The stored table keeps each row's source file time and path, and a file
@@ -74,7 +74,7 @@ def merge_description_batch(batch: DataFrame, target: str, existing: DataFrame |
 
 
 def ingest_descriptions(files: DataFrame, target: str, checkpoint: str, existing: DataFrame | None = None,
-                        *, buckets: int = 64, available_now: bool = True) -> StreamingQuery:
+                        *, buckets: int = 8, available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps ``target`` upserted from new description files."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         merge_description_batch(batch, target, existing, buckets)

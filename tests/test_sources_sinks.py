@@ -34,6 +34,14 @@ def test_read_paginated_fetches_every_page_once(spark):
     assert sorted(r.id for r in rows.collect()) == list(range(25))
 
 
+def test_saved_responses_are_read_back(spark, scratch):
+    from curio.sources.remote import save_responses
+    records = [{"id": i} for i in range(3)]
+    stored = save_responses(read_paginated(spark, "practice", make_transport(records)), f"{scratch}/raw")
+    assert [r.page for r in stored.collect()] == [1]
+    assert json.loads(stored.first().body)["count"] == 3
+
+
 def test_read_paginated_empty_list(spark):
     assert read_paginated(spark, "practice", make_transport([])).count() == 0
 
