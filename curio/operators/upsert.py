@@ -25,7 +25,7 @@ def key_conflicts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def latest_updates(updates: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] | None,
-                   *, descending: bool = True, nulls_last: bool = False) -> DataFrame:
+                   *, descending: bool = True, nulls_last: bool = True) -> DataFrame:
     """One update per key: the first by ``order_by``.
 
     Without ``order_by`` updates must agree per key; differing rows raise
