@@ -51,6 +51,7 @@ def test_fetch_by_key_distinct_keys_and_refresh(spark):
     calls = {"n": 0}
 
     def credentials():
+        # A made-up token for the test; no service sees it.
         calls["n"] += 1
         return {"token": "fresh"}
 
