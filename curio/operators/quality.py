@@ -36,12 +36,16 @@ def key_violations(df: DataFrame, keys: Sequence[str], check_name: str, *, prima
 
 
 def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, check_name: str) -> DataFrame:
-    """Distinct child key values with no parent row; a NULL key passes."""
+    """Distinct child key values with no parent row; a NULL key passes.
+
+    Child rows are counted per key before the join, so a key carried by a
+    large share of the child rows reaches the join as a single row.
+    """
     parents = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    return (child.select(F.col(child_key).alias("key_value")).where(F.col("key_value").isNotNull())
-                 .join(parents, F.col("key_value") == F.col("_pk"), "left_anti")
-                 .groupBy("key_value").agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit(check_name).alias("check_name"), "key_value", "rows"))
+    counts = (child.select(F.col(child_key).alias("key_value")).where(F.col("key_value").isNotNull())
+                   .groupBy("key_value").agg(F.count(F.lit(1)).alias("rows")))
+    return (counts.join(parents, F.col("key_value") == F.col("_pk"), "left_anti")
+                  .select(F.lit(check_name).alias("check_name"), "key_value", "rows"))
 
 
 def length_violations(values: Column, max_len: int) -> Column:
