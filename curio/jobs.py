@@ -282,3 +282,16 @@ def editor_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
 def metrics_by_editor_job(spark: SparkSession, root: str) -> DataFrame:
     """The discipline metrics of the latest day per editor list."""
     return reports.metrics_by(mart_discipline_status_job(spark, root), ["editor"])
+
+
+def metrics_by_program_year_job(spark: SparkSession, root: str) -> DataFrame:
+    """The discipline metrics of the latest day per program and admission year."""
+    w = Warehouse(spark, root)
+    return reports.metrics_by_program_year(mart_discipline_status_job(spark, root),
+                                           detail.plan_disciplines(w.work_programs), w.up_description)
+
+
+def staging_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every response, record and file the staging loaders refuse, with the reason."""
+    w = Warehouse(spark, root)
+    return checks.staging_rejects(w.api_responses, w.description_files)

@@ -114,3 +114,29 @@ def approx_editors_by_unit(su_wp: DataFrame, relative_sd: float = 0.01) -> DataF
     return (d.join(e, "fak_id", "left")
             .select("fak_id", F.coalesce("editors", F.lit(0)).cast("bigint").alias("editors"),
                     F.col("disciplines").cast("bigint").alias("disciplines")))
+
+
+def staging_rejects(api_responses: DataFrame, description_files: DataFrame) -> DataFrame:
+    """Every record a staging loader refuses, with the reason.
+
+    Covers bad responses of every endpoint, over-wide practice records and
+    description files that are malformed, lack an id or miss required keys.
+    """
+    from curio.plans import staging
+    from curio.sources.responses import rejected
+
+    responses = rejected(api_responses).select(
+        F.lit("api_responses").alias("source"), "endpoint",
+        F.col("response_id").cast("string").alias("item"), "reason")
+    practice = staging.load_practice(api_responses).rejects.where(~F.col("reason").isin(
+        "status", "not_json", "no_results", "no_result", "not_array")).select(
+        F.lit("api_responses").alias("source"), "endpoint",
+        F.col("response_id").cast("string").alias("item"), "reason")
+    files = (staging.description_verdicts(description_files)
+             .where(~F.col("verdict").isin("ok", "skipped"))
+             .select(F.lit("description_files").alias("source"), F.lit(None).cast("string").alias("endpoint"),
+                     F.col("path").alias("item"),
+                     F.when(F.size("missing") > 0,
+                            F.concat(F.col("verdict"), F.lit(": "), F.array_join("missing", ", ")))
+                      .otherwise(F.col("verdict")).alias("reason")))
+    return responses.unionByName(practice).unionByName(files)

@@ -140,3 +140,16 @@ def stale_plans(mart: DataFrame) -> DataFrame:
             .select("app_isu_id", "last_day",
                     F.datediff(latest_day, F.col("last_day")).alias("days_behind"), "on_check"))
 
+
+
+def metrics_by_program_year(mart: DataFrame, bridge: DataFrame, up_description: DataFrame) -> DataFrame:
+    """Discipline metrics of the latest day per program and admission year.
+
+    Disciplines reach programs through the plan-discipline bridge; a
+    discipline counts once per (program, year) however many of its plans
+    list it.
+    """
+    plans = up_description.select(F.col("id").alias("up_id"), "edu_program_name", "selection_year")
+    sliced = (mart.join(bridge.select("wp_id", "up_id").distinct(), "wp_id")
+              .join(plans, "up_id"))
+    return metrics_by(sliced, ["edu_program_name", "selection_year"])

@@ -214,3 +214,19 @@ def test_conform_adds_defaults_and_orders(spark):
     out = conform(df, "b string, id bigint, flag boolean, note string", {"flag": True})
     assert out.columns == ["b", "id", "flag", "note"]
     assert tuple(out.first()) == ("x", 2, True, None)
+
+
+def test_staging_rejects_cover_bad_responses_and_files(spark, data_dir):
+    import os
+    from curio import jobs
+    root = os.path.join(data_dir, "sf0.1")
+    rejects = jobs.staging_rejects_job(spark, root)
+    bad_responses = {str(r.response_id) for r in jobs.quarantine_bad_pages_job(spark, root).collect()}
+    verdicts = jobs.validate_description_files_job(spark, root)
+    bad_files = {r.path for r in verdicts.where("verdict in ('malformed', 'no_id', 'incomplete')").collect()}
+    got = rejects.collect()
+    assert {r.item for r in got if r.source == "api_responses" and r.reason in
+            ("status", "not_json", "no_results", "no_result", "not_array")} == bad_responses
+    assert {r.item for r in got if r.source == "description_files"} == bad_files
+    assert all(r.reason.startswith("incomplete: ") for r in got
+               if r.source == "description_files" and r.reason.startswith("incomplete"))

@@ -54,6 +54,7 @@ CASES = {
     "registry_plan_latest": (jobs.registry_plan_latest_job, checks_sql.REGISTRY_PLAN_LATEST_SQL),
     "editor_conflicts": (jobs.editor_conflicts_job, detail_sql.EDITOR_CONFLICTS_SQL),
     "metrics_by_editor": (jobs.metrics_by_editor_job, marts_sql.METRICS_BY_EDITOR_SQL),
+    "metrics_by_program_year": (jobs.metrics_by_program_year_job, marts_sql.METRICS_BY_PROGRAM_YEAR_SQL),
 }
 
 # sf0.001 is the smallest scale; "odd" is a copy with nulls, repeated rows and keys.
