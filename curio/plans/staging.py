@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curio.functions.json import as_bigint, canonical, is_json, object_keys
+from curio.functions.json import canonical, is_json, object_keys
 from curio.operators.quality import length_violations
 from curio.operators.top import first_per_key
 from curio.operators.upsert import upsert
