@@ -18,68 +18,83 @@ from curio.sources.tables import Warehouse
 # ---------------------------------------------------------------- detail layer
 
 def dim_states_job(spark: SparkSession, root: str) -> DataFrame:
+    """Status dimension: every discipline status code with its label and id."""
     return detail.dim_states(Warehouse(spark, root).work_programs)
 
 
 def dim_editors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Editor dimension, one row per editor id (the greatest spelling wins)."""
     return detail.dim_editors(Warehouse(spark, root).su_wp, on_conflict="greatest")
 
 
 def dim_units_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unit dimension with the faculty id of the same-titled faculty."""
     w = Warehouse(spark, root)
     return detail.dim_units(w.su_wp, w.up_description)
 
 
 def plan_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per registry plan and fetch day."""
     w = Warehouse(spark, root)
     return detail.plan_daily(w.up_detail, w.up_description)
 
 
 def discipline_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per discipline and load day."""
     w = Warehouse(spark, root)
     return detail.discipline_daily(w.work_programs, w.su_wp, detail.dim_states(w.work_programs))
 
 
 def discipline_editors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Editor links of known disciplines, stamped with the discipline's latest day."""
     w = Warehouse(spark, root)
     return detail.discipline_editors(w.su_wp, discipline_daily_job(spark, root))
 
 
 def plan_disciplines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Discipline-to-registry-plan bridge of the latest load."""
     return detail.plan_disciplines(Warehouse(spark, root).work_programs)
 
 
 def markup_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Markup rows with their prerequisite and outcome counts."""
     return detail.markup_counts(Warehouse(spark, root).wp_markup)
 
 
 def dim_plans_job(spark: SparkSession, root: str) -> DataFrame:
+    """Typed plan catalogue."""
     return detail.dim_plans(Warehouse(spark, root).up_description)
 
 
 def dim_directions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of study with surrogate ids."""
     return detail.dim_directions(Warehouse(spark, root).up_description)
 
 
 def dim_levels_job(spark: SparkSession, root: str) -> DataFrame:
+    """Education levels by training period with surrogate ids."""
     return detail.dim_levels(Warehouse(spark, root).up_description)
 
 
 # ---------------------------------------------------------------- marts
 
 def mart_plans_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plan-day mart of the 2023 and 2024 intakes, labelled."""
     return marts.mart_plans(plan_daily_job(spark, root))
 
 
 def mart_plan_approval_job(spark: SparkSession, root: str) -> DataFrame:
+    """Review status of each plan on the mart's latest day."""
     return marts.mart_plan_approval(mart_plans_job(spark, root))
 
 
 def mart_plan_credits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Credit-total verdict of each plan on the mart's latest day."""
     return marts.mart_plan_credits(mart_plans_job(spark, root))
 
 
 def mart_discipline_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """Discipline-day mart with status label, annotation, editors and unit."""
     w = Warehouse(spark, root)
     states = detail.dim_states(w.work_programs)
     daily = detail.discipline_daily(w.work_programs, w.su_wp, states)
@@ -92,57 +107,70 @@ def mart_discipline_status_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def plan_approval_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-day plans per review status (no filters)."""
     return reports.plan_approval_counts(mart_plan_approval_job(spark, root))
 
 
 def plan_credit_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-day plans per credit verdict (no filters)."""
     return reports.plan_credit_counts(mart_plan_credits_job(spark, root))
 
 
 def annotation_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of annotated disciplines per day, ISO week, month and year."""
     return reports.annotation_trend(mart_discipline_status_job(spark, root))
 
 
 def approval_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of approved disciplines per day, ISO week, month and year."""
     return reports.approval_trend(mart_discipline_status_job(spark, root))
 
 
 def metrics_by_slice_job(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-day discipline metrics per unit."""
     return reports.metrics_by_slice(mart_discipline_status_job(spark, root))
 
 
 def plan_approval_by_unit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approved and total latest-day plans per unit, qualification and year."""
     return reports.plan_approval_by_unit(mart_plan_approval_job(spark, root))
 
 
 def credit_mismatch_plans_job(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-day plans with a wrong credit total and the expected one."""
     return reports.credit_mismatch_plans(mart_plans_job(spark, root))
 
 
 def stale_plans_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plans missing from the mart's latest day."""
     return reports.stale_plans(mart_plans_job(spark, root))
 
 
 # ---------------------------------------------------------------- worklists
 
 def active_plan_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Worklist: plan record ids of programs still running."""
     w = Warehouse(spark, root)
     return worklists.active_plan_ids(w.work_programs, w.up_description)
 
 
 def recent_plan_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Worklist: plan record ids above the threshold."""
     return worklists.recent_plan_ids(Warehouse(spark, root).work_programs)
 
 
 def registry_plan_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Worklist: registry plan ids of the latest load."""
     return worklists.registry_plan_ids(Warehouse(spark, root).work_programs)
 
 
 def discipline_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Worklist: discipline ids of the latest load, ascending."""
     return worklists.discipline_ids(Warehouse(spark, root).work_programs)
 
 
 def incomplete_markup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Worklist: discipline codes whose markup is incomplete, descending."""
     w = Warehouse(spark, root)
     states = detail.dim_states(w.work_programs)
     daily = detail.discipline_daily(w.work_programs, w.su_wp, states)
@@ -150,11 +178,13 @@ def incomplete_markup_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_discipline_codes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Worklist: discipline codes above the markup high-water mark."""
     w = Warehouse(spark, root)
     return worklists.new_discipline_codes(w.work_programs, w.wp_markup)
 
 
 def year_discipline_codes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Worklist: discipline codes of the by-year table."""
     return worklists.year_discipline_codes(Warehouse(spark, root).disc_by_year)
 
 
@@ -200,15 +230,18 @@ def load_plan_descriptions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw response a loader must reject, with the reason."""
     return rejected(Warehouse(spark, root).api_responses)
 
 
 def validate_description_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict and missing keys of every description file."""
     return staging.description_verdicts(Warehouse(spark, root).description_files).select(
         "path", "modified_at", "verdict", "missing")
 
 
 def dim_online_courses_job(spark: SparkSession, root: str) -> DataFrame:
+    """Online courses with their linked discipline codes."""
     courses = staging.load_online_courses(Warehouse(spark, root).api_responses).rows
     return detail.dim_online_courses(courses)
 
@@ -216,6 +249,7 @@ def dim_online_courses_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 def key_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Key values that break declared unique and primary keys."""
     w = Warehouse(spark, root)
     states = detail.dim_states(w.work_programs)
     daily = detail.discipline_daily(w.work_programs, w.su_wp, states)
@@ -225,6 +259,7 @@ def key_violations_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_references_job(spark: SparkSession, root: str) -> DataFrame:
+    """Child key values without a parent row."""
     w = Warehouse(spark, root)
     states = detail.dim_states(w.work_programs)
     daily = detail.discipline_daily(w.work_programs, w.su_wp, states)
@@ -235,33 +270,40 @@ def orphan_references_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def type_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Values too wide for their column or not castable to its type."""
     w = Warehouse(spark, root)
     return checks.type_report(w.su_wp, w.wp_detail, w.up_detail, w.up_description)
 
 
 def duplicate_fetches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plans fetched more than once a day, with distinct bodies and exact repeats."""
     return checks.duplicate_fetches(Warehouse(spark, root).up_detail)
 
 
 def heavy_hitter_plans_job(spark: SparkSession, root: str) -> DataFrame:
+    """Registry plans taking at least 1 % of all fetches."""
     return checks.heavy_hitter_plans(Warehouse(spark, root).up_detail)
 
 
 def approx_editors_by_unit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct editors and disciplines per unit."""
     return checks.approx_editors_by_unit(Warehouse(spark, root).su_wp)
 
 
 # ---------------------------------------------------------------- history
 
 def plan_status_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned history of each plan's review status and credits."""
     return history.plan_status_history(plan_daily_job(spark, root))
 
 
 def discipline_status_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned history of each discipline's status and annotation."""
     return history.discipline_status_history(discipline_daily_job(spark, root))
 
 
 def registry_plan_latest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Current registry version of each plan."""
     return history.registry_plan_latest(Warehouse(spark, root).up_isu)
 
 
