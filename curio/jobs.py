@@ -7,6 +7,8 @@ The functions here only wire tables into the pure DataFrame jobs of
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curio import sinks
@@ -14,6 +16,8 @@ from curio.plans import checks, detail, history, marts, refresh, reports, stagin
 from curio.sources.responses import rejected
 from curio.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------- detail layer
 
@@ -23,8 +27,18 @@ def dim_states_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_editors_job(spark: SparkSession, root: str) -> DataFrame:
-    """Editor dimension, one row per editor id (the greatest spelling wins)."""
-    return detail.dim_editors(Warehouse(spark, root).su_wp, on_conflict="greatest")
+    """Editor dimension, one row per editor id (the greatest spelling wins).
+
+    Ids spelled in several ways are logged and stored as a report beside
+    the dimension.
+    """
+    su_wp = Warehouse(spark, root).su_wp
+    conflicts = sinks.overwrite(detail.editor_conflicts(su_wp), sinks.table_location(spark, "rejects", "editors", root))
+    sample = [r.id for r in conflicts.limit(20).collect()]
+    if sample:
+        log.warning("editor ids with conflicting spellings (first %d): %s", len(sample), sample)
+    return sinks.overwrite(detail.dim_editors(su_wp, on_conflict="greatest"),
+                           sinks.table_location(spark, "dds", "dim_editors", root))
 
 
 def dim_units_job(spark: SparkSession, root: str) -> DataFrame:
@@ -190,43 +204,50 @@ def year_discipline_codes_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- staging loaders
 
+def _store(spark: SparkSession, root: str, name: str, load, replace: bool = False) -> DataFrame:
+    """Write a loader's rows (full refresh) and its rejects; return the stored rows."""
+    sinks.overwrite(load.rejects, sinks.table_location(spark, "rejects", name, root))
+    path = sinks.table_location(spark, "stg", name, root)
+    return sinks.replace_table(load.rows, path) if replace else sinks.overwrite(load.rows, path)
+
+
 def load_practice_job(spark: SparkSession, root: str) -> DataFrame:
     """Practice pages -> staging practice table (full refresh)."""
-    load = staging.load_practice(Warehouse(spark, root).api_responses)
-    return sinks.overwrite(load.rows, sinks.table_location(spark, "stg", "practice"))
+    return _store(spark, root, "practice", staging.load_practice(Warehouse(spark, root).api_responses))
 
 
 def load_online_courses_job(spark: SparkSession, root: str) -> DataFrame:
     """Online course pages -> staging online_courses (full refresh)."""
-    load = staging.load_online_courses(Warehouse(spark, root).api_responses)
-    return sinks.overwrite(load.rows, sinks.table_location(spark, "stg", "online_courses"))
+    return _store(spark, root, "online_courses", staging.load_online_courses(Warehouse(spark, root).api_responses))
 
 
 def load_evaluation_tools_job(spark: SparkSession, root: str) -> DataFrame:
     """Assessment pages upserted into the evaluation tools table."""
     w = Warehouse(spark, root)
-    load = staging.load_evaluation_tools(w.evaluation_tools, w.api_responses)
-    return sinks.replace_table(load.rows, sinks.table_location(spark, "stg", "evaluation_tools"))
+    return _store(spark, root, "evaluation_tools", staging.load_evaluation_tools(w.evaluation_tools, w.api_responses),
+                  replace=True)
 
 
 def load_markup_job(spark: SparkSession, root: str) -> DataFrame:
     """Markup lookups upserted into wp_markup."""
     w = Warehouse(spark, root)
-    load = staging.load_markup(w.wp_markup, w.api_responses)
-    return sinks.replace_table(load.rows, sinks.table_location(spark, "stg", "wp_markup"))
+    return _store(spark, root, "wp_markup", staging.load_markup(w.wp_markup, w.api_responses), replace=True)
 
 
 def load_registry_plans_job(spark: SparkSession, root: str) -> DataFrame:
-    """Registry lookups appended to up_isu without repeating a stored fetch."""
-    load = staging.load_registry_plans(Warehouse(spark, root).api_responses)
-    return load.rows
+    """Registry lookups appended to up_isu; a fetch already stored is not appended again."""
+    load = staging.load_registry_plans(Warehouse(spark, root).api_responses, with_fetch=True)
+    sinks.overwrite(load.rejects, sinks.table_location(spark, "rejects", "up_isu", root))
+    stored = sinks.append_new(load.rows, sinks.table_location(spark, "stg", "up_isu", root),
+                              ["request_key", "fetched_at"], dedupe=False)
+    return stored.drop("request_key", "fetched_at")
 
 
 def load_plan_descriptions_job(spark: SparkSession, root: str) -> DataFrame:
     """Description files validated and upserted into up_description."""
     w = Warehouse(spark, root)
-    load = staging.load_plan_descriptions(w.up_description, w.description_files)
-    return sinks.replace_table(load.rows, sinks.table_location(spark, "stg", "up_description"))
+    return _store(spark, root, "up_description", staging.load_plan_descriptions(w.up_description, w.description_files),
+                  replace=True)
 
 
 def quarantine_bad_pages_job(spark: SparkSession, root: str) -> DataFrame:
@@ -311,7 +332,7 @@ def registry_plan_latest_job(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_daily_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the daily refresh into ``<warehouse>/daily``; rerunning replaces it."""
-    return refresh.daily_refresh(spark, root, f"{sinks.warehouse_root(spark).rstrip('/')}/daily")
+    return refresh.daily_refresh(spark, root, sinks.table_location(spark, "daily", "run", root))
 
 
 # ---------------------------------------------------------------- further reports

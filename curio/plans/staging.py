@@ -151,12 +151,14 @@ REGISTRY_FIELDS = {"id": "bigint", "plan_type": "string", "direction_code": "str
                    "disciplines_blocks": "string"}
 
 
-def load_registry_plans(responses: DataFrame) -> Load:
+def load_registry_plans(responses: DataFrame, *, with_fetch: bool = False) -> Load:
     """Registry lookups into up_isu rows, one per plan object and fetch (append).
 
-    A fetch already stored is appended once only (see ``sinks.append_new``).
+    ``with_fetch`` adds the fetch's ``request_key`` and ``fetched_at`` so a
+    sink can skip fetches already stored (``sinks.append_new``).
     """
-    rows = registry_records(responses).select(*parse_record("record", REGISTRY_FIELDS))
+    fetch = ["request_key", "fetched_at"] if with_fetch else []
+    rows = registry_records(responses).select(*parse_record("record", REGISTRY_FIELDS), *fetch)
     return Load(rows, rejected(responses.where(F.col("endpoint") == F.lit("registry"))))
 
 

@@ -8,6 +8,7 @@ which cuts the lineage to the old files) and then overwrites the table.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,16 @@ def warehouse_root(spark: SparkSession) -> str:
     return root or f"{checkpoint_root(spark).rstrip('/')}/warehouse"
 
 
-def table_location(spark: SparkSession, layer: str, name: str) -> str:
-    return f"{warehouse_root(spark).rstrip('/')}/{layer}/{name}"
+def table_location(spark: SparkSession, layer: str, name: str, source: str | None = None) -> str:
+    """Location of warehouse table ``layer/name``.
+
+    With ``source`` (the folder the job read), tables built from different
+    sources live apart, so appends from one never mix with another's.
+    """
+    root = warehouse_root(spark).rstrip("/")
+    if source is not None:
+        root = f"{root}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
+    return f"{root}/{layer}/{name}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -74,12 +83,18 @@ def write_snapshot(df: DataFrame, path: str, day_of: str, partition: str = "snap
     return df.sparkSession.read.parquet(path).drop(partition)
 
 
-def append_new(df: DataFrame, path: str, compare: Sequence[str] | None = None) -> DataFrame:
-    """Append only rows not stored yet (compared on ``compare``, default all
-    columns, NULL-safely) and return the stored table."""
+def append_new(df: DataFrame, path: str, compare: Sequence[str] | None = None, *,
+               dedupe: bool = True) -> DataFrame:
+    """Append only rows whose ``compare`` columns (default all, NULL-safe) are
+    not stored yet, and return the stored table.
+
+    With ``dedupe`` the new rows are also made distinct on ``compare``;
+    without it, several new rows may share those values (the rows of one
+    fetch, say) and are all appended.
+    """
     spark = df.sparkSession
     cols = list(compare or df.columns)
-    fresh = df.dropDuplicates(cols)
+    fresh = df.dropDuplicates(cols) if dedupe else df
     if has_table(spark, path):
         stored = spark.read.parquet(path)
         cond = None
