@@ -20,6 +20,23 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large inputs (hundreds of terabytes on a large cluster).
+# Shuffle partitions start high and AQE coalesces them to about the advisory
+# size; scans split files into 256 MB partitions; a partition more than five
+# times the median (and over 512 MB) counts as skewed and is split; a join
+# side is broadcast only below 64 MB, measured at run time.
+SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str = "local[*]", app_name: str = "curio",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
