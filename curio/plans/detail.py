@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from curio.functions.json import as_bigint, as_int, parse_array, parse_object
 from curio.functions.labels import LEVEL_BY_PERIOD, STATUS_IN_PROGRESS, STATUS_LABELS, decode
 from curio.operators.history import on_latest
+from curio.operators.joins import fill_from
 from curio.operators.top import first_per_key
 from curio.operators.upsert import KeyConflictError, assign_keys, key_conflicts, upsert
 from curio.schemas import DISCIPLINE_ELEMENT, PLAN_DETAIL_ELEMENT, PLAN_LINK_ELEMENT, UNIT_DISCIPLINE
@@ -163,13 +164,10 @@ def plan_daily(up_detail: DataFrame, up_description: DataFrame) -> DataFrame:
         F.get("_a", 0)["structural_unit"]["title"].alias("_unit"))
     picked = (first_per_key(fetches, ["app_isu_id", "day"], ["_ok", "update_ts", "_neg_id"], descending=True)
               .where(F.col("_ok")))
-    programs = (up_description
-                .where(F.col("edu_program_name").isNotNull() & F.col("faculty_name").isNotNull())
-                .groupBy("edu_program_name").agg(F.min("faculty_name").alias("_fallback")))
-    joined = picked.join(programs, picked["_title"] == programs["edu_program_name"], "left")
-    return joined.select(
+    filled = fill_from(picked, "_title", up_description, "edu_program_name", "faculty_name", "_unit")
+    return filled.select(
         "app_isu_id", "day", "on_check", "laboriousness", "year", "qualification", "update_ts",
-        F.coalesce("_unit", "_fallback").alias("unit"))
+        F.col("_unit").alias("unit"))
 
 
 def discipline_daily(work_programs: DataFrame, su_wp: DataFrame, states: DataFrame) -> DataFrame:

@@ -230,3 +230,19 @@ def test_staging_rejects_cover_bad_responses_and_files(spark, data_dir):
     assert {r.item for r in got if r.source == "description_files"} == bad_files
     assert all(r.reason.startswith("incomplete: ") for r in got
                if r.source == "description_files" and r.reason.startswith("incomplete"))
+
+
+def test_not_in_is_null_aware(spark):
+    from curio.operators.joins import not_in
+    df = spark.createDataFrame([(1,), (2,), (None,)], "k int")
+    clean = spark.createDataFrame([(2,)], "x int")
+    with_null = spark.createDataFrame([(2,), (None,)], "x int")
+    assert [r.k for r in not_in(df, "k", clean, "x").collect()] == [1]
+    assert not_in(df, "k", with_null, "x").count() == 0
+
+
+def test_wall_clock_in_a_zone(spark):
+    from curio.functions.periods import wall_clock
+    row = spark.range(1).select(wall_clock("Europe/Moscow").alias("t"), wall_clock("UTC").alias("u")).first()
+    # Moscow is three hours ahead of UTC all year.
+    assert abs((row.t - row.u) - dt.timedelta(hours=3)) < dt.timedelta(seconds=5)
