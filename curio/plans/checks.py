@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curio.functions.json import as_bigint, parse_object
 from curio.operators.quality import cast_violations, key_violations, length_violations, orphans, value_report
 from curio.plans.detail import editor_links
 
@@ -104,9 +105,9 @@ def heavy_hitter_plans(up_detail: DataFrame, phi: float = 0.01) -> DataFrame:
 
 def approx_editors_by_unit(su_wp: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Approximate distinct editors and disciplines per unit (HyperLogLog++)."""
-    parsed = su_wp.select("fak_id", F.get_json_object("wp_list", "$.id").try_cast("bigint").alias("wp_id"),
-                          F.from_json("wp_list", "struct<editors:array<struct<id:string>>>")["editors"]["id"]
-                          .alias("_editor_ids"))
+    listing = parse_object("wp_list", "struct<id:string,editors:array<struct<id:string>>>")
+    parsed = su_wp.select("fak_id", as_bigint(listing["id"]).alias("wp_id"),
+                          listing["editors"]["id"].alias("_editor_ids"))
     editors = parsed.select("fak_id", F.explode("_editor_ids").alias("_e")).select(
         "fak_id", F.col("_e").try_cast("bigint").alias("editor_id"))
     e = editors.groupBy("fak_id").agg(F.approx_count_distinct("editor_id", relative_sd).alias("editors"))
