@@ -88,11 +88,14 @@ def dim_editors(su_wp: DataFrame, existing: DataFrame | None = None, *,
     ``'greatest'`` keeps the greatest (email, username, first_name,
     last_name, isu_number), NULLs lowest.
     """
-    tuples = editor_tuples(su_wp)
     if on_conflict == "greatest":
-        winners = first_per_key(tuples, ["id"], ["email", "username", "first_name", "last_name", "isu_number"],
+        # The per-id pick makes repeated tuples collapse on its own.
+        every = (editor_links(su_wp).select(F.col("editor_id").alias("id"), *EDITOR_FIELDS)
+                 .where(F.col("id").isNotNull()))
+        winners = first_per_key(every, ["id"], ["email", "username", "first_name", "last_name", "isu_number"],
                                 descending=True, nulls_last=True)
     elif on_conflict == "error":
+        tuples = editor_tuples(su_wp)
         conflicts = key_conflicts(tuples, ["id"])
         if conflicts.limit(1).count() > 0:
             ids = [r["id"] for r in conflicts.limit(10).collect()]
