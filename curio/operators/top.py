@@ -45,8 +45,3 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     agg = F.max(pick) if descending else F.min(pick)
     return (df.groupBy(*keys).agg(agg.alias("_pick"))
               .select(*keys, *[F.col(f"_pick._row.{c}").alias(c) for c in payload]))
-
-
-def newest_per_key(df: DataFrame, keys: Sequence[str], ts: str, **kw) -> DataFrame:
-    """The row with the greatest ``ts`` per key."""
-    return first_per_key(df, keys, [ts], descending=True, **kw)

@@ -38,13 +38,6 @@ def table_location(spark: SparkSession, layer: str, name: str, source: str | Non
     return f"{root}/{layer}/{name}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def has_table(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds stored rows (a visible file anywhere below it)."""
     jvm = spark.sparkContext._jvm

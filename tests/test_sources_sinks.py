@@ -106,3 +106,17 @@ def test_replace_table_reading_itself(spark, scratch):
     current = spark.read.parquet(path)
     merged = current.unionByName(spark.createDataFrame([(2, "b")], "id bigint, v string"))
     assert sorted(r.id for r in sinks.replace_table(merged, path).collect()) == [1, 2]
+
+
+def test_save_as_catalog_table(spark):
+    stored = sinks.save_as_table(spark.createDataFrame([(1, "a")], "id bigint, v string"), "curio_test_cdm", "t")
+    assert [tuple(r) for r in stored.collect()] == [(1, "a")]
+    again = sinks.save_as_table(spark.createDataFrame([(2, "b")], "id bigint, v string"), "curio_test_cdm", "t")
+    assert [tuple(r) for r in again.collect()] == [(2, "b")]
+
+
+def test_semi_keeps_left_duplicates(spark):
+    from curio.operators.joins import semi
+    left = spark.createDataFrame([(1,), (1,), (2,)], "k int")
+    right = spark.createDataFrame([(1,), (1,), (3,)], "k int")
+    assert sorted(r.k for r in semi(left, right, "k").collect()) == [1, 1]
