@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curio.operators.top import first_per_key
+from curio.session import ensure_checkpoint_dir
 
 
 class KeyConflictError(ValueError):
@@ -75,12 +76,29 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str],
     return kept.unionByName(winners)
 
 
-def assign_keys(df: DataFrame, order_by: Sequence[Column | str], name: str = "id") -> DataFrame:
+def assign_keys(df: DataFrame, order_by: Sequence[Column | str], name: str = "id", *,
+                distributed: bool = False, partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in ``order_by`` order (ascending, NULLs last).
 
-    Meant for dimensions that are already reduced to distinct values; the
-    numbering itself runs in one task.
+    By default the numbering runs in one task, which suits dimensions
+    already reduced to a handful of codes.  With ``distributed`` the rows
+    are range-partitioned by the order (pinned by a reliable checkpoint so
+    every use sees the same partitions), each partition's row count becomes
+    its offset (one row per partition, broadcast), and rows are numbered
+    within their partition, so no task holds more than one range.
     """
     order = [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in order_by]
-    w = Window.orderBy(*order)
-    return df.select(F.row_number().over(w).cast("int").alias(name), *df.columns)
+    if not distributed:
+        return df.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(name), *df.columns)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
+    ranged = (df.repartitionByRange(n, *order)
+                .withColumn("_part", F.spark_partition_id())
+                .checkpoint(eager=True))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
+    within = Window.partitionBy("_part").orderBy(*order)
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .select((F.col("_off") + F.row_number().over(within)).cast("int").alias(name), *df.columns))

@@ -247,7 +247,8 @@ def dim_directions(up_description: DataFrame) -> DataFrame:
     """Fields of study, one per direction code, with the least name."""
     dirs = (up_description.where(F.col("direction_code").isNotNull())
             .groupBy("direction_code").agg(F.min("direction_name").alias("direction_name")))
-    return assign_keys(dirs, ["direction_code"])
+    # The catalogue grows with the registry, so it is numbered range by range.
+    return assign_keys(dirs, ["direction_code"], distributed=True)
 
 
 def dim_levels(up_description: DataFrame) -> DataFrame:

@@ -61,3 +61,15 @@ def test_upsert_matches_model(spark, target, updates):
     model = [(k, v) for k, v in target if k is None or k not in winners] + list(winners.items())
     assert [tuple(r) for r in got] == sorted(model, key=lambda r: repr(tuple(r)))
     assert sorted(upsert(merged, u, ["id"], order_by=["v"]).collect(), key=repr) == got
+
+
+@SETTINGS
+@given(keys=st.lists(st.one_of(st.none(), st.text(alphabet="abcxyz", max_size=3)), max_size=40, unique=True),
+       partitions=st.sampled_from([1, 2, 5]))
+def test_distributed_keys_match_single_task(spark, keys, partitions):
+    from curio.operators.upsert import assign_keys
+    df = spark.createDataFrame([(k,) for k in keys], "code string")
+    single = {r.code: r.id for r in assign_keys(df, ["code"]).collect()}
+    spread = {r.code: r.id for r in assign_keys(df, ["code"], distributed=True, partitions=partitions).collect()}
+    assert spread == single
+    assert sorted(single.values()) == list(range(1, len(keys) + 1))
