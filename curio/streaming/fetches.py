@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curio.operators.top import first_per_key
+from curio.session import ensure_checkpoint_dir
 
 UP_DETAIL_SCHEMA = ("id bigint, ap_isu_id bigint, on_check string, laboriousness bigint, "
                     "academic_plan_in_field_of_study string, update_ts timestamp_ntz")
@@ -42,6 +43,24 @@ def latest_in_log(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return first_per_key(log, keys, ["batch_id"], descending=True).drop("batch_id")
 
 
+def compact_log(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Collapse a change log to each key's latest row, kept under its batch id.
+
+    Run it while the stream is stopped.  Reads give the same result before
+    and after, and a batch replayed later still resolves correctly, since
+    every key keeps the id of the batch that last changed it.
+    """
+    latest = first_per_key(spark.read.parquet(path), keys, ["batch_id"], descending=True)
+    return replace_log(latest, path)
+
+
+def replace_log(rows: DataFrame, path: str) -> DataFrame:
+    ensure_checkpoint_dir(rows.sparkSession)
+    pinned = rows.checkpoint(eager=True)
+    pinned.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         append_to_log(batch, path, batch_id)

@@ -92,3 +92,16 @@ def test_replayed_log_batch_changes_nothing(spark, scratch):
     fetches.append_to_log(later, path, 1)
     got = sorted(tuple(r) for r in fetches.latest_in_log(spark, path, ["k"]).collect())
     assert got == [(1, "c"), (2, "b")]
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    path = f"{scratch}/log"
+    for batch, rows in enumerate([[(1, "a"), (2, "b")], [(1, "c")], [(3, "d"), (2, "e")]]):
+        fetches.append_to_log(spark.createDataFrame(rows, "k bigint, v string"), path, batch)
+    before = sorted(tuple(r) for r in fetches.latest_in_log(spark, path, ["k"]).collect())
+    compacted = fetches.compact_log(spark, path, ["k"])
+    assert compacted.count() == 3
+    assert sorted(tuple(r) for r in fetches.latest_in_log(spark, path, ["k"]).collect()) == before
+    # A replay of batch 1 after compaction still leaves key 1 at its batch-1 value.
+    fetches.append_to_log(spark.createDataFrame([(1, "c")], "k bigint, v string"), path, 1)
+    assert sorted(tuple(r) for r in fetches.latest_in_log(spark, path, ["k"]).collect()) == before
