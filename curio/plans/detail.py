@@ -16,7 +16,7 @@ from curio.operators.history import on_latest
 from curio.operators.joins import fill_from
 from curio.operators.top import first_per_key
 from curio.operators.upsert import KeyConflictError, assign_keys, key_conflicts, upsert
-from curio.schemas import DISCIPLINE_ELEMENT, PLAN_DETAIL_ELEMENT, PLAN_LINK_ELEMENT, UNIT_DISCIPLINE
+from curio.schemas import PLAN_DETAIL_ELEMENT, PLAN_LINK_ELEMENT, UNIT_DISCIPLINE
 
 EDITOR_FIELDS = ("username", "first_name", "last_name", "email", "isu_number")
 
@@ -28,15 +28,20 @@ def latest_load(work_programs: DataFrame) -> DataFrame:
     return on_latest(work_programs, F.to_date("valid_from"))
 
 
-def discipline_elements(work_programs: DataFrame) -> DataFrame:
+DISCIPLINE_FIELDS = ("id", "discipline_code", "title", "description", "status")
+
+
+def discipline_elements(work_programs: DataFrame, fields=DISCIPLINE_FIELDS) -> DataFrame:
     """One row per discipline element of each plan row (text leaves).
 
-    The row's own id is ``plan_id``.  Rows whose JSON does not parse, or
-    holds no array, give nothing.
+    The row's own id is ``plan_id``.  Only ``fields`` are parsed, which saves
+    building the long text fields for jobs that do not need them.  Rows whose
+    JSON does not parse, or holds no array, give nothing.
     """
+    schema = "struct<" + ",".join(f"{f}:string" for f in fields) + ">"
     return work_programs.select(
         F.col("id").alias("plan_id"), "valid_from",
-        F.inline(parse_array("wp_in_academic_plan", DISCIPLINE_ELEMENT)))
+        F.inline(parse_array("wp_in_academic_plan", schema)))
 
 
 def plan_links(work_programs: DataFrame) -> DataFrame:
@@ -114,7 +119,7 @@ def dim_states(work_programs: DataFrame) -> DataFrame:
 
     Ids run 1..n by code, NULL last.  Codes compare exactly.
     """
-    codes = discipline_elements(work_programs).select(F.col("status").alias("cop_state")).distinct()
+    codes = discipline_elements(work_programs, ["status"]).select(F.col("status").alias("cop_state")).distinct()
     labelled = codes.select("cop_state",
                             decode("cop_state", STATUS_LABELS, STATUS_IN_PROGRESS).alias("state_name"))
     return assign_keys(labelled, ["cop_state"])
@@ -182,7 +187,7 @@ def discipline_daily(work_programs: DataFrame, su_wp: DataFrame, states: DataFra
     discipline code (least unit id, then title); the status id from
     ``states``.
     """
-    elements = (discipline_elements(work_programs)
+    elements = (discipline_elements(work_programs, ["id", "discipline_code", "description", "status"])
                 .select(as_bigint("id").alias("wp_id"),
                         F.to_date("valid_from").cast("timestamp_ntz").alias("update_ts"),
                         "status", "discipline_code", "description")
@@ -218,7 +223,7 @@ def plan_disciplines(work_programs: DataFrame) -> DataFrame:
     latest = latest_load(work_programs)
     return (latest
             .select(F.explode(parse_array("academic_plan_in_field_of_study", PLAN_LINK_ELEMENT)).alias("_l"),
-                    parse_array("wp_in_academic_plan", DISCIPLINE_ELEMENT).alias("_d"))
+                    parse_array("wp_in_academic_plan", "struct<id:string>").alias("_d"))
             .select(as_bigint("_l.ap_isu_id").alias("up_id"), F.explode("_d").alias("_e"))
             .select(as_bigint("_e.id").alias("wp_id"), "up_id")
             .where(F.col("wp_id").isNotNull() & F.col("up_id").isNotNull())

@@ -4,7 +4,8 @@ Leaves of JSON documents are declared as strings: numbers and quoted numbers
 then read alike, and nested values read as strings keep their JSON text.
 """
 
-# Disciplines of a plan, in work_programs.wp_in_academic_plan.
+# Disciplines of a plan, in work_programs.wp_in_academic_plan (the jobs parse
+# only the fields they need, see ``curio.plans.detail.discipline_elements``).
 DISCIPLINE_ELEMENT = "struct<id:string,discipline_code:string,title:string,description:string,status:string>"
 
 # Registry plan links, in work_programs.academic_plan_in_field_of_study.
