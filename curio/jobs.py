@@ -358,3 +358,15 @@ def staging_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     """Every response, record and file the staging loaders refuse, with the reason."""
     w = Warehouse(spark, root)
     return checks.staging_rejects(w.api_responses, w.description_files)
+
+
+def metrics_by_level_job(spark: SparkSession, root: str) -> DataFrame:
+    """The discipline metrics of the latest day per education level."""
+    w = Warehouse(spark, root)
+    return reports.metrics_by_level(mart_discipline_status_job(spark, root),
+                                    detail.plan_disciplines(w.work_programs), w.up_description)
+
+
+def fetches_by_year_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plan detail fetches and distinct plans per admission year and review status."""
+    return checks.fetches_by_year_status(Warehouse(spark, root).up_detail)

@@ -141,3 +141,20 @@ def staging_rejects(api_responses: DataFrame, description_files: DataFrame) -> D
                             F.concat(F.col("verdict"), F.lit(": "), F.array_join("missing", ", ")))
                       .otherwise(F.col("verdict")).alias("reason")))
     return responses.unionByName(practice).unionByName(files)
+
+
+def fetches_by_year_status(up_detail: DataFrame) -> DataFrame:
+    """Plan detail fetches per admission year and review status, with distinct plans.
+
+    The year comes from the first element of each fetch (quoted numbers
+    accepted; NULL when the array is empty or does not parse).  Distinct
+    plans are counted in two stacked aggregates, each combined map-side.
+    """
+    from curio.functions.json import as_int, parse_array
+    from curio.schemas import PLAN_DETAIL_ELEMENT
+    rows = up_detail.select(
+        as_int(F.get(parse_array("academic_plan_in_field_of_study", PLAN_DETAIL_ELEMENT), 0)["year"]).alias("year"),
+        "on_check", "ap_isu_id")
+    per_plan = rows.groupBy("year", "on_check", "ap_isu_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_plan.groupBy("year", "on_check")
+            .agg(F.sum("_n").cast("bigint").alias("fetches"), F.count("ap_isu_id").alias("plans")))

@@ -118,3 +118,13 @@ SELECT id, count(*) AS versions,
        CASE WHEN count(*) = 1 THEN min(total_intensity) END AS total_intensity,
        CASE WHEN count(*) = 1 THEN min(disciplines_blocks) END AS disciplines_blocks
 FROM (SELECT DISTINCT * FROM up_isu) v GROUP BY id""".strip()
+
+
+FETCHES_BY_YEAR_STATUS_SQL = """
+SELECT year, on_check, count(*) AS fetches, count(DISTINCT ap_isu_id) AS plans FROM (
+  SELECT CASE WHEN json_valid(academic_plan_in_field_of_study)
+               AND json_type(academic_plan_in_field_of_study) = 'ARRAY'
+              THEN TRY_CAST(json_extract_string(academic_plan_in_field_of_study, '$[0].year') AS INTEGER) END AS year,
+         on_check, ap_isu_id
+  FROM up_detail) t
+GROUP BY year, on_check""".strip()

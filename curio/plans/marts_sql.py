@@ -147,7 +147,9 @@ WAREHOUSE_DAILY_REFRESH_SQL = _refresh_sql()
 METRICS_BY_EDITOR_SQL = _metrics_sql("editor")
 
 
-METRICS_BY_PROGRAM_YEAR_SQL = _DISCIPLINES + """, latest_load AS (
+def _bridge_metrics_sql(slice_columns: str, dims: str) -> str:
+    """Latest-day discipline metrics per slice of the plans listing each discipline."""
+    return _DISCIPLINES + f""", latest_load AS (
   SELECT * FROM work_programs
   WHERE CAST(valid_from AS DATE) = (SELECT max(CAST(valid_from AS DATE)) FROM work_programs)
 ), bridge AS (
@@ -160,18 +162,26 @@ METRICS_BY_PROGRAM_YEAR_SQL = _DISCIPLINES + """, latest_load AS (
        json_each(CASE WHEN json_valid(w.wp_in_academic_plan) AND json_type(w.wp_in_academic_plan) = 'ARRAY'
                       THEN w.wp_in_academic_plan END) d
 ), latest AS (
-  SELECT m.*, p.edu_program_name, p.selection_year
+  SELECT m.*, {slice_columns}
   FROM mart_discipline_status m
   JOIN bridge b ON b.wp_id = m.wp_id
   JOIN up_description p ON p.id = b.up_id
   WHERE CAST(m.update_ts AS DATE) = (SELECT max(CAST(update_ts AS DATE)) FROM mart_discipline_status)
 ), per AS (
-  SELECT edu_program_name, selection_year, wp_id,
+  SELECT {dims}, wp_id,
          max(CASE WHEN wp_description IS NOT NULL AND wp_description <> '' THEN 1 ELSE 0 END) AS a,
          max(CASE WHEN state_name = 'одобрено' THEN 1 ELSE 0 END) AS p
-  FROM latest GROUP BY edu_program_name, selection_year, wp_id
+  FROM latest GROUP BY {dims}, wp_id
 )
-SELECT edu_program_name, selection_year, count(*) AS disciplines, CAST(sum(a) AS BIGINT) AS annotated,
+SELECT {dims}, count(*) AS disciplines, CAST(sum(a) AS BIGINT) AS annotated,
        CAST(sum(p) AS BIGINT) AS approved,
        100.0::DOUBLE * sum(a) / count(*) AS annotated_pct, 100.0::DOUBLE * sum(p) / count(*) AS approved_pct
-FROM per GROUP BY edu_program_name, selection_year"""
+FROM per GROUP BY {dims}"""
+
+
+METRICS_BY_PROGRAM_YEAR_SQL = _bridge_metrics_sql("p.edu_program_name, p.selection_year",
+                                                  "edu_program_name, selection_year")
+
+METRICS_BY_LEVEL_SQL = _bridge_metrics_sql(
+    "CASE p.training_period WHEN '4' THEN 'bachelor' WHEN '2' THEN 'master' WHEN '5.5' THEN 'specialist' "
+    "WHEN '6' THEN 'specialist' ELSE 'unknown' END AS level", "level")

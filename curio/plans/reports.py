@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curio.functions.labels import ALL_VALUES, APPROVED
+from curio.functions.labels import ALL_VALUES, APPROVED, LEVEL_BY_PERIOD, decode
 from curio.functions.periods import GRAINS, period_label
 from curio.functions.predicates import (filter_contains, filter_equals_or_all, filter_equals_text,
                                         is_filled)
@@ -153,3 +153,11 @@ def metrics_by_program_year(mart: DataFrame, bridge: DataFrame, up_description:
     sliced = (mart.join(bridge.select("wp_id", "up_id").distinct(), "wp_id")
               .join(plans, "up_id"))
     return metrics_by(sliced, ["edu_program_name", "selection_year"])
+
+
+def metrics_by_level(mart: DataFrame, bridge: DataFrame, up_description: DataFrame) -> DataFrame:
+    """Discipline metrics of the latest day per education level of the listing plans."""
+    plans = up_description.select(F.col("id").alias("up_id"),
+                                  decode("training_period", LEVEL_BY_PERIOD, "unknown").alias("level"))
+    sliced = mart.join(bridge.select("wp_id", "up_id").distinct(), "wp_id").join(plans, "up_id")
+    return metrics_by(sliced, ["level"])

@@ -55,6 +55,8 @@ CASES = {
     "editor_conflicts": (jobs.editor_conflicts_job, detail_sql.EDITOR_CONFLICTS_SQL),
     "metrics_by_editor": (jobs.metrics_by_editor_job, marts_sql.METRICS_BY_EDITOR_SQL),
     "metrics_by_program_year": (jobs.metrics_by_program_year_job, marts_sql.METRICS_BY_PROGRAM_YEAR_SQL),
+    "metrics_by_level": (jobs.metrics_by_level_job, marts_sql.METRICS_BY_LEVEL_SQL),
+    "fetches_by_year_status": (jobs.fetches_by_year_status_job, checks_sql.FETCHES_BY_YEAR_STATUS_SQL),
 }
 
 # sf0.001 is the smallest scale; "odd" is a copy with nulls, repeated rows and keys.
