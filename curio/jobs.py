@@ -370,3 +370,10 @@ def metrics_by_level_job(spark: SparkSession, root: str) -> DataFrame:
 def fetches_by_year_status_job(spark: SparkSession, root: str) -> DataFrame:
     """Plan detail fetches and distinct plans per admission year and review status."""
     return checks.fetches_by_year_status(Warehouse(spark, root).up_detail)
+
+
+def plan_metrics_by_program_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approved and credit-correct latest-day plans per program and admission year."""
+    mart = mart_plans_job(spark, root)
+    return reports.plan_metrics_by_program(marts.mart_plan_approval(mart), marts.mart_plan_credits(mart),
+                                           Warehouse(spark, root).up_description)

@@ -185,3 +185,14 @@ METRICS_BY_PROGRAM_YEAR_SQL = _bridge_metrics_sql("p.edu_program_name, p.selecti
 METRICS_BY_LEVEL_SQL = _bridge_metrics_sql(
     "CASE p.training_period WHEN '4' THEN 'bachelor' WHEN '2' THEN 'master' WHEN '5.5' THEN 'specialist' "
     "WHEN '6' THEN 'specialist' ELSE 'unknown' END AS level", "level")
+
+
+PLAN_METRICS_BY_PROGRAM_SQL = _PLANS + """SELECT d.edu_program_name, d.selection_year, count(*) AS plans,
+       CAST(count(*) FILTER (WHERE a.status = 'одобрено') AS BIGINT) AS approved,
+       CAST(count(*) FILTER (WHERE c.laboriousness_status = 'Корректно') AS BIGINT) AS credits_correct,
+       100.0::DOUBLE * count(*) FILTER (WHERE a.status = 'одобрено') / count(*) AS approved_pct,
+       100.0::DOUBLE * count(*) FILTER (WHERE c.laboriousness_status = 'Корректно') / count(*) AS credits_correct_pct
+FROM mart_plan_approval a
+LEFT JOIN mart_plan_credits c ON c.app_isu_id = a.app_isu_id
+LEFT JOIN up_description d ON d.id = a.app_isu_id
+GROUP BY d.edu_program_name, d.selection_year"""

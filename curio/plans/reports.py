@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curio.functions.labels import ALL_VALUES, APPROVED, LEVEL_BY_PERIOD, decode
+from curio.functions.labels import ALL_VALUES, APPROVED, CREDITS_CORRECT, LEVEL_BY_PERIOD, decode
 from curio.functions.periods import GRAINS, period_label
 from curio.functions.predicates import (filter_contains, filter_equals_or_all, filter_equals_text,
                                         is_filled)
@@ -161,3 +161,19 @@ def metrics_by_level(mart: DataFrame, bridge: DataFrame, up_description: DataFra
                                   decode("training_period", LEVEL_BY_PERIOD, "unknown").alias("level"))
     sliced = mart.join(bridge.select("wp_id", "up_id").distinct(), "wp_id").join(plans, "up_id")
     return metrics_by(sliced, ["level"])
+
+
+def plan_metrics_by_program(approval: DataFrame, credits: DataFrame, up_description: DataFrame) -> DataFrame:
+    """Latest-day plans per program and admission year: total, approved and with a
+    correct credit total, with their shares.  Plans without a description are
+    their own (NULL) program."""
+    verdicts = credits.select("app_isu_id", "laboriousness_status")
+    programs = up_description.select(F.col("id").alias("app_isu_id"), "edu_program_name", "selection_year")
+    plans = approval.join(verdicts, "app_isu_id", "left").join(programs, "app_isu_id", "left")
+    return (plans.groupBy("edu_program_name", "selection_year")
+            .agg(F.count(F.lit(1)).alias("plans"),
+                 F.count_if(F.col("status") == F.lit(APPROVED)).alias("approved"),
+                 F.count_if(F.col("laboriousness_status") == F.lit(CREDITS_CORRECT)).alias("credits_correct"))
+            .select("edu_program_name", "selection_year", "plans", "approved", "credits_correct",
+                    share_pct("approved", "plans").alias("approved_pct"),
+                    share_pct("credits_correct", "plans").alias("credits_correct_pct")))

@@ -57,6 +57,7 @@ CASES = {
     "metrics_by_program_year": (jobs.metrics_by_program_year_job, marts_sql.METRICS_BY_PROGRAM_YEAR_SQL),
     "metrics_by_level": (jobs.metrics_by_level_job, marts_sql.METRICS_BY_LEVEL_SQL),
     "fetches_by_year_status": (jobs.fetches_by_year_status_job, checks_sql.FETCHES_BY_YEAR_STATUS_SQL),
+    "plan_metrics_by_program": (jobs.plan_metrics_by_program_job, marts_sql.PLAN_METRICS_BY_PROGRAM_SQL),
 }
 
 # sf0.001 is the smallest scale; "odd" is a copy with nulls, repeated rows and keys.
