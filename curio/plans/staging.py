@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from curio.functions.json import canonical, is_json, object_keys
 from curio.operators.quality import length_violations
+from curio.operators.schema import conform
 from curio.operators.top import first_per_key
 from curio.operators.upsert import upsert
 from curio.schemas import DESCRIPTION_KEYS, OPEN_END, UP_DESCRIPTION_COLUMNS
@@ -103,15 +104,18 @@ def load_evaluation_tools(existing: DataFrame, responses: DataFrame) -> Load:
 WORK_PROGRAM_FIELDS = {"id": "bigint", "academic_plan_in_field_of_study": "string", "wp_in_academic_plan": "string"}
 
 
+# Schema of the work_programs staging table, in table order.
+WORK_PROGRAMS_SCHEMA = ("id bigint, academic_plan_in_field_of_study string, wp_in_academic_plan string, "
+                        "update_ts timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+                        "is_current boolean")
+
+
 def conform_work_programs(records: DataFrame, as_of) -> DataFrame:
-    """Add the validity defaults of the work_programs table, in table order."""
-    as_of_col = as_of if isinstance(as_of, F.Column) else F.lit(as_of)
-    return records.select(
-        "id", "academic_plan_in_field_of_study", "wp_in_academic_plan",
-        F.lit(None).cast("timestamp_ntz").alias("update_ts"),
-        as_of_col.cast("timestamp_ntz").alias("valid_from"),
-        F.lit(OPEN_END).cast("timestamp_ntz").alias("valid_to"),
-        F.lit(True).alias("is_current"))
+    """Add the validity defaults of the work_programs table, in table order:
+    no update time, valid from ``as_of`` to the open end, current."""
+    return conform(records.select("id", "academic_plan_in_field_of_study", "wp_in_academic_plan"),
+                   WORK_PROGRAMS_SCHEMA,
+                   {"valid_from": as_of, "valid_to": OPEN_END, "is_current": True})
 
 
 def load_work_programs(responses: DataFrame, as_of) -> Load:
