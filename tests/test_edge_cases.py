@@ -246,3 +246,19 @@ def test_wall_clock_in_a_zone(spark):
     row = spark.range(1).select(wall_clock("Europe/Moscow").alias("t"), wall_clock("UTC").alias("u")).first()
     # Moscow is three hours ahead of UTC all year.
     assert abs((row.t - row.u) - dt.timedelta(hours=3)) < dt.timedelta(seconds=5)
+
+
+def test_history_intervals_never_overlap(spark, data_dir):
+    import os
+    from curio import jobs
+    rows = jobs.plan_status_history_job(spark, os.path.join(data_dir, "sf0.01")).collect()
+    by_plan = {}
+    for r in rows:
+        by_plan.setdefault(r.app_isu_id, []).append(r)
+    for versions in by_plan.values():
+        versions.sort(key=lambda r: r.valid_from)
+        assert [r.is_current for r in versions].count(True) == 1 and versions[-1].is_current
+        for before, after in zip(versions, versions[1:]):
+            assert before.valid_to == after.valid_from and before.valid_from < before.valid_to
+            assert (before.on_check, before.laboriousness) != (after.on_check, after.laboriousness)
+        assert versions[-1].valid_to == dt.datetime(2999, 12, 31)
