@@ -13,12 +13,14 @@ from curio.schemas import OPEN_END
 def on_latest(df: DataFrame, col: Column | str) -> DataFrame:
     """Rows whose ``col`` equals its greatest value over the whole frame.
 
-    The greatest value is a scalar subquery: one small aggregate job whose
-    result becomes a filter constant.
+    The greatest value is a one-row aggregate of the same frame, joined back
+    on equality and broadcast (its size is one row).  Both sides live in one
+    plan, so Spark reuses the shuffle they share instead of computing the
+    frame's input twice.
     """
     c = F.col(col) if isinstance(col, str) else col
-    latest = df.select(F.max(c)).scalar()
-    return df.where(c == latest)
+    latest = df.select(F.max(c).alias("_latest"))
+    return df.join(F.broadcast(latest), c == F.col("_latest")).drop("_latest")
 
 
 def scd2(snapshots: DataFrame, keys: Sequence[str], ts: str, tracked: Sequence[str], *,
