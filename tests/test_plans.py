@@ -34,3 +34,9 @@ def test_top_one_per_key_is_an_aggregate(spark, data_dir):
     # The daily pick is a partial + final aggregate, not a window over all fetches.
     assert "Window" not in plan
     assert plan.count("Aggregate") >= 2
+
+
+def test_latest_day_is_a_broadcast_equi_join(spark, data_dir):
+    plan = physical_plan(jobs.mart_plan_approval_job(spark, os.path.join(data_dir, "sf0.001")))
+    assert "BroadcastHashJoin" in plan
+    assert "Subquery" not in plan
