@@ -12,8 +12,9 @@ fragments, and every document's n-gram set is cut at the same places:
 
 Groups of copies stay linear.  Equal sets count as one.  In each fragment group
 every document is first compared with the smallest id only.  The pairs left to
-compare are those between components, and of these only the pairs that the
-n-grams found in no other document do not rule out.
+compare are those between components, and of these only the pairs that their
+bitmaps don't rule out: each bit holds the parity of the n-grams hashed to it, so two sets
+differ in at least as many n-grams as their bitmaps in bits.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from curio.sources.tables import read_table
 
 #: Parts of the global order in which overlaps are counted separately.
 PARTS = 8
+#: 64-bit words of a set's parity bitmap.
+BITMAP = 8
 
 
 def _size_levels(percent: int, size: int) -> Iterator[tuple[int, int]]:
@@ -72,16 +75,27 @@ def _signed(values: list[int]) -> pa.Array:
     return pa.array(np.array(values, np.uint64).view(np.int64))
 
 
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """A bit for each of ``64 * BITMAP`` ranges of hashes: whether the set has an odd number there."""
+    width = 64 * BITMAP
+    odd = np.bincount((grams >> np.uint64(32)).astype(np.int64) * width >> 32, minlength=width) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def shingle_sets(documents: DataFrame, n: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``signature`` (equal for equal sets) of every document."""
+    """``doc_id``, ``n_shingles``, ``signature`` (equal for equal sets) and ``bitmap`` of every document."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(grams), _signature(grams)) for _, grams in distinct_shingles(batch.column(1), n, True)]
+            found = [(len(grams), _signature(grams), _parities(grams))
+                     for _, grams in distinct_shingles(batch.column(1), n, True)]
+            bits = pa.array(np.concatenate([np.zeros(0, np.int64), *(x[2] for x in found)]))
+            offsets = pa.array(np.arange(len(found) + 1, dtype=np.int32) * BITMAP)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x[0] for x in found], pa.int64()), _signed([x[1] for x in found])],
-                ["doc_id", "n_shingles", "signature"])
+                [batch.column(0), pa.array([x[0] for x in found], pa.int64()), _signed([x[1] for x in found]),
+                 pa.ListArray.from_arrays(offsets, bits)], ["doc_id", "n_shingles", "signature", "bitmap"])
 
-    return documents.select("doc_id", "text").mapInArrow(sets, "doc_id long, n_shingles long, signature long")
+    return documents.select("doc_id", "text").mapInArrow(
+        sets, "doc_id long, n_shingles long, signature long, bitmap array<long>")
 
 
 def _fragment_keys(documents: DataFrame, n: int, percent: int) -> DataFrame:
@@ -170,31 +184,19 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_pairs(shared: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a fragment, lie in different components and can still be similar.
-
-    An n-gram that no other open document has cannot be part of an overlap, so
-    a document with many of them has few possible partners or none.
-    """
+    """Pairs that share a fragment, lie in different components and can still be similar."""
     labels = components.withColumnRenamed("id", "doc_id")
     group = Window.partitionBy("key")
     rows = (shared.select("key", "doc_id").join(labels, "doc_id", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .withColumn("low", F.min("component_id").over(group)).withColumn("high", F.max("component_id").over(group))
-            .where("low != high").select("key", "doc_id", "component_id"))
-    rows = stored(rows, "open-fragments")
-    members = sets.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
-    alone = (members.select("doc_id", "part", F.explode("grams").alias("gram"))
-             .groupBy("part", "gram").agg(F.count("*").alias("documents"), F.min("doc_id").alias("doc_id"))
-             .where("documents = 1").groupBy("doc_id").agg(F.count("*").alias("alone")))
-    room = (members.groupBy("doc_id").agg(F.max("size").alias("size")).join(alone, "doc_id", "left")
-            .select("doc_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("usable"))
-            .where(F.col("usable") * 100 >= F.col("size") * percent))
-    rows = rows.join(room, "doc_id")
+            .where("low != high").select("key", "doc_id", "component_id")
+            .join(sets.select("doc_id", F.col("n_shingles").alias("size"), "bitmap"), "doc_id"))
     a, b = rows.alias("a"), rows.alias("b")
-    needed = F.ceil((F.col("a.size") + F.col("b.size")) * percent / F.lit(100 + percent) - F.lit(1e-6))
+    differences = sum(F.bit_count(F.col("a.bitmap")[k].bitwiseXOR(F.col("b.bitmap")[k])) for k in range(BITMAP))
     return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id"))
                    & (F.col("a.component_id") != F.col("b.component_id"))
-                   & (F.least("a.usable", "b.usable") >= needed))
+                   & (differences * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)))
             .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
 
 
@@ -216,7 +218,7 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     parts = stored(_set_parts(documents.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), n), "set-parts")
     stars = shared.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stored(_similar(stars, parts, percent), "similar")
-    between = stored(_similar(_open_pairs(shared, connected_components(links), parts, percent), parts, percent), "similar")
+    between = stored(_similar(_open_pairs(shared, connected_components(links), sets, percent), parts, percent), "similar")
     components = connected_components(links.union(between))
     return (sets.join(first, ["signature", "n_shingles"], "left")
             .withColumn("id", F.coalesce("first_id", "doc_id")).join(components, "id", "left")
