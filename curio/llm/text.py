@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+#: Text and rows hashed at a time, which bounds a task's memory.
+BLOCK_BYTES, SLICE = 1 << 20, 256
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = 0xD6E8FEB86659FD93 | 1
@@ -70,12 +71,18 @@ def word_blocks(column: pa.Array, fold_case: bool = False) -> Iterator[Block]:
     ``fold_case`` lower-cases A-Z.  A block holds about ``BLOCK_BYTES`` of
     text, or one text if that is longer.
     """
+    for at in range(0, len(column), SLICE):
+        for block in _slice_blocks(column.slice(at, SLICE), _FOLDED if fold_case else _CODES):
+            yield block._replace(row=at + block.row)
+
+
+def _slice_blocks(column: pa.Array, codes: np.ndarray) -> Iterator[Block]:
     empty, blank = (pa.scalar(x, pa.large_string()) for x in ("", " "))
     texts = pc.binary_join_element_wise(pc.fill_null(column.cast(pa.large_string()), empty), empty, blank)
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    codes, row = _FOLDED if fold_case else _CODES, 0
+    row = 0
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(at, at[row] + BLOCK_BYTES, "right")) - 1)
         data = np.frombuffer(texts.buffers()[2], np.uint8)[at[row]:at[stop]]

@@ -11,7 +11,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words whose ids are remembered; beyond that the memory starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 

@@ -33,7 +33,7 @@ COMMON = 6000
 #: Smallest weight that counts.
 LEAST_WEIGHT = 0.7
 #: Words whose weight is remembered; beyond that the memory starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 #: Follows each window, because zstandard finds no match in the last bytes of its input.
 _TAIL = b" " + b"~" * 16
