@@ -19,6 +19,7 @@ def on_latest(df: DataFrame, col: Column | str) -> DataFrame:
     frame's input twice.
     """
     c = F.col(col) if isinstance(col, str) else col
+    df = df.where(c.isNotNull())  # the join drops NULLs anyway; filtering both sides alike lets Spark share their input
     latest = df.select(F.max(c).alias("_latest"))
     return df.join(F.broadcast(latest), c == F.col("_latest")).drop("_latest")
 

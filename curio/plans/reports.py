@@ -91,8 +91,10 @@ def metrics_by(mart: DataFrame, dims=("unit",)) -> DataFrame:
     its rows that day is.  Two aggregates (per slice and discipline, then per
     slice) replace a distinct count and pre-aggregate before each shuffle.
     """
-    dims = list(dims)
-    latest = on_latest(mart, F.to_date("update_ts"))
+    return _metrics(on_latest(mart, F.to_date("update_ts")), list(dims))
+
+
+def _metrics(latest: DataFrame, dims: list[str]) -> DataFrame:
     per_discipline = (latest.groupBy(*dims, "wp_id")
                       .agg(F.max(is_filled("wp_description").cast("int")).alias("_a"),
                            F.max(F.coalesce(F.col("state_name") == F.lit(APPROVED), F.lit(False))
@@ -141,6 +143,15 @@ def stale_plans(mart: DataFrame) -> DataFrame:
                     F.datediff(latest_day, F.col("last_day")).alias("days_behind"), "on_check"))
 
 
+def _metrics_by_plan(mart: DataFrame, bridge: DataFrame, plans: DataFrame, dims: list[str]) -> DataFrame:
+    """Metrics per slice of the plans that list a discipline.
+
+    The latest day is that of the whole mart, taken before the join: it stays
+    the latest even when none of its disciplines has a plan.
+    """
+    latest = on_latest(mart, F.to_date("update_ts"))
+    return _metrics(latest.join(bridge.select("wp_id", "up_id").distinct(), "wp_id").join(plans, "up_id"), dims)
+
 
 def metrics_by_program_year(mart: DataFrame, bridge: DataFrame, up_description: DataFrame) -> DataFrame:
     """Discipline metrics of the latest day per program and admission year.
@@ -150,17 +161,14 @@ def metrics_by_program_year(mart: DataFrame, bridge: DataFrame, up_description:
     list it.
     """
     plans = up_description.select(F.col("id").alias("up_id"), "edu_program_name", "selection_year")
-    sliced = (mart.join(bridge.select("wp_id", "up_id").distinct(), "wp_id")
-              .join(plans, "up_id"))
-    return metrics_by(sliced, ["edu_program_name", "selection_year"])
+    return _metrics_by_plan(mart, bridge, plans, ["edu_program_name", "selection_year"])
 
 
 def metrics_by_level(mart: DataFrame, bridge: DataFrame, up_description: DataFrame) -> DataFrame:
     """Discipline metrics of the latest day per education level of the listing plans."""
     plans = up_description.select(F.col("id").alias("up_id"),
                                   decode("training_period", LEVEL_BY_PERIOD, "unknown").alias("level"))
-    sliced = mart.join(bridge.select("wp_id", "up_id").distinct(), "wp_id").join(plans, "up_id")
-    return metrics_by(sliced, ["level"])
+    return _metrics_by_plan(mart, bridge, plans, ["level"])
 
 
 def plan_metrics_by_program(approval: DataFrame, credits: DataFrame, up_description: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from curio.operators.schema import conform
 from curio.operators.top import first_per_key
 from curio.operators.upsert import upsert
 from curio.schemas import DESCRIPTION_KEYS, OPEN_END, UP_DESCRIPTION_COLUMNS
-from curio.sources.responses import (array_records, page_records, parse_record, registry_records,
+from curio.sources.responses import (accepted, array_records, page_records, parse_record, registry_records,
                                      rejected)
 
 
@@ -183,15 +183,14 @@ def load_disciplines_by_year(responses: DataFrame) -> Load:
     """By-year responses into disc_by_year rows, one per listed discipline.
 
     Rows are distinct by value (the discipline JSON compared as a value), so
-    a key fetched twice adds nothing; ``sinks.append_new`` keeps reruns
-    from duplicating stored rows.
+    a key fetched twice adds nothing.  The JSON is stored in its canonical
+    form, so ``sinks.append_new`` finds stored rows whatever order their keys had.
     """
     fields = {"id": "bigint", "ap_isu_id": "bigint", "title": "string", "work_programs": "string"}
     plans = classify_keyed(responses, "disc_by_year").select(*parse_record("body", fields))
     rows = (plans.select("id", "ap_isu_id", "title",
                          F.explode(F.from_json("work_programs", "array<string>")).alias("work_programs"))
-            .withColumn("_value", canonical("work_programs"))
-            .dropDuplicates(["id", "ap_isu_id", "title", "_value"]).drop("_value"))
+            .withColumn("work_programs", F.coalesce(canonical("work_programs"), "work_programs")).distinct())
     return Load(rows, rejected(responses.where(F.col("endpoint") == F.lit("disc_by_year"))))
 
 
@@ -220,10 +219,13 @@ def load_plan_history(responses: DataFrame) -> Load:
 def load_plan_detail(responses: DataFrame) -> Load:
     """Latest plan detail lookups into their own table, without timestamp (full refresh).
 
-    Identical bodies count once.
+    One row per id: the last fetch wins, and of several at that time the
+    greatest body.
     """
-    bodies = classify_keyed(responses, "plan_detail").select("body").distinct()
-    rows = bodies.select(*parse_record("body", PLAN_DETAIL_FIELDS))
+    bodies = classify_keyed(responses, "plan_detail").select(
+        F.get_json_object("body", "$.id").alias("_id"), "fetched_at", "body")
+    last = first_per_key(bodies, ["_id"], ["fetched_at", "body"], descending=True)
+    rows = last.select(*parse_record("body", PLAN_DETAIL_FIELDS))
     return Load(rows, rejected(responses.where(F.col("endpoint") == F.lit("plan_detail"))))
 
 
@@ -249,9 +251,8 @@ def load_discipline_detail(responses: DataFrame) -> Load:
 
 
 def classify_keyed(responses: DataFrame, endpoint: str) -> DataFrame:
-    """Accepted keyed responses of ``endpoint`` whose body is a JSON object."""
-    return (responses.where((F.col("endpoint") == F.lit(endpoint)) & (F.col("http_status") == F.lit(200)))
-            .where(F.coalesce(object_keys("body").isNotNull(), F.lit(False))))
+    """Accepted keyed responses of ``endpoint``: each body is one JSON object with an id."""
+    return accepted(responses, endpoint)
 
 
 # ---------------------------------------------------------------- description files

@@ -37,5 +37,7 @@ UP_DESCRIPTION_COLUMNS = ("id",) + DESCRIPTION_KEYS
 # Date used as the open end of validity intervals.
 OPEN_END = "2999-12-31 00:00:00"
 
-# Paged endpoints (bodies are {count, next, previous, results}) and keyed ones.
-PAGED_ENDPOINTS = ("practice", "online_courses", "evaluation_tools")
+# Endpoints by body: pages {count, next, previous, results}, lists of records, and single records with an id.
+PAGED_ENDPOINTS = ("practice", "online_courses", "evaluation_tools", "work_programs")
+LIST_ENDPOINTS = ("markup", "units")
+RECORD_ENDPOINTS = ("plan_detail", "wp_detail", "disc_by_year")

@@ -38,14 +38,18 @@ def _now() -> dt.datetime:
 
 def read_paginated(spark: SparkSession, endpoint: str, transport: Callable, *, page_size: int = 10,
                    partitions: int = 8, headers: dict | None = None) -> DataFrame:
-    """Fetch every page of a paged list ``{count, results}`` as raw responses."""
+    """Fetch every page of a paged list ``{count, results}`` as raw responses.
+
+    Raises if the first page can't be read: without its ``count`` an
+    outage would look like an empty list, and a full refresh would clear the table.
+    """
     status, body = transport(endpoint, page=1, headers=headers)
-    count = 0
-    if status == 200:
-        try:
-            count = int(json.loads(body).get("count") or 0)
-        except (ValueError, AttributeError, TypeError):
-            count = 0
+    if status != 200:
+        raise RuntimeError(f"{endpoint}: the first page has status {status}")
+    try:
+        count = int(json.loads(body)["count"])
+    except (ValueError, KeyError, TypeError) as error:
+        raise RuntimeError(f"{endpoint}: the first page has no count") from error
     pages = page_count(count, page_size)
     if pages == 0:
         return spark.createDataFrame([], RESPONSE_SCHEMA)

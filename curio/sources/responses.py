@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from curio.functions.json import has_array_field, is_json, is_json_array, is_json_object
 from curio.operators.top import first_per_key
-from curio.schemas import PAGED_ENDPOINTS
+from curio.schemas import LIST_ENDPOINTS, PAGED_ENDPOINTS, RECORD_ENDPOINTS
 
 # Rejection reasons, in the order they are tested.
-REASONS = ("status", "not_json", "no_results", "no_result", "not_array")
+REASONS = ("status", "not_json", "no_results", "no_result", "not_array", "not_object", "no_id")
 
 
 def registry_result_ok(body: Column) -> Column:
@@ -38,7 +38,9 @@ def rejection_reason(endpoint: Column | str = "endpoint", status: Column | str =
              .when(e.isin(list(PAGED_ENDPOINTS)) & ~F.coalesce(has_array_field(b, "results"), F.lit(False)),
                    F.lit("no_results"))
              .when((e == F.lit("registry")) & ~registry_result_ok(b), F.lit("no_result"))
-             .when((e == F.lit("markup")) & ~F.coalesce(is_json_array(b), F.lit(False)), F.lit("not_array")))
+             .when(e.isin(list(LIST_ENDPOINTS)) & ~F.coalesce(is_json_array(b), F.lit(False)), F.lit("not_array"))
+             .when(e.isin(list(RECORD_ENDPOINTS)) & ~F.coalesce(is_json_object(b), F.lit(False)), F.lit("not_object"))
+             .when(e.isin(list(RECORD_ENDPOINTS)) & F.get_json_object(b, "$.id").isNull(), F.lit("no_id")))
 
 
 def classify(responses: DataFrame) -> DataFrame:

@@ -49,18 +49,21 @@ def merge_description_batch(batch: DataFrame, target: str, existing: DataFrame |
     replaces a row only if it is newer (then has the greater path), so the
     result does not depend on how files are split into batches and a
     replayed batch changes nothing.  The table is partitioned by a hash
-    bucket of the plan id and a batch rewrites only the buckets it touches;
-    the first batch also writes the buckets of ``existing``.
+    bucket of the plan id and a batch rewrites only the buckets it touches,
+    and those of ``existing`` that aren't stored yet: buckets are committed one
+    by one, so a first batch that broke off may have left some out.
     """
     spark = batch.sparkSession
     incoming = accepted_descriptions(batch).select(
         *UP_DESCRIPTION_COLUMNS, F.col("modified_at").alias("_modified_at"), F.col("path").alias("_path"),
         sinks.key_bucket(["id"], buckets).alias("bucket"))
-    if not sinks.has_table(spark, target):
-        seed = _seed(existing, buckets)
-        if seed is None:
-            raise ValueError(f"no table at {target} and no existing rows to start from")
-        incoming = seed.unionByName(incoming)
+    seed, done = _seed(existing, buckets), []
+    if sinks.has_table(spark, target):
+        done = [row.bucket for row in spark.read.parquet(target).select("bucket").distinct().collect()]
+    elif seed is None:
+        raise ValueError(f"no table at {target} and no existing rows to start from")
+    if seed is not None and len(done) < buckets:
+        incoming = seed.where(~F.col("bucket").isin(done)).unionByName(incoming)
 
     def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
         both = current.unionByName(updates)

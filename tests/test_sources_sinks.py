@@ -7,10 +7,13 @@ import os
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from curio import sinks
 from curio.plans import staging
 from curio.sources.files import read_json_tree
 from curio.sources.jdbc import read_jdbc
+from curio.sources.responses import classify
 from curio.sources.remote import fetch_by_key, read_paginated
 
 
@@ -120,3 +123,20 @@ def test_semi_keeps_left_duplicates(spark):
     left = spark.createDataFrame([(1,), (1,), (2,)], "k int")
     right = spark.createDataFrame([(1,), (1,), (3,)], "k int")
     assert sorted(r.k for r in semi(left, right, "k").collect()) == [1, 1]
+
+
+def test_read_paginated_raises_when_the_first_page_fails(spark):
+    for reply in ((500, "<html>down</html>"), (200, "not json"), (200, "{}")):
+        with pytest.raises(RuntimeError):
+            read_paginated(spark, "practice", lambda endpoint, page=None, key=None, headers=None, reply=reply: reply)
+
+
+def test_every_refused_response_has_a_reason(spark):
+    cases = [("work_programs", '{"detail": "Not found."}', "no_results"), ("units", "{}", "not_array"),
+             ("plan_detail", "[1]", "not_object"), ("wp_detail", '{"detail": "Not found."}', "no_id"),
+             ("disc_by_year", '{"id": null}', "no_id"), ("plan_detail", '{"id": 7}', None)]
+    rows = spark.createDataFrame([(k, e, None, None, 200, b) for k, (e, b, _) in enumerate(cases)],
+                                 "response_id bigint, endpoint string, request_key string, page bigint, "
+                                 "http_status bigint, body string")
+    found = {r.response_id: r.reason for r in classify(rows).collect()}
+    assert found == {k: reason for k, (_, _, reason) in enumerate(cases)}

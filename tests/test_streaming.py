@@ -105,3 +105,16 @@ def test_compacted_log_reads_the_same(spark, scratch):
     # A replay of batch 1 after compaction still leaves key 1 at its batch-1 value.
     fetches.append_to_log(spark.createDataFrame([(1, "c")], "k bigint, v string"), path, 1)
     assert sorted(tuple(r) for r in fetches.latest_in_log(spark, path, ["k"]).collect()) == before
+
+
+def test_batch_replayed_after_a_partial_commit_keeps_every_existing_plan(spark, scratch):
+    existing = up_description(spark, [(k, f"Old {k}", "1", "F", "4", "2020") for k in range(40)])
+    batch = spark.createDataFrame([("/p/1.json", description(1, "New"), dt.datetime(2025, 1, 1))],
+                                  descriptions.FILE_SCHEMA)
+    descriptions.merge_description_batch(batch, f"{scratch}/whole", existing)
+    whole = spark.read.parquet(f"{scratch}/whole")
+    part = whole.where(F.col("bucket") == whole.agg(F.min("bucket")).first()[0])
+    part.write.partitionBy("bucket").parquet(f"{scratch}/broken-off")
+    descriptions.merge_description_batch(batch, f"{scratch}/broken-off", existing)
+    got = {r.id: r.edu_program_name for r in descriptions.stored_descriptions(spark, f"{scratch}/broken-off").collect()}
+    assert got == {k: "New" if k == 1 else f"Old {k}" for k in range(40)}
