@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import unicodedata
 
 import numpy as np
@@ -11,7 +12,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words whose ids are remembered; beyond that the memory starts afresh.
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 
@@ -37,26 +38,29 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
         self.letters = _byte_letters()
         steps = (json.loads(content).get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
         by_word = steps[0].get("type") == "Split" and steps[0].get("behavior") == "Removed" and steps[0].get("invert")
         self.split = regex.compile(steps[0]["pattern"]["Regex"]) if by_word else None
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         found = self.pieces.get(piece)
         if found is None:
             spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-            found = self.pieces[piece] = [x.id for x in self.tokenizer.model.tokenize(spelled)]
+            found = self.pieces[piece] = self._packed([x.id for x in self.tokenizer.model.tokenize(spelled)])
         return found
 
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.dtype.itemsize == 2 else 'I'}", *ids)
+
     def _word(self, word: str) -> bytes:
-        if word.isascii() and word.isprintable() or max(word) < "ɐ" and word.isalpha():
-            plain = unicodedata.normalize("NFC", word).lower()
-            ids = [x for piece in self.split.findall(plain) for x in self._piece(piece)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, self.dtype).tobytes()
+        if word.isascii() and word.isprintable() or max(word) < "ɐ" and word.rstrip(".,").isalpha():
+            plain = (word if word.isascii() else unicodedata.normalize("NFC", word)).lower()
+            if plain.isalpha():
+                return self._piece(plain)
+            return b"".join(map(self._piece, self.split.findall(plain)))
+        return self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian numbers of ``dtype``."""
