@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import json
 import re
-import struct
 import unicodedata
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: Words whose ids are remembered; beyond that the memory starts afresh.
+#: Words after which a new memory starts; the one before it is still consulted.
 REMEMBERED = 250_000
 
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
@@ -36,8 +37,10 @@ class Encoder:
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.merge = self.tokenizer.model.tokenize
+        self.dtype = np.dtype("H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I")
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         self.letters = _byte_letters()
         steps = (json.loads(content).get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
@@ -48,11 +51,11 @@ class Encoder:
         found = self.pieces.get(piece)
         if found is None:
             spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-            found = self.pieces[piece] = self._packed([x.id for x in self.tokenizer.model.tokenize(spelled)])
+            found = self.pieces[piece] = self._packed(x.id for x in self.merge(spelled))
         return found
 
-    def _packed(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{'H' if self.dtype.itemsize == 2 else 'I'}", *ids)
+    def _packed(self, ids: Iterable[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes()
 
     def _word(self, word: str) -> bytes:
         if word.isascii() and word.isprintable() or max(word) < "ɐ" and word.rstrip(".,").isalpha():
@@ -63,15 +66,16 @@ class Encoder:
         return self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian numbers of ``dtype``."""
+        """The ids of ``text`` as numbers of ``dtype``."""
         if self.split is None or _ODD_SPACE.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-        words, known = text.split(), self.words
-        if len(known) > REMEMBERED:
-            known.clear()
+        if len(self.words) > REMEMBERED:
+            self.older_words, self.words = self.words, {}
             self.pieces.clear()
+        words, known, older = text.split(), self.words, self.older_words
         for word in set(words).difference(known):
-            known[word] = self._word(word)
+            ids = older.get(word)
+            known[word] = self._word(word) if ids is None else ids
         return b"".join(map(known.__getitem__, words))
 
 
