@@ -377,3 +377,24 @@ def plan_metrics_by_program_job(spark: SparkSession, root: str) -> DataFrame:
     mart = mart_plans_job(spark, root)
     return reports.plan_metrics_by_program(marts.mart_plan_approval(mart), marts.mart_plan_credits(mart),
                                            Warehouse(spark, root).up_description)
+
+
+def metrics_by_single_editor_job(spark: SparkSession, root: str) -> DataFrame:
+    """The discipline metrics of the latest day per person."""
+    su_wp = Warehouse(spark, root).su_wp
+    return reports.metrics_by_single_editor(mart_discipline_status_job(spark, root), detail.editor_links(su_wp),
+                                            detail.dim_editors(su_wp, on_conflict="greatest"))
+
+
+def metrics_by_program_unit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Credit errors of plans and metrics of their disciplines per unit that runs the program."""
+    return reports.metrics_by_program_unit(
+        mart_plan_credits_job(spark, root), mart_discipline_status_job(spark, root),
+        detail.plan_disciplines(Warehouse(spark, root).work_programs), plan_daily_job(spark, root))
+
+
+def metrics_by_academic_year_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plan and discipline metrics of the latest day per academic year that lists them."""
+    return reports.metrics_by_academic_year(
+        Warehouse(spark, root).year_listings, mart_plan_approval_job(spark, root), mart_plan_credits_job(spark, root),
+        mart_discipline_status_job(spark, root))

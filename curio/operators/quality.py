@@ -58,8 +58,13 @@ def cast_violations(values: Column, type_name: str) -> Column:
     return values.isNotNull() & (values != F.lit("")) & values.try_cast(type_name).isNull()
 
 
-def value_report(df: DataFrame, check_name: str, values: Column, bad: Column) -> DataFrame:
-    """Distinct offending values with their number of occurrences."""
-    return (df.select(values.cast("string").alias("value"), bad.alias("_bad")).where("_bad")
-              .groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(check_name).alias("check_name"), "value", "rows"))
+def value_report(df: DataFrame, checks: Sequence[tuple[str, Column, Column]]) -> DataFrame:
+    """Distinct offending values per check, with their number of occurrences.
+
+    ``checks`` holds (check name, values, true where a value offends); all of
+    them are tested in one pass over ``df``.
+    """
+    tested = [F.struct(F.lit(name).alias("check_name"), values.cast("string").alias("value"), bad.alias("_bad"))
+              for name, values, bad in checks]
+    return (df.select(F.inline(F.array(*tested))).where("_bad")
+              .groupBy("check_name", "value").agg(F.count(F.lit(1)).alias("rows")))

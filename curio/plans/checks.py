@@ -56,19 +56,15 @@ DISCIPLINE_DETAIL_WIDTHS = {"expertise_status": 3, "discipline_code": 20, "struc
 
 def type_report(su_wp: DataFrame, wp_detail: DataFrame, up_detail: DataFrame, up_description: DataFrame) -> DataFrame:
     """Values too long for their declared width, or not castable to their type."""
-    editors = editor_links(su_wp)
-    parts = [value_report(editors, f"su_wp.editors.{c} width {n}", F.col(c), length_violations(F.col(c), n))
-             for c, n in EDITOR_WIDTHS.items()]
-    parts += [value_report(wp_detail, f"wp_detail.{c} width {n}", F.col(c), length_violations(F.col(c), n))
-              for c, n in DISCIPLINE_DETAIL_WIDTHS.items()]
-    parts.append(value_report(up_detail, "up_detail.on_check width 20", F.col("on_check"),
-                              length_violations(F.col("on_check"), 20)))
-    parts += [value_report(up_description, f"up_description.{c} integer", F.col(c), cast_violations(F.col(c), "int"))
-              for c in ("faculty_id", "selection_year")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def too_long(prefix: str, widths: dict[str, int]) -> list:
+        return [(f"{prefix}.{c} width {n}", F.col(c), length_violations(F.col(c), n)) for c, n in widths.items()]
+
+    numbers = [(f"up_description.{c} integer", F.col(c), cast_violations(F.col(c), "int"))
+               for c in ("faculty_id", "selection_year")]
+    return (value_report(editor_links(su_wp), too_long("su_wp.editors", EDITOR_WIDTHS))
+            .unionByName(value_report(wp_detail, too_long("wp_detail", DISCIPLINE_DETAIL_WIDTHS)))
+            .unionByName(value_report(up_detail, too_long("up_detail", {"on_check": 20})))
+            .unionByName(value_report(up_description, numbers)))
 
 
 def duplicate_fetches(up_detail: DataFrame) -> DataFrame:

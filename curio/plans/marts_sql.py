@@ -147,9 +147,7 @@ WAREHOUSE_DAILY_REFRESH_SQL = _refresh_sql()
 METRICS_BY_EDITOR_SQL = _metrics_sql("editor")
 
 
-def _bridge_metrics_sql(slice_columns: str, dims: str) -> str:
-    """Latest-day discipline metrics per slice of the plans listing each discipline."""
-    return _DISCIPLINES + f""", latest_load AS (
+_BRIDGE_CTE = """latest_load AS (
   SELECT * FROM work_programs
   WHERE CAST(valid_from AS DATE) = (SELECT max(CAST(valid_from AS DATE)) FROM work_programs)
 ), bridge AS (
@@ -161,7 +159,12 @@ def _bridge_metrics_sql(slice_columns: str, dims: str) -> str:
                       THEN w.academic_plan_in_field_of_study END) l,
        json_each(CASE WHEN json_valid(w.wp_in_academic_plan) AND json_type(w.wp_in_academic_plan) = 'ARRAY'
                       THEN w.wp_in_academic_plan END) d
-), latest AS (
+)"""
+
+
+def _bridge_metrics_sql(slice_columns: str, dims: str) -> str:
+    """Latest-day discipline metrics per slice of the plans listing each discipline."""
+    return _DISCIPLINES + f""", {_BRIDGE_CTE}, latest AS (
   SELECT m.*, {slice_columns}
   FROM mart_discipline_status m
   JOIN bridge b ON b.wp_id = m.wp_id
@@ -196,3 +199,73 @@ FROM mart_plan_approval a
 LEFT JOIN mart_plan_credits c ON c.app_isu_id = a.app_isu_id
 LEFT JOIN up_description d ON d.id = a.app_isu_id
 GROUP BY d.edu_program_name, d.selection_year"""
+
+_BOTH = f"{_DISCIPLINES}, {PLAN_DAILY_CTE.strip()},\n{MART_PLANS_CTE.strip()}"
+
+_LATEST_DISCIPLINES_CTE = """latest AS (
+  SELECT * FROM mart_discipline_status
+  WHERE CAST(update_ts AS DATE) = (SELECT max(CAST(update_ts AS DATE)) FROM mart_discipline_status)
+)"""
+
+_DISCIPLINE_COUNTS = """count(DISTINCT wp_id) AS disciplines,
+         count(DISTINCT wp_id) FILTER (WHERE wp_description <> '') AS annotated,
+         count(DISTINCT wp_id) FILTER (WHERE state_name = 'одобрено') AS approved"""
+
+_DISCIPLINE_SHARES = """coalesce(disciplines, 0) AS disciplines, coalesce(annotated, 0) AS annotated,
+       coalesce(approved, 0) AS approved, 100.0::DOUBLE * annotated / disciplines AS annotated_pct,
+       100.0::DOUBLE * approved / disciplines AS approved_pct"""
+
+METRICS_BY_SINGLE_EDITOR_SQL = _DISCIPLINES + f""", {_LATEST_DISCIPLINES_CTE}, counts AS (
+  SELECT l.editor_id, {_DISCIPLINE_COUNTS.replace("wp_id", "m.wp_id")}
+  FROM latest m LEFT JOIN discipline_editors l ON l.wp_id = m.wp_id
+  GROUP BY l.editor_id
+)
+SELECT editor_id, CASE WHEN editor_id IS NULL THEN 'неизвестно'
+                       ELSE coalesce(x.first_name, '') || ' ' || coalesce(x.last_name, '') || ' ('
+                            || coalesce(x.isu_number, '') || ')' END AS editor, {_DISCIPLINE_SHARES}
+FROM counts LEFT JOIN dim_editors x ON x.id = editor_id"""
+
+METRICS_BY_PROGRAM_UNIT_SQL = _BOTH + f""", {_LATEST_DISCIPLINES_CTE}, {_BRIDGE_CTE}, units AS (
+  SELECT app_isu_id, unit FROM plan_daily
+  QUALIFY row_number() OVER (PARTITION BY app_isu_id ORDER BY day DESC) = 1
+), discipline_counts AS (
+  SELECT u.unit, {_DISCIPLINE_COUNTS.replace("wp_id", "m.wp_id")}
+  FROM latest m JOIN bridge b ON b.wp_id = m.wp_id JOIN units u ON u.app_isu_id = b.up_id
+  GROUP BY u.unit
+), plan_counts AS (
+  SELECT unit, count(*) AS plans, count(*) FILTER (WHERE laboriousness_status = 'Некорректно') AS wrong_credits
+  FROM mart_plan_credits GROUP BY unit
+), every_unit AS (
+  SELECT unit FROM discipline_counts UNION SELECT unit FROM plan_counts
+)
+SELECT e.unit, coalesce(plans, 0) AS plans, coalesce(wrong_credits, 0) AS wrong_credits,
+       100.0::DOUBLE * wrong_credits / plans AS wrong_credits_pct, {_DISCIPLINE_SHARES}
+FROM every_unit e
+LEFT JOIN plan_counts p ON p.unit IS NOT DISTINCT FROM e.unit
+LEFT JOIN discipline_counts d ON d.unit IS NOT DISTINCT FROM e.unit"""
+
+METRICS_BY_ACADEMIC_YEAR_SQL = _BOTH + f""", {_LATEST_DISCIPLINES_CTE}, readable AS (
+  SELECT * FROM year_listings
+  WHERE CASE WHEN json_valid(work_programs) THEN json_type(work_programs) = 'ARRAY' ELSE false END
+), listings AS (
+  SELECT * FROM readable
+  QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY id, academic_year)
+), plan_counts AS (
+  SELECT academic_year, count(*) AS plans, count(*) FILTER (WHERE a.status = 'одобрено') AS approved_plans,
+         count(*) FILTER (WHERE c.laboriousness_status = 'Некорректно') AS wrong_credits
+  FROM (SELECT DISTINCT academic_year, ap_isu_id FROM listings) l
+  JOIN mart_plan_credits c ON c.app_isu_id = l.ap_isu_id
+  LEFT JOIN mart_plan_approval a ON a.app_isu_id = l.ap_isu_id
+  GROUP BY academic_year
+), discipline_counts AS (
+  SELECT academic_year, {_DISCIPLINE_COUNTS.replace("wp_id", "m.wp_id")}
+  FROM (SELECT academic_year, TRY_CAST(json_extract_string(d.value, '$.id') AS BIGINT) AS wp_id
+        FROM listings, json_each(CASE WHEN json_valid(work_programs) THEN work_programs END) d) l
+  JOIN latest m ON m.wp_id = l.wp_id
+  GROUP BY academic_year
+)
+SELECT academic_year, coalesce(plans, 0) AS plans, coalesce(approved_plans, 0) AS approved_plans,
+       coalesce(wrong_credits, 0) AS wrong_credits, 100.0::DOUBLE * approved_plans / plans AS approved_plans_pct,
+       100.0::DOUBLE * wrong_credits / plans AS wrong_credits_pct, {_DISCIPLINE_SHARES}
+FROM (SELECT DISTINCT academic_year FROM listings)
+LEFT JOIN plan_counts USING (academic_year) LEFT JOIN discipline_counts USING (academic_year)"""

@@ -6,10 +6,14 @@ optional filter adds no predicate at all.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curio.functions.labels import ALL_VALUES, APPROVED, CREDITS_CORRECT, LEVEL_BY_PERIOD, decode
+from curio.functions.json import as_bigint, parse_array
+from curio.functions.labels import (ALL_VALUES, APPROVED, CREDITS_CORRECT, LEVEL_BY_PERIOD, UNKNOWN_EDITOR, decode,
+                                    person_label)
 from curio.functions.periods import GRAINS, period_label
 from curio.functions.predicates import (filter_contains, filter_equals_or_all, filter_equals_text,
                                         is_filled)
@@ -185,3 +189,71 @@ def plan_metrics_by_program(approval: DataFrame, credits: DataFrame, up_descript
             .select("edu_program_name", "selection_year", "plans", "approved", "credits_correct",
                     share_pct("approved", "plans").alias("approved_pct"),
                     share_pct("credits_correct", "plans").alias("credits_correct_pct")))
+
+
+def metrics_by_single_editor(mart: DataFrame, links: DataFrame, editors: DataFrame) -> DataFrame:
+    """Discipline metrics of the latest day per person.
+
+    A discipline with several editors counts in full for each of them; those
+    without editors form a row with a NULL id.
+    """
+    people = editors.select(F.col("id").alias("editor_id"),
+                            person_label("first_name", "last_name", "isu_number").alias("editor"))
+    held = links.select("wp_id", "editor_id").distinct().join(people, "editor_id")
+    latest = on_latest(mart, F.to_date("update_ts")).drop("editor").join(held, "wp_id", "left")
+    return _metrics(latest.withColumn("editor", F.coalesce("editor", F.lit(UNKNOWN_EDITOR))), ["editor_id", "editor"])
+
+
+def _side_by_side(key: str, counts: list[str], *parts: DataFrame) -> DataFrame:
+    """Counts from several frames in one row per ``key`` (NULL is a value); missing counts are 0."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.groupBy(key).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def _share_or_null(part: str, whole: str) -> F.Column:
+    return share_pct(part, F.nullif(F.col(whole), F.lit(0))).alias(f"{part}_pct")
+
+
+def metrics_by_program_unit(credits: DataFrame, mart: DataFrame, bridge: DataFrame, plan_days: DataFrame) -> DataFrame:
+    """Credit errors of plans, and metrics of their disciplines, per unit that runs the program.
+
+    Disciplines reach units through the plans that list them; a plan belongs to
+    the unit of its newest day.
+    """
+    units = plan_days.groupBy(F.col("app_isu_id").alias("up_id")).agg(F.max_by("unit", "day").alias("unit"))
+    plans = credits.groupBy("unit").agg(
+        F.count(F.lit(1)).alias("plans"),
+        F.count_if(F.col("laboriousness_status") != F.lit(CREDITS_CORRECT)).alias("wrong_credits"))
+    disciplines = _metrics_by_plan(mart.drop("unit"), bridge, units, ["unit"])
+    counts = ["plans", "wrong_credits", "disciplines", "annotated", "approved"]
+    return (_side_by_side("unit", counts, plans, disciplines.select("unit", *counts[2:]))
+            .select("unit", "plans", "wrong_credits", _share_or_null("wrong_credits", "plans"), *counts[2:],
+                    _share_or_null("annotated", "disciplines"), _share_or_null("approved", "disciplines")))
+
+
+def metrics_by_academic_year(year_listings: DataFrame, approval: DataFrame, credits: DataFrame,
+                             mart: DataFrame) -> DataFrame:
+    """Plan and discipline metrics of the latest day per academic year that lists them.
+
+    Of each plan record and year the newest readable listing counts.
+    """
+    readable = year_listings.where(F.json_array_length("work_programs").isNotNull())
+    newest = readable.groupBy("id", "academic_year").agg(F.max("fetched_at").alias("fetched_at"))
+    listings = readable.join(newest, ["id", "academic_year", "fetched_at"])
+    verdicts = credits.select("app_isu_id", "laboriousness_status").join(
+        approval.select("app_isu_id", "status"), "app_isu_id", "left")
+    plans = (listings.select("academic_year", F.col("ap_isu_id").alias("app_isu_id")).distinct()
+             .join(verdicts, "app_isu_id").groupBy("academic_year")
+             .agg(F.count(F.lit(1)).alias("plans"),
+                  F.count_if(F.col("status") == F.lit(APPROVED)).alias("approved_plans"),
+                  F.count_if(F.col("laboriousness_status") != F.lit(CREDITS_CORRECT)).alias("wrong_credits")))
+    listed = (listings.select("academic_year", F.explode(parse_array("work_programs", "struct<id:string>")).alias("_d"))
+              .select("academic_year", as_bigint("_d.id").alias("wp_id")).distinct())
+    disciplines = _metrics(on_latest(mart, F.to_date("update_ts")).join(listed, "wp_id"), ["academic_year"])
+    counts = ["plans", "approved_plans", "wrong_credits", "disciplines", "annotated", "approved"]
+    return (_side_by_side("academic_year", counts, listings.select("academic_year").distinct()
+                          .withColumn("plans", F.lit(0).cast("bigint")), plans,
+                          disciplines.select("academic_year", *counts[3:]))
+            .select("academic_year", *counts[:3], _share_or_null("approved_plans", "plans"),
+                    _share_or_null("wrong_credits", "plans"), *counts[3:],
+                    _share_or_null("annotated", "disciplines"), _share_or_null("approved", "disciplines")))

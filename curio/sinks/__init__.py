@@ -54,7 +54,14 @@ def has_table(spark: SparkSession, path: str) -> bool:
 
 
 def overwrite(df: DataFrame, path: str) -> DataFrame:
-    """Full refresh: replace the table with ``df`` and return the stored table."""
+    """Full refresh: replace the table with ``df`` and return the stored table.
+
+    Spark deletes the old files before it computes the new rows.  So where the
+    table has rows, the new ones are computed and stored aside first: a job that
+    fails on the way leaves the old table as it was.
+    """
+    if has_table(df.sparkSession, path):
+        return replace_table(df, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -62,7 +69,8 @@ def overwrite(df: DataFrame, path: str) -> DataFrame:
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a table with contents that may be derived from the table itself."""
     ensure_checkpoint_dir(df.sparkSession)
-    return overwrite(df.checkpoint(eager=True), path)
+    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def write_snapshot(df: DataFrame, path: str, day_of: str, partition: str = "snapshot_date") -> DataFrame:

@@ -58,6 +58,9 @@ CASES = {
     "metrics_by_level": (jobs.metrics_by_level_job, marts_sql.METRICS_BY_LEVEL_SQL),
     "fetches_by_year_status": (jobs.fetches_by_year_status_job, checks_sql.FETCHES_BY_YEAR_STATUS_SQL),
     "plan_metrics_by_program": (jobs.plan_metrics_by_program_job, marts_sql.PLAN_METRICS_BY_PROGRAM_SQL),
+    "metrics_by_single_editor": (jobs.metrics_by_single_editor_job, marts_sql.METRICS_BY_SINGLE_EDITOR_SQL),
+    "metrics_by_program_unit": (jobs.metrics_by_program_unit_job, marts_sql.METRICS_BY_PROGRAM_UNIT_SQL),
+    "metrics_by_academic_year": (jobs.metrics_by_academic_year_job, marts_sql.METRICS_BY_ACADEMIC_YEAR_SQL),
 }
 
 # sf0.001 is the smallest scale; "odd" is a copy with nulls, repeated rows and keys.

@@ -103,6 +103,14 @@ def test_append_new_skips_stored_rows(spark, scratch):
     assert sorted(stored.collect(), key=str) == sorted([(1, "a"), (2, None)], key=str)
 
 
+def test_failed_refresh_keeps_the_old_table(spark, scratch):
+    path = f"{scratch}/table"
+    sinks.overwrite(spark.createDataFrame([(1,)], "id bigint"), path)
+    with pytest.raises(Exception, match="made-up failure"):
+        sinks.overwrite(spark.range(3).where(F.raise_error(F.lit("made-up failure")).isNull()), path)
+    assert [r.id for r in spark.read.parquet(path).collect()] == [1]
+
+
 def test_replace_table_reading_itself(spark, scratch):
     path = f"{scratch}/t"
     sinks.overwrite(spark.createDataFrame([(1, "a")], "id bigint, v string"), path)
