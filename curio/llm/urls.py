@@ -2,9 +2,9 @@
 
 The rules label the URLs they fit.  For every host the paths become templates:
 segments that vary (numbers, long codes) turn into ``*``, and every template hangs under
-its shorter ones.  A template whose share of blocked URLs can't be told from that of its
-parent is merged with the other children.  URLs without a rule are blocked where the
-smoothed share of blocked labels in their template is high enough.
+its shorter ones.  Sibling branches whose shares of blocked URLs can't be told apart are
+merged and judged together.  A URL without a rule is judged by the nearest branch above it that
+has labels, and blocked where the smoothed share of blocked ones is high enough.
 """
 
 from __future__ import annotations
@@ -48,41 +48,58 @@ def _by_rule(rules: tuple, value: int) -> Column:
     return found
 
 
-def _templates(path: str) -> Column:
-    """The path's templates from the host's root to the longest."""
+def _branches(path: str) -> Column:
+    """The branches that the path's template lies on, from the host's root to the template itself, as hashes."""
     parts = F.slice(F.filter(F.split(path, "/"), lambda x: x != ""), 1, DEPTH)
     general = F.transform(parts, lambda x: F.when(x.rlike("[0-9]") | (F.length(x) > 24), F.lit("*")).otherwise(x))
-    return F.transform(F.sequence(F.lit(0), F.size(general)), lambda n: F.concat(F.lit("/"), F.array_join(F.slice(general, 1, n), "/")))
-
-
-def _purity(blocked: str, labelled: str) -> Column:
-    """Smoothed share of blocked URLs."""
-    return (F.col(blocked) + PRIOR_WEIGHT * PRIOR) / (F.col(labelled) + PRIOR_WEIGHT)
+    return F.aggregate(general, F.array(F.xxhash64(F.lit("/"))),
+                       lambda above, x: F.array_append(above, F.xxhash64(F.element_at(above, -1), x)))
+
+
+def _merged(shares: str) -> Column:
+    """Groups of siblings, given (share, labelled, blocked) in order: neighbours within two standard errors are one group."""
+    def add(groups: Column, x: Column) -> Column:
+        last = F.element_at(groups, -1)
+        labelled, blocked = last.labelled + x.labelled, last.blocked + x.blocked
+        error = F.sqrt(blocked / labelled * (1 - blocked / labelled) * (1 / last.labelled + 1 / x.labelled))
+        both = F.struct(last.share.alias("share"), labelled.alias("labelled"), blocked.alias("blocked"))
+        return F.when(x.share - last.blocked / last.labelled <= 2 * error,
+                      F.array_append(F.slice(groups, 1, F.size(groups) - 1), both)).otherwise(F.array_append(groups, x))
+
+    return F.aggregate(F.slice(shares, 2, F.size(shares)), F.slice(shares, 1, 1), add)
+
+
+def _labelled_branches(groups: DataFrame) -> DataFrame:
+    """(``host``, ``branch``, ``purity``) of all branches with labels: the smoothed share of blocked URLs."""
+    above = F.coalesce(F.get("branches", F.col("depth") - 1), F.lit(0))
+    branches = (groups.where("labelled > 0").select("host", "branches", F.posexplode("branches").alias("depth", "branch"), "labelled", "blocked")
+                .groupBy("host", above.alias("parent"), "branch")
+                .agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+                .withColumn("share", F.col("blocked") / F.col("labelled")))
+    siblings = (branches.groupBy("host", "parent", "share").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+                .groupBy("host", "parent").agg(F.array_sort(F.collect_list(F.struct("share", "labelled", "blocked"))).alias("shares"))
+                .select("host", "parent", _merged("shares").alias("merged")))
+    own = F.element_at(F.filter("merged", lambda x: x.share <= F.col("share")), -1)
+    return (branches.join(siblings, ["host", "parent"]).withColumn("own", own)
+            .select("host", "branch", ((F.col("own.blocked") + PRIOR_WEIGHT * PRIOR) / (F.col("own.labelled") + PRIOR_WEIGHT)).alias("purity")))
 
 
 def judge_urls(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, the ``rule`` that decides (or null) and the ``verdict``, block or allow.
 
-    A URL that no rule fits, and whose templates have no labelled URLs, is
-    judged by the prior alone and so allowed; so are null and broken URLs.
+    A URL that no rule fits, on a host without any labelled URL, is judged by
+    the prior alone and so allowed; so are null and broken URLs.
     """
     judged = (pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
               .withColumn("rule", _by_rule(rules, 0)).withColumn("ruled", _by_rule(rules, 1))
-              .withColumn("templates", _templates("path")).withColumn("template", F.element_at("templates", -1)))
-    groups = judged.groupBy("host", "template").agg(
-        F.first("templates").alias("templates"), F.count("ruled").alias("labelled"),
-        F.count(F.when(F.col("ruled") == "block", 1)).alias("blocked"))
-    nodes = (groups.select("host", F.posexplode("templates").alias("depth", "node"), "labelled", "blocked")
-             .groupBy("host", "node", "depth").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")))
-    above = nodes.select("host", F.col("node").alias("parent"), F.col("labelled").alias("all"), F.col("blocked").alias("all_blocked"))
-    parent = F.when(F.col("depth") > 0, F.coalesce(F.nullif(F.regexp_replace("node", "/[^/]*$", ""), F.lit("")), F.lit("/")))
-    share, usual = F.try_divide("blocked", "labelled"), F.try_divide("all_blocked", "all")
-    similar = F.abs(share - usual) <= 2 * F.sqrt(F.try_divide(usual * (1 - usual), "labelled"))
-    nodes = (nodes.withColumn("parent", parent).join(above, ["host", "parent"], "left")
-             .select("host", F.col("node").alias("template"),
-                     F.when(similar, _purity("all_blocked", "all")).otherwise(_purity("blocked", "labelled")).alias("purity")))
+              .withColumn("branches", _branches("path")))
+    groups = judged.groupBy("host", "branches").agg(
+        F.count("ruled").alias("labelled"), F.count(F.when(F.col("ruled") == "block", 1)).alias("blocked"))
+    nearest = (groups.select("host", "branches", F.posexplode("branches").alias("depth", "branch"))
+               .join(_labelled_branches(groups), ["host", "branch"])
+               .groupBy("host", F.element_at("branches", -1).alias("template")).agg(F.max_by("purity", "depth").alias("purity")))
     verdict = F.coalesce("ruled", F.when(F.col("purity") >= REJECT, F.lit("block")).otherwise(F.lit("allow")))
-    return (judged.join(nodes, ["host", "template"], "left")
+    return (judged.withColumn("template", F.element_at("branches", -1)).join(nearest, ["host", "template"], "left")
             .select("page_id", "host", "path", "rule", verdict.alias("verdict")))
 
 

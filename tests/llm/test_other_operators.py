@@ -36,6 +36,16 @@ def test_url_rules_and_templates(spark):
                    8: ("notexample.com", "/de/1", None, "allow"), 9: ("h", "", None, "allow")}
 
 
+def test_labels_reach_urls_without_a_rule(spark):
+    rules = (("a.com", "/bad/", "block"), ("a.com", "/shop/pills/", "block"), ("a.com", "/shop/books/", "allow"), ("b.com", "/ok/", "allow"))
+    paths = [f"a.com/bad/{k}" for k in range(60)] + [f"a.com/shop/{x}/{k}" for x in ("pills", "books") for k in range(20)]
+    paths += [f"b.com/ok/{k}" for k in range(20)]
+    free = {"a.com/new/1": "block", "a.com/shop/new/1": "allow", "b.com/new/1": "allow", "c.com/new/1": "allow"}
+    pages = spark.createDataFrame([(k, f"http://{x}") for k, x in enumerate([*paths, *free])], "page_id long, url string")
+    got = {r.host + r.path: r.verdict for r in urls.judge_urls(pages, rules).where("rule is null").collect()}
+    assert got == free
+
+
 def test_vectors_match_all_pairs(spark, monkeypatch):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 16))
