@@ -24,8 +24,6 @@ RULES = (
 
 #: Labelled URLs that the prior counts for, the prior share of blocked ones, and the share that rejects a template.
 PRIOR_WEIGHT, PRIOR, REJECT = 5.0, 0.2, 0.7
-#: Segments of a template; deeper paths share the template of their first ones.
-DEPTH = 4
 
 
 def host_of(url: str) -> Column:
@@ -50,7 +48,7 @@ def _by_rule(rules: tuple, value: int) -> Column:
 
 def _branches(path: str) -> Column:
     """The branches that the path's template lies on, from the host's root to the template itself, as hashes."""
-    parts = F.slice(F.filter(F.split(path, "/"), lambda x: x != ""), 1, DEPTH)
+    parts = F.filter(F.split(path, "/"), lambda x: x != "")
     general = F.transform(parts, lambda x: F.when(x.rlike("[0-9]") | (F.length(x) > 24), F.lit("*")).otherwise(x))
     return F.aggregate(general, F.array(F.xxhash64(F.lit("/"))),
                        lambda above, x: F.array_append(above, F.xxhash64(F.element_at(above, -1), x)))

@@ -46,6 +46,14 @@ def test_labels_reach_urls_without_a_rule(spark):
     assert got == free
 
 
+def test_deep_branches_have_their_own_verdict(spark):
+    rules = (("a.com", "/1/b/c/d/bad/x/", "block"), ("a.com", "/1/b/c/d/good/x/", "allow"))
+    paths = [f"/1/b/c/d/{x}/{y}/{k}" for x in ("bad", "good") for y in "xy" for k in range(20)]
+    pages = spark.createDataFrame([(k, f"http://a.com{x}") for k, x in enumerate(paths)], "page_id long, url string")
+    got = {(r.path.split("/")[5], r.verdict) for r in urls.judge_urls(pages, rules).where("rule is null").collect()}
+    assert got == {("bad", "block"), ("good", "allow")}
+
+
 def test_vectors_match_all_pairs(spark, monkeypatch):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 16))
