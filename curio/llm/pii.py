@@ -120,12 +120,12 @@ def personal_data(documents: DataFrame) -> DataFrame:
 
 
 def mask(text: str) -> str:
-    """``text`` with ``[KIND]`` in place of personal data; of overlapping spans the first counts."""
+    """``text`` with ``[KIND]`` in place of personal data; overlapping spans become one, named by the first."""
     parts, at = [], 0
     for kind, start, end, _ in find_spans(text):
         if start >= at:
             parts += [text[at:start], f"[{kind.upper()}]"]
-            at = end
+        at = max(at, end)
     return "".join(parts) + text[at:]
 
 

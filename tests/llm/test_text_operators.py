@@ -132,6 +132,9 @@ def test_personal_data_spans():
     assert [k for k, *_ in pii.find_spans("IBAN GB82 WEST 1234 5698 7654 32 THANKS")] == ["iban"]
     assert not pii.find_spans("see 555-123-4567") and pii.find_spans("phone 555-123-4567")
     assert pii.mask("write to a@b.cc now") == "write to [EMAIL] now"
+    # made-up numbers and addresses whose spans overlap
+    assert pii.mask("10.0.0.42 4111 1111 1111 1111 end") == "[IP] end"
+    assert pii.mask("+1 555 123 4567.bob@x.com end") == "[PHONE] end"
     assert not pii.find_spans("a" * 200_000) and not pii.find_spans("1" * 50_000)
 
 
