@@ -9,6 +9,9 @@ value throughout, and different values by different ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +44,20 @@ def _template(words: Column) -> Column:
     return F.transform(words, lambda x: F.when(x.rlike(f"^[{_MARKS}]"), F.substring(x, 1, 1)).otherwise(x))
 
 
-def _windows(template: Column, n: int, step: int) -> Column:
-    """(``place``, ``window``) of every ``step``-th window; a shorter text is one window."""
+def _plain(words: Column) -> Column:
+    """The words without marks, values and all."""
+    return F.transform(words, lambda x: F.translate(x, _MARKS, ""))
+
+
+def _wording(template: Column) -> Column:
+    """Number of words that are neither placeholders nor numbers."""
+    return F.size(F.filter(template, lambda x: ~x.rlike(rf"^[{_MARKS}\d]")))
+
+
+def _windows(template: Column, n: int) -> Column:
+    """(``place``, ``window``) of every window; a shorter text is one window."""
     last = F.greatest(F.size(template) - n, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), last, F.lit(step)),
+    return F.transform(F.sequence(F.lit(0), last),
                        lambda at: F.struct(at.alias("place"), F.xxhash64(F.slice(template, at + 1, n)).alias("window")))
 
 
@@ -60,34 +73,36 @@ def _slots_agree(pairs: Column) -> Column:
             & (F.size(F.array_distinct(F.transform(pairs, lambda x: x.found))) == different))
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Documents that hold a benchmark item, as it is or with other numbers, units and names.
+def _keys(template: str, n: int, similarity: float) -> Column:
+    """Windows of an item of which every document with enough of its windows holds one.
 
-    Returns ``doc_id``, ``item_id``, ``overlap`` (share of the item's ``n``-word template
-    windows that the document has, at least ``similarity``) and ``changed`` (slots with another
-    value).  Null and empty texts neither hold nor are items.  Windows
-    with fewer than two words of wording say nothing and don't count.
+    These are all windows with two words of wording, and where they are few,
+    those with the most wording, one more than a document may lack.
     """
-    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where("size(words) > 0")
-    items = stored(items.withColumn("template", _template(F.col("words"))).withColumn("windows", _windows(F.col("template"), n, 1)),
-                   "benchmark-templates")
-    shortest = items.agg(F.min(F.size("words"))).first()[0] or n
-    step = max(1, min(4, (shortest - n) // 2))  # a passage with most of its windows intact holds one of these
-    worded = F.size(F.filter(F.slice("template", F.col("at.place") + 1, n), lambda x: ~x.rlike(f"^[{_MARKS}]"))) > 1
-    keys = (items.select("item_id", "template", F.explode("windows").alias("at")).where(worded)
+    ranked = F.array_sort(F.array_distinct(F.transform("windows", lambda x: F.struct(
+        (-_wording(F.slice(template, x.place + 1, n))).alias("rank"), x.window.alias("window")))))
+    return _once(ranked, lambda all_: F.transform(
+        F.filter(all_, lambda x, i: (x.rank <= -2) | (i <= F.size(all_) * (1 - similarity) + 1e-9)), lambda x: x.window))
+
+
+def _held(documents: DataFrame, items: DataFrame, form: Callable[[Column], Column], n: int, similarity: float) -> DataFrame:
+    """Documents that hold enough ``n``-word windows of an item, where ``form`` turns words into what is compared."""
+    items = items.withColumn("template", form(F.col("words"))).withColumn("windows", _windows(F.col("template"), n))
+    items = stored(items.withColumn("keys", _keys("template", n, similarity)), "benchmark-templates")
+    keys = (items.select("item_id", "keys", F.explode("windows").alias("at")).where(F.array_contains("keys", F.col("at.window")))
             .groupBy(F.col("at.window").alias("window")).agg(F.collect_list(F.struct("item_id", "at.place")).alias("items")))
-    sampled = _once(_template(_words(F.col("text"))), lambda x: _windows(x, n, step))
-    spots = (documents.select("doc_id", F.explode(sampled).alias("at"))
+    places = _once(form(_words(F.col("text"))), lambda x: _windows(x, n))
+    spots = (documents.select("doc_id", F.explode(places).alias("at"))
              .select("doc_id", F.col("at.place").alias("place"), F.col("at.window").alias("window"))
-             .join(keys, "window").select("doc_id", "place", F.explode("items").alias("item"))
+             .join(F.broadcast(keys), "window").select("doc_id", "place", F.explode("items").alias("item"))
              .groupBy("doc_id", F.col("item.item_id").alias("item_id"), (F.col("place") - F.col("item.place")).alias("offset"))
              .agg(F.count("*").alias("hits"))
              .groupBy("doc_id", "item_id").agg(F.max_by("offset", F.struct("hits", "offset")).alias("offset")))
     spots = stored(spots, "benchmark-spots")
     held = (documents.join(spots.select("doc_id").distinct(), "doc_id", "left_semi")
             .select("doc_id", _words(F.col("text")).alias("found")))
-    held = stored(held, "benchmark-candidates").withColumn("found_template", _template(F.col("found")))
-    held = held.withColumn("found_windows", F.transform(_windows(F.col("found_template"), n, 1), lambda x: x.window))
+    held = stored(held, "benchmark-candidates").withColumn("found_template", form(F.col("found")))
+    held = held.withColumn("found_windows", F.transform(_windows(F.col("found_template"), n), lambda x: x.window))
     own = F.array_distinct(F.transform("windows", lambda x: x.window))
     near = F.slice("found", F.greatest("offset", F.lit(0)) + 1, F.size("words"))
     skipped = F.greatest(-F.col("offset"), F.lit(0))
@@ -99,6 +114,31 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, n: int = 5, similar
             .select("doc_id", "item_id", "overlap", F.size(F.filter("slots", lambda x: x.own != x.found)).alias("changed")))
 
 
+def contaminated(documents: DataFrame, benchmark: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other numbers, units and names.
+
+    Returns ``doc_id``, ``item_id``, ``overlap`` (share of the item's ``n``-word template
+    windows that the document has, at least ``similarity``) and ``changed`` (slots with another
+    value).  Null and empty texts neither hold nor are items.  An item shorter than a window
+    is one window of its own length.  An item with fewer than two words of wording is
+    held only with its own values, as any list of numbers has its template.
+    """
+    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where("size(words) > 0")
+    items = items.withColumn("n", F.least(F.size("words"), F.lit(n))).withColumn("worded", _wording(_template(F.col("words"))) > 1)
+    # A capital at its start can make an item's first word a name within a sentence; with few windows that alone hides a copy.
+    windows = F.size(F.array_distinct(F.transform(_windows(_template(F.col("words")), n), lambda x: x.window)))
+    items = stored(items.withColumn("brief", windows * (1 - similarity) < 1 - 1e-9), "benchmark-items")
+    kinds = items.select("n", "worded", "brief").distinct().collect()
+    parts = [_held(documents, items.where((F.col("n") == size) & F.col("worded")), _template, size, similarity)
+             for size in sorted({x.n for x in kinds if x.worded} or {n})]
+    parts += [_held(documents, items.where((F.col("n") == size) & (~F.col("worded") | F.col("brief"))), _plain, size, similarity)
+              for size in sorted({x.n for x in kinds if x.brief or not x.worded})]
+    if len(parts) == 1:
+        return parts[0]
+    return (reduce(DataFrame.unionByName, parts).groupBy("doc_id", "item_id")
+            .agg(F.max("overlap").alias("overlap"), F.min_by("changed", F.struct(-F.col("overlap"), "changed")).alias("changed")))
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """The stored documents that hold an item of the stored benchmark."""
     return contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

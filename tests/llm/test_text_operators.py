@@ -171,6 +171,15 @@ def test_decontamination_finds_changed_values(spark):
     assert {(r.doc_id, r.item_id, r.changed > 0) for r in found} == {(1, 7, False), (2, 7, True)}
 
 
+def test_decontamination_finds_numbers_and_short_items_anywhere(spark):
+    items = {1: "Compute 12 + 7 * 3 - 5 + 8 * 2 - 4 + 9 * 6 - 1 + 11 and 13 exactly", 2: "What is 2 + 2?", 3: "8 + 9 * 6 - 1 + 11 * 4", 4: "Xylophone"}
+    rows = [(10 * k + pad, f"{'word ' * pad}{item} and more of it", "s") for k, item in items.items() for pad in range(4)]
+    rows += [(100, "a list of 3 4 5 6 7 8 9 10 11 numbers", "s"), (101, "Compute 1 2 3 and 4 exactly", "s")]
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = contaminated(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(10 * k + pad, k) for k in items for pad in range(4)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
