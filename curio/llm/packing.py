@@ -1,7 +1,8 @@
 """Packing of documents into training sequences by lexical retrieval.
 
-The documents are dealt over shards of a bounded text size.  Each shard holds a
-BM25 inverted index over token ids.  A document opens a sequence, and the
+The documents are dealt over shards of a bounded text size by what they are about: those
+with the same strongest terms, as BM25 weighs them over all documents, meet in one shard.
+Each shard holds a BM25 inverted index over token ids.  A document opens a sequence, and the
 unused documents that BM25 ranks nearest to it fill the window.  The last one is
 cut where the window is full, and its rest stays available.  So only the last
 sequence of a shard can need padding.
@@ -17,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curio.llm.tables import utf8_size
+from curio.llm.tables import stored, utf8_size
 from curio.llm.tokens import encoder
 from curio.sources.tables import read_table
 
 #: Text bytes of a shard, and BM25's saturation and length weights.
 SHARD_BYTES = 4 << 20
 K1, B = 1.5, 0.75
+#: Parts of a topic, by the documents' strongest term, that stay together where a topic fills several shards.
+DETAILS = 16
 
 
 class _Index:
@@ -72,6 +75,64 @@ def _fill(pieces: list[np.ndarray], vocabulary: int, length: int) -> Iterator[li
             yield window
 
 
+def _terms(batch: pa.RecordBatch, dtype: np.dtype) -> tuple[np.ndarray, ...]:
+    """Row, term and count of every distinct token id in each row's ``ids``, and the rows' token counts."""
+    ids = [np.frombuffer(x.as_py(), dtype) for x in batch["ids"]]
+    sizes = np.array([len(x) for x in ids])
+    pairs, tf = np.unique(np.repeat(np.arange(len(ids)) << 32, sizes) + np.concatenate(ids), return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, tf, sizes
+
+
+def _strongest(row: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Each row's term of the largest weight."""
+    first = np.flatnonzero(np.diff(row, prepend=-1))
+    best = np.flatnonzero(weight == np.maximum.reduceat(weight, first)[row])
+    return term[best[np.unique(row[best], return_index=True)[1]]]
+
+
+def _by_topic(coded: DataFrame, dtype: np.dtype, shards: int) -> DataFrame:
+    """``coded`` with a ``shard`` of about equal text size for each row.
+
+    A document's topic is its strongest term among those that would fill a shard;
+    within a topic, documents with the same strongest term of all lie together.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                own = np.bincount(_terms(batch, dtype)[1], minlength=len(total))
+                own[:len(total)] += total
+                total = own
+        terms = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(total[terms])], ["term", "documents"])
+
+    n, size, total = coded.agg(F.count("*"), F.sum(F.octet_length("ids")), F.sum("size")).first()
+    counts = (coded.select("ids").mapInArrow(count, "term long, documents long")
+              .groupBy("term").agg(F.sum("documents").alias("documents")).toArrow())
+    df = np.zeros(max(counts["term"].to_pylist()) + 1, np.int64)
+    df[counts["term"].to_numpy()] = counts["documents"].to_numpy()
+    df, mean = coded.sparkSession.sparkContext.broadcast(df), size / dtype.itemsize / n
+
+    def topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        idf = np.log(np.maximum((n - df.value + 0.5) / (df.value + 0.5), 1))
+        for batch in batches:
+            if batch.num_rows:
+                row, term, tf, sizes = _terms(batch, dtype)
+                weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[row] / mean))
+                topic = _strongest(row, term, np.where(df.value[term] >= n / shards, weight, -1))
+                detail = _strongest(row, term, np.where(df.value[term] > 1, weight, -1))
+                yield batch.append_column("topic", pa.array(topic * DETAILS + detail % DETAILS))
+
+    dealt = stored(coded.mapInArrow(topics, "doc_id long, ids binary, size long, topic long"), "packing-topics")
+    sizes = dealt.groupBy("topic").agg(F.sum("size").alias("bytes")).toArrow().sort_by("topic")
+    own = sizes["bytes"].to_numpy()
+    starts = coded.sparkSession.createDataFrame(sizes.append_column("first", pa.array(np.cumsum(own) - own)))
+    spread = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20) * F.col("bytes")
+    within = F.when(F.col("bytes") * 2 * shards > total, spread).otherwise(0)  # only what exceeds half a shard is split
+    shard = F.floor((F.col("first") + within) * shards / total)
+    return dealt.join(F.broadcast(starts), "topic").select("doc_id", "ids", shard.cast("long").alias("shard"))
+
+
 def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1) -> DataFrame:
     """Pack every document's token ids, followed by ``end_id``, into sequences of ``length`` tokens.
 
@@ -84,7 +145,8 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
     """
     spark = documents.sparkSession
     with open(tokenizer, encoding="utf-8") as file:
-        content = spark.sparkContext.broadcast(file.read())
+        text = file.read()
+    content, dtype = spark.sparkContext.broadcast(text), np.dtype(encoder(text).dtype)
     total = documents.agg(F.sum(utf8_size(F.col("text")))).first()[0] or 0
     shards = total // SHARD_BYTES + 1
 
@@ -96,7 +158,7 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
                 part = batch.slice(at, 500)
                 ids = [tool.encode(x.as_py() or "") + end for x in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), part.column(2)],
-                                                 ["doc_id", "ids", "shard"])
+                                                 ["doc_id", "ids", "size"])
 
     def fill(table: pa.Table) -> pa.Table:
         tool = encoder(content.value)
@@ -125,9 +187,11 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
             "sequence_id": pa.array([r[3] for r in rows], pa.int64()), "offset": pa.array([r[4] for r in rows], pa.int64()),
             "ids": pa.array([ids[r[0]][r[1]:r[1] + r[2]].astype("<u4").tobytes() for r in rows], pa.binary())})
 
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
-    return (documents.select("doc_id", "text", shard.alias("shard"))
-            .mapInArrow(tokenize, "doc_id long, ids binary, shard long").groupBy("shard")
+    coded = (documents.select("doc_id", "text", (utf8_size(F.col("text")) + 1).alias("size"))
+             .mapInArrow(tokenize, "doc_id long, ids binary, size long"))
+    dealt = (_by_topic(stored(coded, "packing-tokens"), dtype, shards) if shards > 1
+             else coded.select("doc_id", "ids", F.lit(0).cast("long").alias("shard")))
+    return (dealt.groupBy("shard")
             .applyInArrow(fill, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
                                 "ids binary"))
 

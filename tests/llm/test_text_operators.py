@@ -105,6 +105,24 @@ def test_packing_round_trip(documents, texts):
     assert max(sizes) == 256 and sum(x < 256 for x in sizes) <= 1
 
 
+def test_packing_brings_neighbours_into_one_shard(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    known = [x for x in sorted({tokenizer.decode([k]).strip() for k in range(2000, 6000)})
+             if x.isalpha() and len(tokenizer.encode(f"a {x}", add_special_tokens=False).ids) == 2][:500]
+    assert len(known) == 500  # words of one token each, so that documents differ in their terms
+    rng = random.Random(7)
+    rows = []
+    for topic in range(60):
+        base = rng.sample(known, 50)
+        others = [x for x in known if x not in base]
+        rows += [(topic + 60 * k, " ".join(base + rng.sample(others, 5)), "s") for k in range(4)]
+    monkeypatch.setattr(packing, "SHARD_BYTES", sum(len(x[1]) for x in rows) // 12)
+    shard = {r.doc_id: r.sequence_id >> 32 for r in packing.pack(spark.createDataFrame(rows, SCHEMA), path, length=1024).collect()}
+    assert len(shard) == len(rows) and len(set(shard.values())) > 8
+    assert np.mean([shard[k] == shard[k % 60] for k in shard if k >= 60]) > 0.5  # one in twelve by chance
+
+
 def test_encoder_equals_the_tokenizer_on_odd_text():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
