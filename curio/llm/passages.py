@@ -4,9 +4,9 @@
    one with the smallest hash among its short phrases.  Equal windows have equal
    representatives, so only phrases that represent windows of two different
    texts can lie in a repeated window.  About one word in twenty starts one.
-2. **Locate.** The documents holding such phrases stream through Aho-Corasick
-   automata, one for each shard of documents, compiled from the phrases of its
-   documents; they confirm each phrase by its text and find every occurrence.
+2. **Locate.** A join of phrase hashes tells which phrases recur in other
+   documents.  For each shard of documents an Aho-Corasick automaton, compiled
+   from their recurring phrases, finds the places of these in the same documents.
 3. **Decide.** Windows represented by a located phrase are hashed whole, and the
    smallest document of each hash keeps its copy.
 
