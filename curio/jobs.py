@@ -204,11 +204,10 @@ def year_discipline_codes_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- staging loaders
 
-def _store(spark: SparkSession, root: str, name: str, load, replace: bool = False) -> DataFrame:
+def _store(spark: SparkSession, root: str, name: str, load) -> DataFrame:
     """Write a loader's rows (full refresh) and its rejects; return the stored rows."""
     sinks.overwrite(load.rejects, sinks.table_location(spark, "rejects", name, root))
-    path = sinks.table_location(spark, "stg", name, root)
-    return sinks.replace_table(load.rows, path) if replace else sinks.overwrite(load.rows, path)
+    return sinks.overwrite(load.rows, sinks.table_location(spark, "stg", name, root))
 
 
 def load_practice_job(spark: SparkSession, root: str) -> DataFrame:
@@ -224,14 +223,13 @@ def load_online_courses_job(spark: SparkSession, root: str) -> DataFrame:
 def load_evaluation_tools_job(spark: SparkSession, root: str) -> DataFrame:
     """Assessment pages upserted into the evaluation tools table."""
     w = Warehouse(spark, root)
-    return _store(spark, root, "evaluation_tools", staging.load_evaluation_tools(w.evaluation_tools, w.api_responses),
-                  replace=True)
+    return _store(spark, root, "evaluation_tools", staging.load_evaluation_tools(w.evaluation_tools, w.api_responses))
 
 
 def load_markup_job(spark: SparkSession, root: str) -> DataFrame:
     """Markup lookups upserted into wp_markup."""
     w = Warehouse(spark, root)
-    return _store(spark, root, "wp_markup", staging.load_markup(w.wp_markup, w.api_responses), replace=True)
+    return _store(spark, root, "wp_markup", staging.load_markup(w.wp_markup, w.api_responses))
 
 
 def load_registry_plans_job(spark: SparkSession, root: str) -> DataFrame:
@@ -246,8 +244,7 @@ def load_registry_plans_job(spark: SparkSession, root: str) -> DataFrame:
 def load_plan_descriptions_job(spark: SparkSession, root: str) -> DataFrame:
     """Description files validated and upserted into up_description."""
     w = Warehouse(spark, root)
-    return _store(spark, root, "up_description", staging.load_plan_descriptions(w.up_description, w.description_files),
-                  replace=True)
+    return _store(spark, root, "up_description", staging.load_plan_descriptions(w.up_description, w.description_files))
 
 
 def quarantine_bad_pages_job(spark: SparkSession, root: str) -> DataFrame:

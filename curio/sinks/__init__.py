@@ -1,9 +1,7 @@
-"""Writers for warehouse tables stored as Parquet folders.
+"""Writers for warehouse tables.
 
-Upserts and merges read the table they replace, and Spark refuses to
-overwrite a path it is reading.  ``replace_table`` therefore first writes
-the new contents as a reliable checkpoint (under ``spark.checkpoint.dir``,
-which cuts the lineage to the old files) and then overwrites the table.
+``overwrite`` replaces a table in one step and ``read_stored`` reads it
+(``curio.sinks.versions``).  Daily snapshots and appended tables are plain Parquet folders.
 """
 
 from __future__ import annotations
@@ -15,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curio.session import checkpoint_root, ensure_checkpoint_dir
+from curio.sinks.versions import overwrite, read_stored, update_parts
+
+__all__ = ["append", "append_new", "export_jdbc", "has_table", "key_bucket", "overwrite", "read_stored", "save_as_table",
+           "table_location", "update_parts", "warehouse_root", "write_snapshot"]
 
 WAREHOUSE_CONF = "spark.curio.warehouse.dir"
 
@@ -53,26 +55,6 @@ def has_table(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def overwrite(df: DataFrame, path: str) -> DataFrame:
-    """Full refresh: replace the table with ``df`` and return the stored table.
-
-    Spark deletes the old files before it computes the new rows.  So where the
-    table has rows, the new ones are computed and stored aside first: a job that
-    fails on the way leaves the old table as it was.
-    """
-    if has_table(df.sparkSession, path):
-        return replace_table(df, path)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace a table with contents that may be derived from the table itself."""
-    ensure_checkpoint_dir(df.sparkSession)
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def write_snapshot(df: DataFrame, path: str, day_of: str, partition: str = "snapshot_date") -> DataFrame:
     """Store rows as daily partitions; writing a day again replaces only that day."""
     # Rebalancing on the day gathers each day's rows into few files; AQE
@@ -126,39 +108,12 @@ def save_as_table(df: DataFrame, database: str, name: str) -> DataFrame:
     return spark.table(f"`{database}`.`{name}`")
 
 
-def materialize(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
-    """Write a layer table ``<root>/<layer>/<name>`` (full refresh) and return it."""
-    return overwrite(df, f"{root.rstrip('/')}/{layer}/{name}")
-
-
 def export_jdbc(df: DataFrame, url: str, table: str, *, mode: str = "overwrite", partitions: int = 8,
                 properties: dict | None = None) -> None:
     """Copy a table to a relational database, ``partitions`` connections at most."""
     df.coalesce(partitions).write.jdbc(url, table, mode=mode, properties=dict(properties or {}))
 
 
-def merge_partitions(updates: DataFrame, path: str, partition: str, merge, empty_schema: str) -> DataFrame:
-    """Rewrite only the partitions of table ``path`` that ``updates`` touch.
-
-    ``merge(current, updates)`` gets the stored rows of the touched
-    partitions (read with partition pruning) and returns their new contents,
-    partition column included.  The result is checkpointed (cutting the
-    lineage to the files it replaces) and written with dynamic partition
-    overwrite, so a micro-batch costs what it touches, not the table size.
-    """
-    spark = updates.sparkSession
-    touched = updates.select(partition).distinct()
-    if has_table(spark, path):
-        current = spark.read.parquet(path).join(F.broadcast(touched), partition, "left_semi")
-    else:
-        current = spark.createDataFrame([], empty_schema)
-    ensure_checkpoint_dir(spark)
-    fresh = merge(current, updates).hint("rebalance", partition).checkpoint(eager=True)
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy(partition).parquet(path))
-    return fresh
-
-
 def key_bucket(cols: Sequence[str], buckets: int):
     """A stable bucket number for a key, used to partition merged tables."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")

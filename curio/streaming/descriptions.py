@@ -10,6 +10,7 @@ from curio import sinks
 from curio.operators.top import first_per_key
 from curio.plans.staging import accepted_descriptions
 from curio.schemas import UP_DESCRIPTION_COLUMNS
+from curio.sinks.versions import current_version
 
 FILE_SCHEMA = "path string, content string, modified_at timestamp_ntz"
 
@@ -32,15 +33,6 @@ def read_description_table_stream(spark: SparkSession, folder: str, files_per_ba
             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder))
 
 
-def _seed(existing: DataFrame | None, buckets: int) -> DataFrame | None:
-    if existing is None:
-        return None
-    return existing.select(*UP_DESCRIPTION_COLUMNS,
-                           F.lit(None).cast("timestamp_ntz").alias("_modified_at"),
-                           F.lit(None).cast("string").alias("_path"),
-                           sinks.key_bucket(["id"], buckets).alias("bucket"))
-
-
 def merge_description_batch(batch: DataFrame, target: str, existing: DataFrame | None = None,
                             buckets: int = 8) -> DataFrame:
     """Upsert one batch of files into the stored table.
@@ -48,32 +40,28 @@ def merge_description_batch(batch: DataFrame, target: str, existing: DataFrame |
     The stored table keeps each row's source file time and path, and a file
     replaces a row only if it is newer (then has the greater path), so the
     result does not depend on how files are split into batches and a
-    replayed batch changes nothing.  The table is partitioned by a hash
-    bucket of the plan id and a batch rewrites only the buckets it touches,
-    and those of ``existing`` that aren't stored yet: buckets are committed one
-    by one, so a first batch that broke off may have left some out.
+    replayed batch changes nothing.  The table is kept in parts by a hash bucket of
+    the plan id, and a batch rewrites only the buckets that it changes, all in one step.  Its first
+    version holds ``existing`` too; later ones never go back to it.
     """
     spark = batch.sparkSession
+    bucket = sinks.key_bucket(["id"], buckets)
     incoming = accepted_descriptions(batch).select(
-        *UP_DESCRIPTION_COLUMNS, F.col("modified_at").alias("_modified_at"), F.col("path").alias("_path"),
-        sinks.key_bucket(["id"], buckets).alias("bucket"))
-    seed, done = _seed(existing, buckets), []
-    if sinks.has_table(spark, target):
-        done = [row.bucket for row in spark.read.parquet(target).select("bucket").distinct().collect()]
-    elif seed is None:
-        raise ValueError(f"no table at {target} and no existing rows to start from")
-    if seed is not None and len(done) < buckets:
-        incoming = seed.where(~F.col("bucket").isin(done)).unionByName(incoming)
-
-    def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
-        both = current.unionByName(updates)
-        return first_per_key(both, ["id"], ["_modified_at", "_path"], descending=True,
-                             nulls_last=True).select(*updates.columns)
-
-    schema = ", ".join(f"{c} {'bigint' if c == 'id' else 'boolean' if c == 'military_department' else 'string'}"
-                       for c in UP_DESCRIPTION_COLUMNS)
-    return sinks.merge_partitions(incoming, target, "bucket", merge,
-                                  schema + ", _modified_at timestamp_ntz, _path string, bucket int")
+        *UP_DESCRIPTION_COLUMNS, F.col("modified_at").alias("_modified_at"), F.col("path").alias("_path"))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, ["id"], ["_modified_at", "_path"], descending=True, nulls_last=True).select(*incoming.columns)
+
+    if current_version(spark, target) is None:
+        if existing is None:
+            raise ValueError(f"no table at {target} and no existing rows to start from")
+        seed = existing.select(*UP_DESCRIPTION_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("_modified_at"),
+                               F.lit(None).cast("string").alias("_path"))
+        return sinks.overwrite(newest(seed.unionByName(incoming)), target, bucket)
+    touched = [x[0] for x in incoming.select(bucket).distinct().collect()]  # at most ``buckets``
+    current = sinks.read_stored(spark, target, touched)
+    sinks.update_parts(newest(current.unionByName(incoming)), target, bucket, touched)
+    return sinks.read_stored(spark, target)
 
 
 def ingest_descriptions(files: DataFrame, target: str, checkpoint: str, existing: DataFrame | None = None,
@@ -89,5 +77,5 @@ def ingest_descriptions(files: DataFrame, target: str, checkpoint: str, existing
 
 def stored_descriptions(spark: SparkSession, target: str) -> DataFrame:
     """The up_description table kept by the stream, without its bookkeeping columns."""
-    return spark.read.parquet(target).select(*UP_DESCRIPTION_COLUMNS)
+    return sinks.read_stored(spark, target).select(*UP_DESCRIPTION_COLUMNS)
 

@@ -108,15 +108,15 @@ def test_failed_refresh_keeps_the_old_table(spark, scratch):
     sinks.overwrite(spark.createDataFrame([(1,)], "id bigint"), path)
     with pytest.raises(Exception, match="made-up failure"):
         sinks.overwrite(spark.range(3).where(F.raise_error(F.lit("made-up failure")).isNull()), path)
-    assert [r.id for r in spark.read.parquet(path).collect()] == [1]
+    assert [r.id for r in sinks.read_stored(spark, path).collect()] == [1]
 
 
-def test_replace_table_reading_itself(spark, scratch):
+def test_overwrite_from_the_table_itself(spark, scratch):
     path = f"{scratch}/t"
     sinks.overwrite(spark.createDataFrame([(1, "a")], "id bigint, v string"), path)
-    current = spark.read.parquet(path)
+    current = sinks.read_stored(spark, path)
     merged = current.unionByName(spark.createDataFrame([(2, "b")], "id bigint, v string"))
-    assert sorted(r.id for r in sinks.replace_table(merged, path).collect()) == [1, 2]
+    assert sorted(r.id for r in sinks.overwrite(merged, path).collect()) == [1, 2]
 
 
 def test_save_as_catalog_table(spark):

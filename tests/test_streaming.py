@@ -4,7 +4,7 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from curio.schemas import DESCRIPTION_KEYS
 from curio.streaming import descriptions, fetches
@@ -107,14 +107,22 @@ def test_compacted_log_reads_the_same(spark, scratch):
     assert sorted(tuple(r) for r in fetches.latest_in_log(spark, path, ["k"]).collect()) == before
 
 
-def test_batch_replayed_after_a_partial_commit_keeps_every_existing_plan(spark, scratch):
+def test_batch_replayed_after_a_stop_undoes_no_earlier_update(spark, scratch, monkeypatch):
     existing = up_description(spark, [(k, f"Old {k}", "1", "F", "4", "2020") for k in range(40)])
-    batch = spark.createDataFrame([("/p/1.json", description(1, "New"), dt.datetime(2025, 1, 1))],
-                                  descriptions.FILE_SCHEMA)
-    descriptions.merge_description_batch(batch, f"{scratch}/whole", existing)
-    whole = spark.read.parquet(f"{scratch}/whole")
-    part = whole.where(F.col("bucket") == whole.agg(F.min("bucket")).first()[0])
-    part.write.partitionBy("bucket").parquet(f"{scratch}/broken-off")
-    descriptions.merge_description_batch(batch, f"{scratch}/broken-off", existing)
-    got = {r.id: r.edu_program_name for r in descriptions.stored_descriptions(spark, f"{scratch}/broken-off").collect()}
-    assert got == {k: "New" if k == 1 else f"Old {k}" for k in range(40)}
+
+    def batch(*names):
+        return spark.createDataFrame([(f"/p/{k}.json", description(k, name), dt.datetime(2025, 1, 1 + len(name))) for k, name in names],
+                                     descriptions.FILE_SCHEMA)
+    target = f"{scratch}/table"
+    descriptions.merge_description_batch(batch((1, "New"), (2, "New"), (50, "New")), target, existing)
+    with monkeypatch.context() as broken:
+        def stop(*_):
+            raise OSError("made-up stop")
+        broken.setattr("curio.sinks.versions._switch", stop)
+        with pytest.raises(OSError, match="made-up stop"):
+            descriptions.merge_description_batch(batch((2, "Newer"), (3, "Newer")), target, existing)
+    stored = {r.id: r.edu_program_name for r in descriptions.stored_descriptions(spark, target).collect()}
+    assert stored == {k: f"Old {k}" for k in range(40)} | {1: "New", 2: "New", 50: "New"}
+    descriptions.merge_description_batch(batch((2, "Newer"), (3, "Newer")), target, existing)
+    got = {r.id: r.edu_program_name for r in descriptions.stored_descriptions(spark, target).collect()}
+    assert got == stored | {2: "Newer", 3: "Newer"}
