@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from curio import sinks
-from curio.plans import checks, detail, history, marts, refresh, reports, staging, worklists
+from curio.plans import checks, curriculum, detail, history, marts, progress, refresh, reports, staging, worklists
 from curio.sources.responses import rejected
 from curio.sources.tables import Warehouse
 
@@ -395,3 +395,51 @@ def metrics_by_academic_year_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.metrics_by_academic_year(
         Warehouse(spark, root).year_listings, mart_plan_approval_job(spark, root), mart_plan_credits_job(spark, root),
         mart_discipline_status_job(spark, root))
+
+
+# ---------------------------------------------------------------- history and structure of the curriculum
+
+def _stored_status_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The discipline status mart, written once for jobs that read it several times."""
+    return sinks.overwrite(mart_discipline_status_job(spark, root), sinks.table_location(spark, "cdm", "mart_discipline_status", root))
+
+
+def plan_record_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of every plan record with validity times, kept as a staging table."""
+    return history.store_record_versions(Warehouse(spark, root).work_programs,
+                                         sinks.table_location(spark, "stg", "work_program_versions", root))
+
+
+def plan_study_order_job(spark: SparkSession, root: str) -> DataFrame:
+    """The order in which each registry plan's disciplines can be studied."""
+    w = Warehouse(spark, root)
+    return curriculum.study_order(w.up_isu, w.markup_history)
+
+
+def curriculum_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Disciplines that only the registry or only the plan constructor lists."""
+    w = Warehouse(spark, root)
+    return curriculum.reconciliation(w.api_responses, w.work_programs)
+
+
+def assessment_calendar_job(spark: SparkSession, root: str) -> DataFrame:
+    """Assessments per plan, semester and week."""
+    w = Warehouse(spark, root)
+    return curriculum.assessment_calendar(w.evaluation_tools, w.work_programs)
+
+
+def markup_completeness_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of disciplines with complete markup per month."""
+    return progress.markup_completeness_trend(_stored_status_mart(spark, root), Warehouse(spark, root).markup_history)
+
+
+def discipline_approval_time_job(spark: SparkSession, root: str) -> DataFrame:
+    """Time to approval per unit."""
+    return progress.approval_time(mart_discipline_status_job(spark, root))
+
+
+def editor_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Disciplines held, edited, annotated and approved per editor and month."""
+    # A discipline's links don't depend on the day, so the mart's disciplines stand for the daily table's.
+    return progress.editor_activity(_stored_status_mart(spark, root), detail.editor_links(Warehouse(spark, root).su_wp).dropna(
+        subset=["wp_id", "editor_id"]))
