@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curio.llm.tables import stored, utf8_size
+from curio.llm.text import mix
 from curio.llm.tokens import encoder
 from curio.sources.tables import read_table
 
@@ -29,14 +30,21 @@ K1, B = 1.5, 0.75
 DETAILS = 16
 
 
+def _terms(pieces: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Row, term and count of every distinct token id of each piece, and the pieces' sizes."""
+    sizes = np.array([len(x) for x in pieces])
+    ids = np.concatenate([np.sort(x, kind="stable") for x in pieces])  # linear for 16-bit ids
+    row = np.repeat(np.arange(len(pieces)), sizes)
+    first = np.flatnonzero((np.diff(ids, prepend=ids[:1]) != 0) | (np.diff(row, prepend=-1) != 0))
+    return row[first], ids[first].astype(np.int64), np.diff(first, append=len(ids)), sizes
+
+
 class _Index:
     """BM25 over the pieces of one shard; terms are token ids."""
 
     def __init__(self, pieces: list[np.ndarray], vocabulary: int):
         n = len(pieces)
-        sizes = np.array([len(x) for x in pieces])
-        pairs, tf = np.unique(np.repeat(np.arange(n), sizes) * vocabulary + np.concatenate(pieces), return_counts=True)
-        piece, term = np.divmod(pairs, vocabulary)
+        piece, term, tf, sizes = _terms(pieces)
         df = np.bincount(term, minlength=vocabulary)
         idf = np.log(np.maximum((n - df + 0.5) / (df + 0.5), 1))  # a term of more than half the pieces says nothing
         useful = idf[term] > 0
@@ -75,14 +83,6 @@ def _fill(pieces: list[np.ndarray], vocabulary: int, length: int) -> Iterator[li
             yield window
 
 
-def _terms(batch: pa.RecordBatch, dtype: np.dtype) -> tuple[np.ndarray, ...]:
-    """Row, term and count of every distinct token id in each row's ``ids``, and the rows' token counts."""
-    ids = [np.frombuffer(x.as_py(), dtype) for x in batch["ids"]]
-    sizes = np.array([len(x) for x in ids])
-    pairs, tf = np.unique(np.repeat(np.arange(len(ids)) << 32, sizes) + np.concatenate(ids), return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, tf, sizes
-
-
 def _strongest(row: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Each row's term of the largest weight."""
     first = np.flatnonzero(np.diff(row, prepend=-1))
@@ -96,41 +96,43 @@ def _by_topic(coded: DataFrame, dtype: np.dtype, shards: int) -> DataFrame:
     A document's topic is its strongest term among those that would fill a shard;
     within a topic, documents with the same strongest term of all lie together.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                own = np.bincount(_terms(batch, dtype)[1], minlength=len(total))
-                own[:len(total)] += total
-                total = own
-        terms = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(total[terms])], ["term", "documents"])
-
-    n, size, total = coded.agg(F.count("*"), F.sum(F.octet_length("ids")), F.sum("size")).first()
-    counts = (coded.select("ids").mapInArrow(count, "term long, documents long")
-              .groupBy("term").agg(F.sum("documents").alias("documents")).toArrow())
+    n, size, total = coded.where("ids is not null").agg(F.count("*"), F.sum(F.octet_length("ids")), F.sum("size")).first()
+    counts = (coded.where("documents is not null").select(F.posexplode("documents").alias("term", "documents"))
+              .groupBy("term").agg(F.sum("documents").alias("documents")).toArrow())  # one row per term of the tokenizer
     df = np.zeros(max(counts["term"].to_pylist()) + 1, np.int64)
     df[counts["term"].to_numpy()] = counts["documents"].to_numpy()
     df, mean = coded.sparkSession.sparkContext.broadcast(df), size / dtype.itemsize / n
 
-    def topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def topics(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         idf = np.log(np.maximum((n - df.value + 0.5) / (df.value + 0.5), 1))
         for batch in batches:
             if batch.num_rows:
-                row, term, tf, sizes = _terms(batch, dtype)
+                row, term, tf, sizes = _terms([np.frombuffer(x.as_py(), dtype) for x in batch["ids"]])
                 weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[row] / mean))
                 topic = _strongest(row, term, np.where(df.value[term] >= n / shards, weight, -1))
                 detail = _strongest(row, term, np.where(df.value[term] > 1, weight, -1))
-                yield batch.append_column("topic", pa.array(topic * DETAILS + detail % DETAILS))
+                yield batch, topic * DETAILS + detail % DETAILS
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, topic in topics(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(topic), batch["size"]], ["topic", "size"])
+
+    rows = coded.where("ids is not null").select("doc_id", "ids", "size")
+    sizes = (rows.select("ids", "size").mapInArrow(measure, "topic long, size long")
+             .groupBy("topic").agg(F.sum("size").alias("size")).orderBy("topic").toArrow())  # at most DETAILS for each term
+    own = sizes["size"].to_numpy()
+    starts = coded.sparkSession.sparkContext.broadcast((sizes["topic"].to_numpy(), own, np.cumsum(own) - own))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, own, first = starts.value
+        for batch, topic in topics(batches):
+            at = np.searchsorted(names, topic)
+            spread = (mix(batch["doc_id"].fill_null(0).to_numpy().view(np.uint64)) >> np.uint64(44)) / (1 << 20) * own[at]
+            within = np.where(own[at] * 2 * shards > total, spread, 0)  # only what exceeds half a shard is split
+            shard = ((first[at] + within) * shards / total).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(shard)], ["doc_id", "ids", "shard"])
 
-    dealt = stored(coded.mapInArrow(topics, "doc_id long, ids binary, size long, topic long"), "packing-topics")
-    sizes = dealt.groupBy("topic").agg(F.sum("size").alias("bytes")).toArrow().sort_by("topic")
-    own = sizes["bytes"].to_numpy()
-    starts = coded.sparkSession.createDataFrame(sizes.append_column("first", pa.array(np.cumsum(own) - own)))
-    spread = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20) * F.col("bytes")
-    within = F.when(F.col("bytes") * 2 * shards > total, spread).otherwise(0)  # only what exceeds half a shard is split
-    shard = F.floor((F.col("first") + within) * shards / total)
-    return dealt.join(F.broadcast(starts), "topic").select("doc_id", "ids", shard.cast("long").alias("shard"))
+    return rows.mapInArrow(deal, "doc_id long, ids binary, shard long")
 
 
 def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1) -> DataFrame:
@@ -153,12 +155,18 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = encoder(content.value)
         end = np.array([end_id], tool.dtype).tobytes()
+        seen = np.zeros(max(tool.tokenizer.get_vocab_size(), end_id + 1), np.int64)
+        names = ["doc_id", "ids", "size", "documents"]
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 ids = [tool.encode(x.as_py() or "") + end for x in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), part.column(2)],
-                                                 ["doc_id", "ids", "size"])
+                seen += np.bincount(_terms([np.frombuffer(x, tool.dtype) for x in ids])[1], minlength=len(seen))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), part.column(2),
+                                                  pa.nulls(len(part), pa.list_(pa.int64()))], names)
+        # The last row of a task holds the number of its documents with each term.
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()),
+                                          pa.array([seen], pa.list_(pa.int64()))], names)
 
     def fill(table: pa.Table) -> pa.Table:
         tool = encoder(content.value)
@@ -174,7 +182,7 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
         before = [len(ids[doc]) // length * length for doc in rest]
         if rest:
             vocabulary = max(int(x.max()) for x in ids) + 1
-            for window in _fill([ids[d][b:].astype(np.int64) for d, b in zip(rest, before, strict=True)], vocabulary, length):
+            for window in _fill([ids[d][b:] for d, b in zip(rest, before, strict=True)], vocabulary, length):
                 offset = 0
                 for piece, start, part in window:
                     rows.append((rest[piece], before[piece] + int(start), int(part), sequence, offset))
@@ -188,9 +196,9 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
             "ids": pa.array([ids[r[0]][r[1]:r[1] + r[2]].astype("<u4").tobytes() for r in rows], pa.binary())})
 
     coded = (documents.select("doc_id", "text", (utf8_size(F.col("text")) + 1).alias("size"))
-             .mapInArrow(tokenize, "doc_id long, ids binary, size long"))
+             .mapInArrow(tokenize, "doc_id long, ids binary, size long, documents array<long>"))
     dealt = (_by_topic(stored(coded, "packing-tokens"), dtype, shards) if shards > 1
-             else coded.select("doc_id", "ids", F.lit(0).cast("long").alias("shard")))
+             else coded.where("ids is not null").select("doc_id", "ids", F.lit(0).cast("long").alias("shard")))
     return (dealt.groupBy("shard")
             .applyInArrow(fill, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
                                 "ids binary"))

@@ -6,16 +6,27 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterable
 
 import numpy as np
-import regex
 from tokenizers import Tokenizer
 
-#: Words after which a new memory starts; the one before it is still consulted.
-REMEMBERED = 250_000
+#: Words remembered before the memory starts afresh.
+REMEMBERED = 400_000
 
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
+#: Where letters end whose case and spelling are plain; texts beyond it go through the whole tokenizer.
+LATIN = 0x250
+#: The split pattern of word-level tokenizers that drop white space, which ``_pieces`` restates for Latin text.
+BY_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def _class(kind: str) -> str:
+    return "".join(re.escape(chr(x)) for x in range(LATIN) if unicodedata.category(chr(x))[0] == kind)
+
+
+_LETTERS, _NUMBERS = _class("L"), _class("N")
+_pieces = re.compile(f"[{_LETTERS}]+|[{_NUMBERS}]|'(?:s|t|re|ve|m|ll|d)|[^\\s{_LETTERS}{_NUMBERS}]+").findall
+#: What such a tokenizer reads otherwise than Python's string methods, or as one of its own marks.
+_ODD = re.compile(f"[\x1c-\x1f\u0130{chr(LATIN)}-\U0010ffff]|<\\|")
 
 
 def _byte_letters() -> dict[int, int]:
@@ -25,58 +36,46 @@ def _byte_letters() -> dict[int, int]:
     return {x: 256 + k for k, x in enumerate(others)}
 
 
+class _Words(dict):
+    """Ids of lower-case words; a new word is split and merged when it is first asked for."""
+
+    def __init__(self, merge, dtype: np.dtype):
+        self.merge, self.code, self.letters = merge, dtype.char, _byte_letters()
+
+    def __missing__(self, word: str) -> bytes:
+        pieces = (word,) if word.isalpha() else _pieces(word)
+        if len(pieces) == 1:
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            ids = array(self.code, [x.id for x in self.merge(spelled)]).tobytes()
+        else:
+            ids = b"".join([self[x] for x in pieces])
+        self[word] = ids
+        return ids
+
+
 class Encoder:
-    """Encodes texts exactly as the tokenizer does, word by word.
+    """Encodes texts exactly as ``Tokenizer.encode`` does without added tokens.
 
-    Where the tokenizer drops white space, a text's ids are those of its words
-    in turn, so each word is encoded once and then looked up.  Words in Latin
-    letters go straight to the merge model; all others, and tokenizers that keep
-    white space, go through the whole tokenizer.
+    Where the tokenizer lower-cases words and drops white space, a text's ids are those
+    of its words in turn.  Then each word of a Latin text is merged once and looked up from then on.  Other
+    texts, and texts for other tokenizers, go through the whole tokenizer.
     """
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
-        self.merge = self.tokenizer.model.tokenize
         self.dtype = np.dtype("H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I")
-        self.words: dict[str, bytes] = {}
-        self.older_words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-        self.letters = _byte_letters()
         steps = (json.loads(content).get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
-        by_word = steps[0].get("type") == "Split" and steps[0].get("behavior") == "Removed" and steps[0].get("invert")
-        self.split = regex.compile(steps[0]["pattern"]["Regex"]) if by_word else None
-
-    def _piece(self, piece: str) -> bytes:
-        found = self.pieces.get(piece)
-        if found is None:
-            spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-            found = self.pieces[piece] = self._packed(x.id for x in self.merge(spelled))
-        return found
-
-    def _packed(self, ids: Iterable[int]) -> bytes:
-        return array(self.dtype.char, ids).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        if word.isascii() and word.isprintable() or max(word) < "ɐ" and word.rstrip(".,").isalpha():
-            plain = (word if word.isascii() else unicodedata.normalize("NFC", word)).lower()
-            if plain.isalpha():
-                return self._piece(plain)
-            return b"".join(map(self._piece, self.split.findall(plain)))
-        return self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        self.by_word = (steps[0].get("pattern") or {}).get("Regex") == BY_WORD and steps[0].get("behavior") == "Removed"
+        self.words = _Words(self.tokenizer.model.tokenize, self.dtype)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as numbers of ``dtype``."""
-        if self.split is None or _ODD_SPACE.search(text):
+        if not self.by_word or _ODD.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
         if len(self.words) > REMEMBERED:
-            self.older_words, self.words = self.words, {}
-            self.pieces.clear()
-        words, known, older = text.split(), self.words, self.older_words
-        for word in set(words).difference(known):
-            ids = older.get(word)
-            known[word] = self._word(word) if ids is None else ids
-        return b"".join(map(known.__getitem__, words))
+            self.words.clear()
+        text = text if text.isascii() else unicodedata.normalize("NFC", text)
+        return b"".join(map(self.words.__getitem__, text.lower().split()))
 
 
 _encoders: dict[int, Encoder] = {}

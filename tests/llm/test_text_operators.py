@@ -128,7 +128,7 @@ def test_encoder_equals_the_tokenizer_on_odd_text():
     with open(path, encoding="utf-8") as file:
         encoder = Encoder(file.read())
     for text in ("It's 3x <|endoftext|> don't", "İstanbul ΣΑΣ e\u0301 ﬁ ½ ² ª", "漢字 \x1d a\x85b\u2003c", "🙂 naïve ÇA\x00", "a  b\n"):
-        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == expected, text
 
 
