@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curio.functions.json import canonical
 from curio.operators.history import scd2
 from curio.operators.top import first_per_key
-from curio.sinks import key_bucket, overwrite, read_stored, update_parts
+from curio.sinks import key_bucket, read_stored, replace, update_parts
 
 PLAN_RECORD = ("academic_plan_in_field_of_study", "wp_in_academic_plan")
 #: Parts of the stored version table, by a hash of the plan record's id.
@@ -69,7 +69,8 @@ def plan_record_versions(work_programs: DataFrame) -> DataFrame:
 
 def store_record_versions(work_programs: DataFrame, path: str) -> DataFrame:
     """Write the versions of all plan records as a table and return it."""
-    return overwrite(plan_record_versions(work_programs), path, key_bucket(["id"], BUCKETS))
+    replace(plan_record_versions(work_programs), path, key_bucket(["id"], BUCKETS))
+    return read_stored(work_programs.sparkSession, path)
 
 
 def update_record_versions(work_programs: DataFrame, path: str, days: Collection[str]) -> list[str]:

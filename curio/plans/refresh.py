@@ -77,8 +77,8 @@ def refresh_tables(staging: Warehouse, warehouse_root: str, names: Collection[st
     for step in STEPS.values():
         if step.name in names:
             rows = step.build(staging, lambda x: stored_table(staging.spark, warehouse_root, x))
-            versions.overwrite(rows, location(warehouse_root, step.name), _day(step),
-                               watch and (lambda done, name=step.name: watch(name, done)))
+            versions.replace(rows, location(warehouse_root, step.name), _day(step),
+                             watch and (lambda done, name=step.name: watch(name, done)))
 
 
 def daily_refresh(spark: SparkSession, staging_root: str, warehouse_root: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curio.session import checkpoint_root, ensure_checkpoint_dir
-from curio.sinks.versions import overwrite, read_stored, update_parts
+from curio.sinks.versions import overwrite, read_stored, replace, update_parts
 
-__all__ = ["append", "append_new", "export_jdbc", "has_table", "key_bucket", "overwrite", "read_stored", "save_as_table",
+__all__ = ["append", "append_new", "export_jdbc", "has_table", "key_bucket", "overwrite", "read_stored", "replace", "save_as_table",
            "table_location", "update_parts", "warehouse_root", "write_snapshot"]
 
 WAREHOUSE_CONF = "spark.curio.warehouse.dir"

@@ -92,8 +92,14 @@ def _in_parts(df: DataFrame, by: Column) -> DataFrame:
     return df.withColumn(PART, by.cast("string")).hint("rebalance", PART)
 
 
-def overwrite(df: DataFrame, path: str, by: Column | None = None, watch: Watch | None = None) -> DataFrame:
-    """Full refresh: replace the table with ``df``, which may be derived from it, and return the stored table.
+def overwrite(df: DataFrame, path: str) -> DataFrame:
+    """Full refresh: replace the table with ``df``, which may be derived from it, and return the stored table."""
+    replace(df, path)
+    return read_stored(df.sparkSession, path)
+
+
+def replace(df: DataFrame, path: str, by: Column | None = None, watch: Watch | None = None) -> None:
+    """Replace the table with ``df``, which may be derived from it.
 
     ``by`` keeps the table in parts, one for each value.  ``watch`` is told of each step.
     """
@@ -107,7 +113,6 @@ def overwrite(df: DataFrame, path: str, by: Column | None = None, watch: Watch |
         _in_parts(df, by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART).parquet(f"{path}/{slot}")
         parts = {x.removeprefix(f"{PART}="): slot for x in _names(spark, f"{path}/{slot}") if x.startswith(PART)}
     _switch(spark, path, Version(before.number + 1 if before else 1, _nullable(df.schema), parts), watch)
-    return read_stored(spark, path)
 
 
 def _nullable(schema: StructType) -> StructType:

@@ -57,7 +57,8 @@ def merge_description_batch(batch: DataFrame, target: str, existing: DataFrame |
             raise ValueError(f"no table at {target} and no existing rows to start from")
         seed = existing.select(*UP_DESCRIPTION_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("_modified_at"),
                                F.lit(None).cast("string").alias("_path"))
-        return sinks.overwrite(newest(seed.unionByName(incoming)), target, bucket)
+        sinks.replace(newest(seed.unionByName(incoming)), target, bucket)
+        return sinks.read_stored(spark, target)
     touched = [x[0] for x in incoming.select(bucket).distinct().collect()]  # at most ``buckets``
     current = sinks.read_stored(spark, target, touched)
     sinks.update_parts(newest(current.unionByName(incoming)), target, bucket, touched)

@@ -92,7 +92,7 @@ def test_parts_change_together_and_alone(spark, scratch):
     def frame(rows):
         return spark.createDataFrame(rows, "day int, v string")
     by, path = F.col("day"), f"{scratch}/t"
-    sinks.overwrite(frame([(1, "a"), (2, "b"), (3, "c")]), path, by)
+    sinks.replace(frame([(1, "a"), (2, "b"), (3, "c")]), path, by)
     assert versions.update_parts(frame([(1, "a"), (2, "x"), (4, "d")]), path, by, [1, 2, 3, 4]) == ["2", "3", "4"]
     assert versions.update_parts(frame([(2, "y")]), path, by, [2]) == ["2"]
 
@@ -102,7 +102,7 @@ def test_parts_change_together_and_alone(spark, scratch):
         versions.update_parts(frame([(1, "z"), (2, "z")]), path, by, [1, 2], stop)
     assert sorted(map(tuple, sinks.read_stored(spark, path).collect())) == [(1, "a"), (2, "y"), (4, "d")]
     assert sorted(map(tuple, sinks.read_stored(spark, path, [2, 9]).collect())) == [(2, "y")]
-    sinks.overwrite(frame([]), path, by)
+    sinks.replace(frame([]), path, by)
     assert sinks.read_stored(spark, path).collect() == []
     with pytest.raises(ValueError, match="outside"):
         versions.update_parts(frame([(5, "z")]), path, by, [1])
