@@ -23,7 +23,7 @@ LEARNED = "assistant"
 
 
 class Layout(NamedTuple):
-    """``turns`` names a list with ``role`` and ``text`` fields; without it, each (role, field) is one turn."""
+    """``turns`` names a list with ``role`` and ``text`` fields; each (role, field) of ``fields`` is one turn before them."""
 
     turns: str = ""
     role: str = ""
@@ -32,27 +32,40 @@ class Layout(NamedTuple):
     fields: tuple[tuple[str, str], ...] = ()
 
     def paths(self) -> list[str]:
-        if self.turns:
-            return [f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"]
-        return [field for _, field in self.fields]
+        listed = [f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"] if self.turns else []
+        return listed + [field for _, field in self.fields]
 
     def read(self, record: dict) -> list[tuple[str, str]]:
-        if self.turns:
-            turns = [(x.get(self.role), x.get(self.text)) for x in record[self.turns]]
-        else:
-            turns = [(role, record.get(field)) for role, field in self.fields]
-        return [(self.names.get(role, role) or "", text or "") for role, text in turns]
+        """The turns; raises ``ValueError`` where a part of the record is neither text nor empty."""
+        turns = [(role, plain_text(record.get(field))) for role, field in self.fields]
+        for turn in record[self.turns] if self.turns else []:
+            if not isinstance(turn, dict):
+                raise ValueError("a turn is no object")
+            role = plain_text(turn.get(self.role))
+            turns.append((self.names.get(role, role), plain_text(turn.get(self.text))))
+        return turns
+
+
+def plain_text(value: object) -> str:
+    """A text, or a list of texts and text parts (``{"type": "text", "text": ...}``) joined; null is empty."""
+    if value is None:
+        return ""
+    if isinstance(value, str):
+        value.encode()  # half a surrogate pair is no text
+        return value
+    if isinstance(value, list):
+        return "".join(plain_text(x["text"] if isinstance(x, dict) and x.get("type", "text") == "text" and "text" in x
+                                  else x if isinstance(x, str) else 0) for x in value)
+    raise ValueError("neither text nor a list of texts")
 
 
-LAYOUTS = (
-    Layout("messages", "role", "content"),
-    Layout("conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
-    Layout(fields=(("user", "prompt"), ("assistant", "response"))),
-    Layout(fields=(("user", "prompt"), ("assistant", "completion"))),
-    Layout(fields=(("user", "question"), ("assistant", "answer"))),
-    Layout(fields=(("user", "instruction"), ("assistant", "output"))),
-    Layout(fields=(("system", "instruction"), ("user", "input"), ("assistant", "output"))),
-)
+_PAIRS = (("prompt", "response"), ("prompt", "completion"), ("question", "answer"), ("instruction", "output"))
+_PLAIN = (Layout("messages", "role", "content"),
+          Layout("conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
+          *(Layout(fields=(("user", a), ("assistant", b))) for a, b in _PAIRS))
+#: Every layout also with a system text of its own.
+LAYOUTS = (*_PLAIN, *(x._replace(fields=(("system", "system"), *x.fields)) for x in _PLAIN),
+           Layout(fields=(("system", "instruction"), ("user", "input"), ("assistant", "output"))))
 
 
 def field_paths(value: object, path: str = "") -> set[str]:
@@ -68,21 +81,24 @@ def fingerprint(paths: set[str] | list[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
-_KNOWN = {x for layout in LAYOUTS for x in layout.paths()}
+_FIELD = re.compile("(?:%s)(?![^.[])" % "|".join(re.escape(x) for x in sorted({x for y in LAYOUTS for x in y.paths()})))
 _BY_FINGERPRINT = {fingerprint(layout.paths()): layout for layout in LAYOUTS}
 
 
 def canonical_turns(record: str | None) -> list[tuple[str, str]] | None:
     """(role, text) of each turn, or None where the record is no object in a known layout.
 
-    Fields that no layout names, such as ids and scores, don't count.
+    Fields that no layout names, such as ids and scores, don't count.  Records whose turns
+    hold anything but text, such as numbers, images or nulls for whole turns, give None too.
     """
     try:
         value = json.loads(record or "")
-    except ValueError:
+        # What lies inside a text field, such as the parts of a message, belongs to that field.
+        paths = {found[0] for x in field_paths(value) if (found := _FIELD.match(x))}
+        layout = _BY_FINGERPRINT.get(fingerprint(paths))
+        return layout.read(value) if layout else None
+    except (ValueError, RecursionError):
         return None
-    layout = _BY_FINGERPRINT.get(fingerprint(field_paths(value) & _KNOWN))
-    return layout.read(value) if layout else None
 
 
 def escape(text: str) -> str:

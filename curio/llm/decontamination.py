@@ -26,6 +26,9 @@ UNITS = ("mm|cm|km|m|mg|kg|g|ml|l|s|min|h|hours?|minutes?|seconds?|days?|weeks?|
 NUMBER, UNIT, NAME = "ⓝ", "ⓤ", "ⓟ"
 _MARKS = f"{NUMBER}{UNIT}{NAME}"
 
+#: Different windows of a benchmark up to which they are sent to all executors; more are joined by a shuffle.
+FEW_WINDOWS = 500_000
+
 
 def _marked(text: Column) -> Column:
     """The text with a mark before each number, unit and name."""
@@ -91,27 +94,36 @@ def _held(documents: DataFrame, items: DataFrame, form: Callable[[Column], Colum
     items = stored(items.withColumn("keys", _keys("template", n, similarity)), "benchmark-templates")
     keys = (items.select("item_id", "keys", F.explode("windows").alias("at")).where(F.array_contains("keys", F.col("at.window")))
             .groupBy(F.col("at.window").alias("window")).agg(F.collect_list(F.struct("item_id", "at.place")).alias("items")))
+    keys = stored(keys, "benchmark-keys")
+    keys = F.broadcast(keys) if keys.count() <= FEW_WINDOWS else keys
     places = _once(form(_words(F.col("text"))), lambda x: _windows(x, n))
     spots = (documents.select("doc_id", F.explode(places).alias("at"))
              .select("doc_id", F.col("at.place").alias("place"), F.col("at.window").alias("window"))
-             .join(F.broadcast(keys), "window").select("doc_id", "place", F.explode("items").alias("item"))
+             .join(keys, "window").select("doc_id", "place", F.explode("items").alias("item"))
              .groupBy("doc_id", F.col("item.item_id").alias("item_id"), (F.col("place") - F.col("item.place")).alias("offset"))
              .agg(F.count("*").alias("hits"))
-             .groupBy("doc_id", "item_id").agg(F.max_by("offset", F.struct("hits", "offset")).alias("offset")))
+             .groupBy("doc_id", "item_id").agg(F.max("hits").alias("most"), F.collect_list(F.struct("hits", "offset")).alias("places"))
+             .withColumn("places", F.filter("places", lambda x: x.hits * 2 >= F.col("most"))))
     spots = stored(spots, "benchmark-spots")
     held = (documents.join(spots.select("doc_id").distinct(), "doc_id", "left_semi")
             .select("doc_id", _words(F.col("text")).alias("found")))
     held = stored(held, "benchmark-candidates").withColumn("found_template", form(F.col("found")))
     held = held.withColumn("found_windows", F.transform(_windows(F.col("found_template"), n), lambda x: x.window))
     own = F.array_distinct(F.transform("windows", lambda x: x.window))
-    near = F.slice("found", F.greatest("offset", F.lit(0)) + 1, F.size("words"))
-    skipped = F.greatest(-F.col("offset"), F.lit(0))
-    pairs = F.zip_with(F.slice("words", skipped + 1, F.size("words")), near, lambda a, b: F.struct(a.alias("own"), b.alias("found")))
-    slots = F.filter(pairs, lambda x: x.own.rlike(f"^[{_MARKS}]") & (F.substring(x.own, 1, 1) == F.substring(x.found, 1, 1)))
+
+    def changes(place: Column) -> Column:
+        """Number of slots with another value where the item would stand at ``place``, or null if they contradict each other."""
+        near = F.slice("found", F.greatest(place.offset, F.lit(0)) + 1, F.size("words"))
+        item = F.slice("words", F.greatest(-place.offset, F.lit(0)) + 1, F.size("words"))
+        pairs = F.zip_with(item, near, lambda a, b: F.struct(a.alias("own"), b.alias("found")))
+        slots = F.filter(pairs, lambda x: x.own.rlike(f"^[{_MARKS}]") & (F.substring(x.own, 1, 1) == F.substring(x.found, 1, 1)))
+        return _once(slots, lambda x: F.when(_slots_agree(x), F.size(F.filter(x, lambda y: y.own != y.found))))
+
     return (spots.join(items, "item_id").join(held, "doc_id")
             .withColumn("overlap", F.size(F.array_intersect(own, F.col("found_windows"))) / F.size(own))
-            .where(F.col("overlap") >= similarity).withColumn("slots", slots).where(_slots_agree(F.col("slots")))
-            .select("doc_id", "item_id", "overlap", F.size(F.filter("slots", lambda x: x.own != x.found)).alias("changed")))
+            .where(F.col("overlap") >= similarity)
+            .withColumn("changed", F.array_min(F.transform("places", changes))).where("changed is not null")
+            .select("doc_id", "item_id", "overlap", "changed"))
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -121,7 +133,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, n: int = 5, similar
     windows that the document has, at least ``similarity``) and ``changed`` (slots with another
     value).  Null and empty texts neither hold nor are items.  An item shorter than a window
     is one window of its own length.  An item with fewer than two words of wording is
-    held only with its own values, as any list of numbers has its template.
+    held only with its own values, as any list of numbers has its template.  Every place of a
+    document where much of an item stands is tested, so a copy counts whatever else is beside it.
+    Repeated rows change nothing.
     """
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where("size(words) > 0")
     items = items.withColumn("n", F.least(F.size("words"), F.lit(n))).withColumn("worded", _wording(_template(F.col("words"))) > 1)
@@ -133,8 +147,6 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, n: int = 5, similar
              for size in sorted({x.n for x in kinds if x.worded} or {n})]
     parts += [_held(documents, items.where((F.col("n") == size) & (~F.col("worded") | F.col("brief"))), _plain, size, similarity)
               for size in sorted({x.n for x in kinds if x.brief or not x.worded})]
-    if len(parts) == 1:
-        return parts[0]
     return (reduce(DataFrame.unionByName, parts).groupBy("doc_id", "item_id")
             .agg(F.max("overlap").alias("overlap"), F.min_by("changed", F.struct(-F.col("overlap"), "changed")).alias("changed")))
 

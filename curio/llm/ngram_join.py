@@ -10,7 +10,7 @@ fragments, and every document's n-gram set is cut at the same places:
 * **Overlap.** For each candidate pair the overlap is counted within each
   fragment on its own, and the counts are summed per pair.
 
-Groups of copies stay linear.  Equal sets count as one.  In each fragment group
+Groups of copies stay linear.  Of documents with equal sets only the first is compared.  In each fragment group
 every document is first compared with the smallest id only.  The pairs left to
 compare are those between components, and of these only the pairs that their
 bitmaps don't rule out: each bit holds the parity of the n-grams hashed to it, so two sets
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from curio.llm.tables import connected_components, stored
+from curio.llm.tables import connected_components, one_per_id, stored
 from curio.llm.text import distinct_shingles, mix
 from curio.sources.tables import read_table
 
@@ -117,7 +117,7 @@ def _fragment_keys(documents: DataFrame, n: int, percent: int) -> DataFrame:
             if parts:
                 yield _key_batch(parts)
 
-    return documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(
+    return documents.select("doc_id", "text").mapInArrow(
         keys, "key long, signature long, doc_id long")
 
 
@@ -207,13 +207,15 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     smallest ``doc_id`` reachable over links, itself included.  A-Z count as
     lower case.  A text of fewer than ``n`` words has its whole word sequence as
     its one n-gram.  Texts that are null or have no words have an empty set and
-    link with nothing.  Rows without a ``doc_id`` link with nothing either.
+    link with nothing.  Rows without a ``doc_id`` are left out, and of rows with the
+    same one the smallest text counts, so each ``doc_id`` is returned once.
     Sets are compared by 64-bit hashes, overlaps by 35 bits of them.
     """
-    documents = documents.select("doc_id", "text")
+    documents = one_per_id(documents, "doc_id", "text")
     sets = stored(shingle_sets(documents, n), "shingle-sets")
-    first = (sets.where("n_shingles > 0").groupBy("signature", "n_shingles")
-             .agg(F.min("doc_id").alias("first_id")))
+    first = stored(sets.where("n_shingles > 0").groupBy("signature", "n_shingles")
+                   .agg(F.min("doc_id").alias("first_id")), "first-sets")
+    documents = documents.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     shared = stored(_shared_fragments(_fragment_keys(documents, n, percent)), "shared-fragments")
     parts = stored(_set_parts(documents.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), n), "set-parts")
     stars = shared.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curio.llm.tables import stored
+from curio.llm.tables import one_per_id, stored
 from curio.llm.text import phrases, word_blocks
 from curio.sources.tables import read_table
 
@@ -117,9 +117,9 @@ def repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
 
     Returns ``doc_id`` and ``starts``, places of such windows that together
     cover every word of all of them; documents without any are left out.
-    Texts that are null or shorter than a window have none.
+    Texts that are null or shorter than a window have none.  Each ``doc_id``
+    stands in one row (see ``one_per_id``).
     """
-    documents = documents.select("doc_id", "text").where("doc_id is not null")
     outline = stored(_outline(documents, words).where(F.col("n_words") >= words), "outline")
     first = outline.groupBy("signature", "n_words").agg(F.min("doc_id").alias("first_id"))
     last = F.col("n_words").cast("int") - words
@@ -170,6 +170,6 @@ def without_passages(documents: DataFrame, passages: DataFrame, words: int = 50)
 
 def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """The stored documents without passages of 50 words or more that an earlier document has, as digests."""
-    documents = read_table(spark, root, "documents")
+    documents = one_per_id(read_table(spark, root, "documents"), "doc_id", "text")
     return (without_passages(documents, repeated_passages(documents))
             .select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")))

@@ -19,6 +19,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``key`` and ``value`` of the rows with an id; of rows with the same id the smallest value counts.
+
+    Only rows whose id really occurs again are moved.
+    """
+    rows = rows.select(key, value).where(F.col(key).isNotNull())
+    again = rows.groupBy(key).count().where("count > 1").select(key)
+    if again.isEmpty():
+        return rows
+    return rows.join(again, key, "left_anti").unionByName(
+        rows.join(again, key, "left_semi").groupBy(key).agg(F.min(value).alias(value)))
+
+
 def utf8_size(text: Column) -> Column:
     """Bytes of a text in UTF-8; a null text has none."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")

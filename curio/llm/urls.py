@@ -3,8 +3,9 @@
 The rules label the URLs they fit.  For every host the paths become templates:
 segments that vary (numbers, long codes) turn into ``*``, and every template hangs under
 its shorter ones.  Sibling branches whose shares of blocked URLs can't be told apart are
-merged and judged together.  A URL without a rule is judged by the nearest branch above it that
-has labels, and blocked where the smoothed share of blocked ones is high enough.
+merged and judged together.  A URL without a rule is judged by the nearest branch above it of which at
+least two branches have labels, and blocked where their smoothed share of blocked ones is high
+enough.  Each branch has one vote, so the verdict doesn't depend on how many pages it has.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ RULES = (
     ("org", "/fr/", "allow"),
 )
 
-#: Labelled URLs that the prior counts for, the prior share of blocked ones, and the share that rejects a template.
-PRIOR_WEIGHT, PRIOR, REJECT = 5.0, 0.2, 0.7
+#: Branches that the prior counts for, the prior share of blocked ones, and the share that rejects a template.
+PRIOR_WEIGHT, PRIOR, REJECT = 1.0, 0.2, 0.7
+#: Labelled branches that it takes to judge others beside them.
+VOTES = 2
 
 
 def host_of(url: str) -> Column:
@@ -67,8 +70,8 @@ def _merged(shares: str) -> Column:
     return F.aggregate(F.slice(shares, 2, F.size(shares)), F.slice(shares, 1, 1), add)
 
 
-def _labelled_branches(groups: DataFrame) -> DataFrame:
-    """(``host``, ``branch``, ``purity``) of all branches with labels: the smoothed share of blocked URLs."""
+def _judges(groups: DataFrame) -> DataFrame:
+    """(``host``, ``branch``, ``purity``) of all branches that can judge: the smoothed mean share of blocked URLs in the branches below."""
     above = F.coalesce(F.get("branches", F.col("depth") - 1), F.lit(0))
     branches = (groups.where("labelled > 0").select("host", "branches", F.posexplode("branches").alias("depth", "branch"), "labelled", "blocked")
                 .groupBy("host", above.alias("parent"), "branch")
@@ -78,15 +81,18 @@ def _labelled_branches(groups: DataFrame) -> DataFrame:
                 .groupBy("host", "parent").agg(F.array_sort(F.collect_list(F.struct("share", "labelled", "blocked"))).alias("shares"))
                 .select("host", "parent", _merged("shares").alias("merged")))
     own = F.element_at(F.filter("merged", lambda x: x.share <= F.col("share")), -1)
-    return (branches.join(siblings, ["host", "parent"]).withColumn("own", own)
-            .select("host", "branch", ((F.col("own.blocked") + PRIOR_WEIGHT * PRIOR) / (F.col("own.labelled") + PRIOR_WEIGHT)).alias("purity")))
+    return (branches.where("parent != 0").join(siblings, ["host", "parent"]).withColumn("own", own)
+            .groupBy("host", F.col("parent").alias("branch"))
+            .agg(F.count("*").alias("votes"), F.sum(F.col("own.blocked") / F.col("own.labelled")).alias("blocked"))
+            .where(F.col("votes") >= VOTES)
+            .select("host", "branch", ((F.col("blocked") + PRIOR_WEIGHT * PRIOR) / (F.col("votes") + PRIOR_WEIGHT)).alias("purity")))
 
 
 def judge_urls(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, the ``rule`` that decides (or null) and the ``verdict``, block or allow.
 
-    A URL that no rule fits, on a host without any labelled URL, is judged by
-    the prior alone and so allowed; so are null and broken URLs.
+    A URL that no rule fits is allowed where no branch above it can judge; so
+    are null and broken URLs.  Repeated rows are returned as they are.
     """
     judged = (pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
               .withColumn("rule", _by_rule(rules, 0)).withColumn("ruled", _by_rule(rules, 1))
@@ -94,7 +100,7 @@ def judge_urls(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
     groups = judged.groupBy("host", "branches").agg(
         F.count("ruled").alias("labelled"), F.count(F.when(F.col("ruled") == "block", 1)).alias("blocked"))
     nearest = (groups.select("host", "branches", F.posexplode("branches").alias("depth", "branch"))
-               .join(_labelled_branches(groups), ["host", "branch"])
+               .join(_judges(groups), ["host", "branch"])
                .groupBy("host", F.element_at("branches", -1).alias("template")).agg(F.max_by("purity", "depth").alias("purity")))
     verdict = F.coalesce("ruled", F.when(F.col("purity") >= REJECT, F.lit("block")).otherwise(F.lit("allow")))
     return (judged.withColumn("template", F.element_at("branches", -1)).join(nearest, ["host", "template"], "left")

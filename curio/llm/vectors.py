@@ -72,6 +72,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     (smallest ``vec_id`` reachable, itself included) and ``kept``, whether they are
     equal.  Rows without a label, and vectors that are null, zero, or hold null or
     non-finite components, link with nothing.  Vectors of different lengths aren't compared.
+    Each ``vec_id`` is returned once; of usable rows with the same one the smallest counts.
     """
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("first_id")
@@ -96,6 +97,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
 
     rows = vectors.select("vec_id", "label", "embedding")
     usable = stored(rows.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & _usable("embedding"))
+                    .groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*")
                     .withColumn("width", F.size("embedding")), "vectors")
     distinct = stored(usable.groupBy("label", "width", "embedding")
                       .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "distinct-vectors")
@@ -113,7 +115,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
                .join(links, "first_id", "left").join(components.withColumnRenamed("id", "first_id"), "first_id", "left")
                .select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                        F.coalesce("component_id", "first_id").alias("component_id")))
-    return (rows.select("vec_id").join(members, "vec_id", "left")
+    return (rows.select("vec_id").distinct().join(members, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

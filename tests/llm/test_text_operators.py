@@ -86,7 +86,6 @@ def test_repeated_passages_match_all_windows(documents, texts):
 def test_packing_round_trip(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = packing.pack(documents, path, length=256).collect()
     pieces, sequences = {}, {}
     for r in rows:
@@ -214,3 +213,25 @@ def test_components_of_a_long_chain(spark):
     assert {r.component_id for r in connected_components(chain).collect()} == {0}
 
 
+
+
+def test_repeated_rows_link_no_different_documents(spark):
+    rng = random.Random(3)
+    base = words(rng, 100).split()
+    rows = [(1, " ".join(base), "s"), (2, " ".join(base[:85] + words(rng, 15).split()), "s"), (3, " ".join(base), "s")]
+    again = spark.createDataFrame(rows * 3 + [(3, None, "s"), (None, "x", "s")], SCHEMA)
+    got = sorted((r.doc_id, r.component_id) for r in similar_groups(again, 3, 90).collect())
+    assert got == [(1, 1), (2, 2), (3, 1)]
+    once = passages.one_per_id(again, "doc_id", "text")
+    kept = passages.without_passages(once, passages.repeated_passages(once)).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in kept) == [(1, 0), (2, 85), (3, 100)]
+
+
+@pytest.mark.parametrize("copy_first", [True, False])
+def test_a_copy_is_found_beside_a_contradictory_version(spark, copy_first):
+    item = "Tom buys 12 apples and 15 pears then gives 12 apples to Anna who keeps 15 pears for the whole long week"
+    other = item.replace("gives 12", "gives 99").replace("keeps 15", "keeps 12")
+    text = " and after that we read ".join([item, other] if copy_first else [other, item])
+    documents = spark.createDataFrame([(1, text, "s"), (2, other, "s"), (3, "nothing of the kind " * 9, "s")] * 2, SCHEMA)
+    found = contaminated(documents, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, r.changed) for r in found.collect()] == [(1, 7, 0)]
