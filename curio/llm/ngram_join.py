@@ -109,7 +109,7 @@ def _fragment_keys(documents: DataFrame, n: int, percent: int) -> DataFrame:
                     continue
                 found = np.concatenate([_fragments(grams, level, largest, percent)
                                         for level, largest in _size_levels(percent, len(grams))])
-                parts.append((found, ids[row], _signature(grams)))
+                parts.append((found, ids[row]))
                 held += len(found)
                 if held > 200_000:
                     yield _key_batch(parts)
@@ -118,24 +118,19 @@ def _fragment_keys(documents: DataFrame, n: int, percent: int) -> DataFrame:
                 yield _key_batch(parts)
 
     return documents.select("doc_id", "text").mapInArrow(
-        keys, "key long, signature long, doc_id long")
+        keys, "key long, doc_id long")
 
 
 def _key_batch(parts: list[tuple]) -> pa.RecordBatch:
-    sizes = [len(keys) for keys, _, _ in parts]
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate([keys for keys, _, _ in parts]).view(np.int64)),
-         pa.array(np.repeat(np.array([x for _, _, x in parts], np.uint64).view(np.int64), sizes)),
-         pa.array(np.repeat(np.array([x for _, x, _ in parts], np.int64), sizes))],
-        ["key", "signature", "doc_id"])
+        [pa.array(np.concatenate([keys for keys, _ in parts]).view(np.int64)),
+         pa.array(np.repeat(np.array([x for _, x in parts], np.int64), [len(keys) for keys, _ in parts]))], ["key", "doc_id"])
 
 
 def _shared_fragments(keys: DataFrame) -> DataFrame:
-    """(``key``, ``doc_id``, ``hub``) where different sets share a fragment; equal sets keep their smallest id."""
+    """(``key``, ``doc_id``, ``hub``) where several sets share a fragment; the hub is their smallest id."""
     group = Window.partitionBy("key")
-    previous = F.lag("signature").over(group.orderBy("signature", "doc_id"))
-    return (keys.withColumn("previous", previous).where("previous is null or previous != signature")
-            .select("key", "doc_id", F.min("doc_id").over(group).alias("hub"), F.max("doc_id").over(group).alias("last"))
+    return (keys.select("key", "doc_id", F.min("doc_id").over(group).alias("hub"), F.max("doc_id").over(group).alias("last"))
             .where("hub != last").drop("last"))
 
 
