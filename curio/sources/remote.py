@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import time
 from collections.abc import Callable
 
 import pandas as pd
@@ -36,20 +37,31 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def _whole_page(transport: Callable, endpoint: str, page: int, headers: dict | None, attempts: int, pause: float) -> tuple[int, str]:
+    """(records in the whole list, body) of a page, requested again while it fails."""
+    reason = ""
+    for attempt in range(attempts):
+        time.sleep(pause * attempt)
+        status, body = transport(endpoint, page=page, headers=headers)
+        try:
+            found = json.loads(body) if status == 200 else None
+            if isinstance(found, dict) and isinstance(found.get("results"), list):
+                return int(found["count"]), body
+            reason = f"status {status}" if found is None else "no results"
+        except (ValueError, KeyError, TypeError) as error:
+            reason = f"unreadable: {error}"
+    raise RuntimeError(f"{endpoint}: page {page} failed {attempts} times, last with {reason}")
+
+
 def read_paginated(spark: SparkSession, endpoint: str, transport: Callable, *, page_size: int = 10,
-                   partitions: int = 8, headers: dict | None = None) -> DataFrame:
+                   partitions: int = 8, headers: dict | None = None, attempts: int = 3, pause: float = 0.5) -> DataFrame:
     """Fetch every page of a paged list ``{count, results}`` as raw responses.
 
-    Raises if the first page can't be read: without its ``count`` an
-    outage would look like an empty list, and a full refresh would clear the table.
+    A page that fails is requested up to ``attempts`` times, with a pause of ``pause`` seconds more
+    each time.  If it still fails, the read fails: left out, its records would
+    vanish from a table that is refreshed in full.
     """
-    status, body = transport(endpoint, page=1, headers=headers)
-    if status != 200:
-        raise RuntimeError(f"{endpoint}: the first page has status {status}")
-    try:
-        count = int(json.loads(body)["count"])
-    except (ValueError, KeyError, TypeError) as error:
-        raise RuntimeError(f"{endpoint}: the first page has no count") from error
+    count, _ = _whole_page(transport, endpoint, 1, headers, attempts, pause)
     pages = page_count(count, page_size)
     if pages == 0:
         return spark.createDataFrame([], RESPONSE_SCHEMA)
@@ -59,9 +71,9 @@ def read_paginated(spark: SparkSession, endpoint: str, transport: Callable, *, p
         for pdf in batches:
             rows = []
             for page in pdf["id"]:
-                st, b = transport(endpoint, page=int(page), headers=headers)
-                rows.append({"endpoint": endpoint, "request_key": None, "page": int(page), "http_status": int(st),
-                             "body": b, "fetched_at": _now()})
+                _, body = _whole_page(transport, endpoint, int(page), headers, attempts, pause)
+                rows.append({"endpoint": endpoint, "request_key": None, "page": int(page), "http_status": 200, "body": body,
+                             "fetched_at": _now()})
             yield pd.DataFrame(rows, columns=["endpoint", "request_key", "page", "http_status", "body", "fetched_at"])
 
     fetched = numbers.mapInPandas(fetch, RESPONSE_SCHEMA.split(", ", 1)[1])

@@ -139,6 +139,24 @@ def test_read_paginated_raises_when_the_first_page_fails(spark):
             read_paginated(spark, "practice", lambda endpoint, page=None, key=None, headers=None, reply=reply: reply)
 
 
+def test_failed_pages_are_requested_again_or_fail_the_read(spark):
+    whole = make_transport([{"id": k} for k in range(65)])
+    asked = {}
+
+    def unsteady(endpoint, page=None, key=None, headers=None):
+        asked[page] = asked.get(page, 0) + 1  # counted per worker; a page stays in one task
+        status, body = whole(endpoint, page)
+        return (502, "<html>down</html>") if page % 3 == 0 and asked[page] == 1 else (status, body[:9] if page % 5 == 0 and asked[page] == 1 else body)
+
+    responses = read_paginated(spark, "practice", unsteady, partitions=2, pause=0).collect()
+    assert sorted(r["id"] for x in responses for r in json.loads(x.body)["results"]) == list(range(65))
+
+    def broken(endpoint, page=None, key=None, headers=None):
+        return (502, "") if page == 4 else whole(endpoint, page)
+    with pytest.raises(Exception, match="page 4 failed 3 times"):
+        read_paginated(spark, "practice", broken, pause=0).collect()
+
+
 def test_every_refused_response_has_a_reason(spark):
     cases = [("work_programs", '{"detail": "Not found."}', "no_results"), ("units", "{}", "not_array"),
              ("plan_detail", "[1]", "not_object"), ("wp_detail", '{"detail": "Not found."}', "no_id"),
