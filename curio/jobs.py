@@ -416,6 +416,12 @@ def plan_study_order_job(spark: SparkSession, root: str) -> DataFrame:
     return curriculum.study_order(w.up_isu, w.markup_history)
 
 
+def plan_competence_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """What each registry plan's disciplines teach and require, with the requirements that none of them meets."""
+    w = Warehouse(spark, root)
+    return curriculum.competence_matrix(w.up_isu, w.markup_history)
+
+
 def curriculum_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     """Disciplines that only the registry or only the plan constructor lists."""
     w = Warehouse(spark, root)
@@ -433,6 +439,11 @@ def markup_completeness_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return progress.markup_completeness_trend(_stored_status_mart(spark, root), Warehouse(spark, root).markup_history)
 
 
+def plan_approval_progress_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approved plans and wrong credit totals on every day."""
+    return progress.approval_progress(mart_plans_job(spark, root))
+
+
 def discipline_approval_time_job(spark: SparkSession, root: str) -> DataFrame:
     """Time to approval per unit."""
     return progress.approval_time(mart_discipline_status_job(spark, root))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curio.functions.json import as_bigint, parse_array
@@ -24,6 +24,12 @@ def _block_disciplines(blocks: str) -> Column:
     return F.coalesce(F.transform(found, lambda x: x.id), F.array())
 
 
+def _listed(up_isu: DataFrame) -> DataFrame:
+    """Distinct (``up_id``, ``wp_id``) pairs of registry plans and their disciplines."""
+    return (up_isu.select(F.col("id").alias("up_id"), F.explode(_block_disciplines("disciplines_blocks")).alias("_d"))
+            .select("up_id", as_bigint("_d").alias("wp_id")).dropna().distinct())
+
+
 def _items(markup: DataFrame, column: str) -> DataFrame:
     """Distinct (``wp_id``, ``item``) pairs of a markup column."""
     return (markup.select(F.col("id").alias("wp_id"), F.explode(parse_array(column, "struct<item:struct<id:string>>")).alias("_e"))
@@ -42,8 +48,7 @@ def study_order(up_isu: DataFrame, markup_history: DataFrame) -> DataFrame:
     newly teach, so the rounds are as many as the longest chain of requirements.
     """
     ensure_checkpoint_dir(up_isu.sparkSession)
-    listed = (up_isu.select(F.col("id").alias("up_id"), F.explode(_block_disciplines("disciplines_blocks")).alias("_d"))
-              .select("up_id", as_bigint("_d").alias("wp_id")).dropna().distinct().checkpoint())
+    listed = _listed(up_isu).checkpoint()
     markup = newest_rows(markup_history, ["id"], "fetched_at").join(listed.select(F.col("wp_id").alias("id")), "id", "left_semi")
     taught = listed.join(_items(markup, "outcomes"), "wp_id").checkpoint()
     teachers = taught.groupBy("up_id", "item").agg(F.count("*").alias("teachers"))
@@ -68,6 +73,32 @@ def study_order(up_isu: DataFrame, markup_history: DataFrame) -> DataFrame:
             .select(*plan, "stage", F.coalesce("untaught", F.lit(0)).cast("bigint").alias("untaught")))
 
 
+def competence_matrix(up_isu: DataFrame, markup_history: DataFrame) -> DataFrame:
+    """What the disciplines of each registry plan teach and require, and at which level.
+
+    ``unmet`` counts the disciplines that require an item which no other discipline of the plan
+    teaches at that level or above.  The best level among the others is the greatest of the plan,
+    or for the discipline that has it the second greatest, so disciplines aren't compared in pairs.
+    """
+    markup = newest_rows(markup_history, ["id"], "fetched_at")
+
+    def levels(column: str, name: str) -> DataFrame:
+        element = "struct<item:struct<id:string,name:string>,master_level:string>"
+        return (markup.select(F.col("id").alias("wp_id"), F.explode(parse_array(column, element)).alias("_e"))
+                .select("wp_id", as_bigint("_e.item.id").alias("item_id"), F.col("_e.item.name").alias("item_name"),
+                        F.coalesce(as_bigint("_e.master_level"), F.lit(0)).alias(name)))
+
+    items = (levels("outcomes", "taught").unionByName(levels("prerequisites", "required"), allowMissingColumns=True)
+             .where("wp_id is not null and item_id is not null").groupBy("wp_id", "item_id")
+             .agg(F.min("item_name").alias("item_name"), F.max("taught").alias("taught"), F.max("required").alias("required")))
+    best = Window.partitionBy("up_id", "item_id").orderBy(F.desc_nulls_last("taught"), "wp_id")
+    elsewhere = F.when(F.row_number().over(best) == 1, F.lead("taught").over(best)).otherwise(F.first("taught").over(best))
+    unmet = F.col("required").isNotNull() & F.coalesce(F.col("elsewhere") < F.col("required"), F.lit(True))
+    return (_listed(up_isu).join(items, "wp_id").withColumn("elsewhere", elsewhere).groupBy("up_id", "item_id")
+            .agg(F.min("item_name").alias("item_name"), F.count("taught").alias("taught_by"), F.count("required").alias("required_by"),
+                 F.max("taught").alias("taught_level"), F.max("required").alias("required_level"), F.count_if(unmet).alias("unmet")))
+
+
 def reconciliation(responses: DataFrame, work_programs: DataFrame) -> DataFrame:
     """Disciplines that only the registry or only the plan constructor lists for a plan.
 

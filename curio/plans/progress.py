@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from curio.functions.labels import APPROVED
+from curio.functions.labels import APPROVED, CREDITS_INCORRECT
 from curio.functions.periods import period_label
 from curio.functions.predicates import is_filled
 from curio.operators.history import in_force
+from curio.plans.marts import credit_verdict
 from curio.plans.reports import annotation_trend, share_pct
 
 
@@ -63,3 +64,21 @@ def editor_activity(mart: DataFrame, links: DataFrame) -> DataFrame:
                    F.count_if("last.filled").alias("filled"), F.count_if("last.approved").alias("approved")))
     return counts.select("editor_id", "month", "disciplines", "edited", share_pct("filled", "disciplines").alias("annotated_pct"),
                          share_pct("approved", "disciplines").alias("approved_pct"))
+
+
+def approval_progress(mart_plans: DataFrame) -> DataFrame:
+    """Approved plans and plans with wrong credits on every day, from the first fetch to the last.
+
+    A plan that isn't fetched on a day counts with its newest row before it.  Each row is turned into
+    its difference from the plan's row before, so that the days' counts are running sums and no
+    plan is repeated for the days between its fetches.
+    """
+    counts, before = ["plans", "approved", "wrong_credits"], Window.partitionBy("app_isu_id").orderBy("day")
+    flags = mart_plans.select("app_isu_id", "day", F.lit(1).alias("plans"), (F.col("on_check") == APPROVED).cast("int").alias("approved"),
+                              (credit_verdict("laboriousness", "qualification") == CREDITS_INCORRECT).cast("int").alias("wrong_credits"))
+    changes = flags.select("day", *[(F.col(x) - F.lag(x, 1, 0).over(before)).alias(x) for x in counts])
+    days = Window.orderBy("day")  # one row per day
+    totals = changes.groupBy("day").agg(*[F.sum(x).alias(x) for x in counts]).select(
+        "day", *[F.sum(x).over(days).alias(x) for x in counts], F.date_sub(F.lead("day").over(days), 1).alias("until"))
+    return totals.select(F.explode(F.sequence("day", F.coalesce("until", "day"))).alias("day"), *counts,
+                         share_pct("approved", "plans").alias("approved_pct"), share_pct("wrong_credits", "plans").alias("wrong_credits_pct"))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the jobs of ``progress`` and ``curriculum``."""
 
-from curio.plans.marts_sql import ANNOTATION_TREND_SQL, MART_DISCIPLINE_STATUS_SQL
+from curio.plans.marts_sql import ANNOTATION_TREND_SQL, MART_DISCIPLINE_STATUS_SQL, MART_PLANS_SQL
 from curio.plans.detail_sql import DISCIPLINE_EDITORS_SQL, PLAN_DISCIPLINES_SQL
 
 
@@ -49,3 +49,17 @@ ASSESSMENT_CALENDAR_SQL = f"""WITH bridge AS ({PLAN_DISCIPLINES_SQL})
 SELECT up_id, semester, deadline, count(*) AS assessments, count(*) FILTER (WHERE check_point) AS checkpoints,
        count(DISTINCT e.wp_id) AS disciplines, CAST(sum(max) AS DOUBLE) AS max_points
 FROM bridge b JOIN evaluation_tools e ON e.wp_id = b.wp_id GROUP BY ALL"""
+
+PLAN_APPROVAL_PROGRESS_SQL = f"""WITH mart AS ({MART_PLANS_SQL}), days AS (
+  SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM mart
+), newest AS (
+  SELECT d.day, m.on_check = 'одобрено' AS approved,
+         NOT coalesce((laboriousness = 240 AND qualification = 'бакалавриат')
+                      OR (laboriousness = 120 AND qualification = 'магистратура'), false) AS wrong
+  FROM days d JOIN mart m ON m.day <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.day, m.app_isu_id ORDER BY m.day DESC) = 1
+)
+SELECT day, count(*) AS plans, count(*) FILTER (WHERE approved) AS approved, count(*) FILTER (WHERE wrong) AS wrong_credits,
+       100.0::DOUBLE * count(*) FILTER (WHERE approved) / count(*) AS approved_pct,
+       100.0::DOUBLE * count(*) FILTER (WHERE wrong) / count(*) AS wrong_credits_pct
+FROM newest GROUP BY day"""

@@ -24,6 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curio.session import ensure_checkpoint_dir
+from curio.sinks import has_table
+
 RESPONSE_SCHEMA = ("response_id bigint, endpoint string, request_key string, page bigint, "
                    "http_status bigint, body string, fetched_at timestamp_ntz")
 
@@ -42,17 +45,31 @@ def _whole_page(transport: Callable, endpoint: str, page: int, headers: dict | N
     reason = ""
     for attempt in range(attempts):
         time.sleep(pause * attempt)
-        status, body = transport(endpoint, page=page, headers=headers)
         try:
+            status, body = transport(endpoint, page=page, headers=headers)
             found = json.loads(body) if status == 200 else None
             if isinstance(found, dict) and isinstance(found.get("results"), list):
                 return int(found["count"]), body
             reason = f"status {status}" if found is None else "no results"
+        except OSError as error:
+            reason = f"no answer: {error}"
         except (ValueError, KeyError, TypeError) as error:
             reason = f"unreadable: {error}"
     raise RuntimeError(f"{endpoint}: page {page} failed {attempts} times, last with {reason}")
 
 
+def _fetched(pages: DataFrame, endpoint: str, transport: Callable, headers: dict | None, attempts: int, pause: float) -> DataFrame:
+    """The whole response of each page number in column ``page``."""
+    def fetch(batches):
+        for pdf in batches:
+            for page in pdf["page"]:  # a frame per page, so that a task holds one body at a time
+                _, body = _whole_page(transport, endpoint, int(page), headers, attempts, pause)
+                yield pd.DataFrame({"response_id": [int(page)], "endpoint": endpoint, "request_key": None, "page": int(page), "http_status": 200,
+                                    "body": body, "fetched_at": _now()})
+
+    return pages.select("page").mapInPandas(fetch, RESPONSE_SCHEMA)
+
+
 def read_paginated(spark: SparkSession, endpoint: str, transport: Callable, *, page_size: int = 10,
                    partitions: int = 8, headers: dict | None = None, attempts: int = 3, pause: float = 0.5) -> DataFrame:
     """Fetch every page of a paged list ``{count, results}`` as raw responses.
@@ -65,19 +82,31 @@ def read_paginated(spark: SparkSession, endpoint: str, transport: Callable, *, p
     pages = page_count(count, page_size)
     if pages == 0:
         return spark.createDataFrame([], RESPONSE_SCHEMA)
-    numbers = spark.range(1, pages + 1, numPartitions=max(1, min(partitions, pages)))
+    numbers = spark.range(1, pages + 1, numPartitions=max(1, min(partitions, pages))).toDF("page")
+    return _fetched(numbers, endpoint, transport, headers, attempts, pause)
 
-    def fetch(batches):
-        for pdf in batches:
-            rows = []
-            for page in pdf["id"]:
-                _, body = _whole_page(transport, endpoint, int(page), headers, attempts, pause)
-                rows.append({"endpoint": endpoint, "request_key": None, "page": int(page), "http_status": 200, "body": body,
-                             "fetched_at": _now()})
-            yield pd.DataFrame(rows, columns=["endpoint", "request_key", "page", "http_status", "body", "fetched_at"])
 
-    fetched = numbers.mapInPandas(fetch, RESPONSE_SCHEMA.split(", ", 1)[1])
-    return fetched.select(F.monotonically_increasing_id().alias("response_id"), *fetched.columns)
+def store_pages(spark: SparkSession, endpoint: str, transport: Callable, path: str, *, page_size: int = 10, step: int = 10_000,
+                partitions: int = 8, headers: dict | None = None, attempts: int = 3, pause: float = 0.5) -> DataFrame:
+    """Fetch every page of a paged list into the table at ``path``, going on where an earlier call stopped.
+
+    The stored pages are the position: only the others are requested, ``step`` of them at a time, so a
+    run that stops repeats one step at most.  The first page says how many there are, also for later
+    calls.  Failed pages are requested again as in :func:`read_paginated`.
+    """
+    def fetch(pages: DataFrame) -> None:
+        _fetched(pages, endpoint, transport, headers, attempts, pause).write.mode("append").parquet(path)
+
+    if not has_table(spark, path):
+        fetch(spark.range(1, 2, numPartitions=1).toDF("page"))
+    stored = spark.read.schema(RESPONSE_SCHEMA).parquet(path)
+    pages = page_count(int(json.loads(stored.where("page = 1").first().body)["count"]), page_size)
+    ensure_checkpoint_dir(spark)
+    missing = spark.range(1, pages + 1).toDF("page").join(stored.select("page"), "page", "left_anti").checkpoint()
+    first = missing.agg(F.min("page")).first()[0] or pages + 1
+    for start in range(first, pages + 1, step):
+        fetch(missing.where(F.col("page").between(start, start + step - 1)).repartition(partitions))
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
 
 
 def fetch_by_key(keys: DataFrame, key_col: str, endpoint: str, transport: Callable, *, partitions: int = 8,

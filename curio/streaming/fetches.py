@@ -1,13 +1,13 @@
 """Incremental views over the plan fetch history (up_detail) read as a stream.
 
-Both jobs keep their running aggregate in Spark's state store and emit, per
+The jobs keep their running aggregate in Spark's state store and emit, per
 micro-batch, the new cumulative value of every group the batch changed.
 Those rows are appended to a change log partitioned by batch id; a replayed
 batch rewrites its own partition, so replays change nothing, and a batch
 costs what it changed, never the size of the table.  Reading takes each
 group's value from its latest batch.
 
-Neither job uses a watermark: late rows may belong to any earlier day, and
+No job uses a watermark: late rows may belong to any earlier day, and
 the state is one row per plan, or per (day, status, plan).
 """
 
@@ -61,7 +61,7 @@ def replace_log(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_log(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         append_to_log(batch, path, batch_id)
 
@@ -87,7 +87,7 @@ def latest_state_updates(fetches: DataFrame) -> DataFrame:
 def keep_latest_plan_state(fetches: DataFrame, target: str, checkpoint: str, *,
                            available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the latest fetched state of each plan in ``target``."""
-    return _start(latest_state_updates(fetches), target, checkpoint, available_now)
+    return start_log(latest_state_updates(fetches), target, checkpoint, available_now)
 
 
 def stored_plan_state(spark: SparkSession, target: str) -> DataFrame:
@@ -109,7 +109,7 @@ def keep_daily_fetch_counts(fetches: DataFrame, root: str, checkpoint: str, *,
 
     A late row raises the count of its own day's group in a later batch.
     """
-    return _start(fetch_count_updates(fetches), f"{root}/per_plan", checkpoint, available_now)
+    return start_log(fetch_count_updates(fetches), f"{root}/per_plan", checkpoint, available_now)
 
 
 def stored_daily_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ FOLDERS = ("sf0.001", "odd")
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize(("job", "sql"), [
     (jobs.markup_completeness_trend_job, progress_sql.MARKUP_COMPLETENESS_TREND_SQL),
+    (jobs.plan_approval_progress_job, progress_sql.PLAN_APPROVAL_PROGRESS_SQL),
     (jobs.discipline_approval_time_job, progress_sql.DISCIPLINE_APPROVAL_TIME_SQL),
     (jobs.editor_activity_job, progress_sql.EDITOR_ACTIVITY_SQL),
     (jobs.assessment_calendar_job, progress_sql.ASSESSMENT_CALENDAR_SQL)])
@@ -157,6 +158,55 @@ def test_study_order_of_circular_requirements(spark):
     assert got == {1: (1, 0), 2: (2, 0), 3: (None, 0), 4: (None, 0), 5: (None, 1), 6: (3, 0), 7: (1, 1), 8: (1, 0)}
 
 
+# ---------------------------------------------------------------- competence matrix
+
+def brute_matrix(plans, markup):
+    newest, levels, names = {}, defaultdict(dict), defaultdict(set)
+    for key, when, *_ in markup:
+        newest[key] = max(newest.get(key, when), when)
+    for key, when, required, taught in markup:
+        for side, text in (("required", required), ("taught", taught)):
+            for x in listed(text) if when == newest[key] else []:
+                item = x.get("item") or {}
+                if number(item.get("id")) is not None:
+                    at = number(item["id"])
+                    levels[key, at][side] = max(levels[key, at].get(side, 0), number(x.get("master_level")) or 0)
+                    names[key, at] |= {item.get("name")} - {None}
+    content = defaultdict(set)
+    for plan, blocks in plans:
+        content[plan] |= block_ids(blocks)
+    out = set()
+    for plan, own in content.items():
+        for item in {i for d, i in levels if d in own}:
+            found = {d: levels[d, item] for d in own if (d, item) in levels}
+            taught, required = ({d: x[side] for d, x in found.items() if side in x} for side in ("taught", "required"))
+            unmet = sum(all(e == d or taught[e] < level for e in taught) for d, level in required.items())
+            out.add((plan, item, min((n for d in found for n in names[d, item]), default=None), len(taught), len(required),
+                     max(taught.values(), default=None), max(required.values(), default=None), unmet))
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_competence_matrix_matches_brute_force(spark, data_dir, folder):
+    w = Warehouse(spark, os.path.join(data_dir, folder))
+    rows = curriculum.competence_matrix(w.up_isu, w.markup_history).collect()
+    want = brute_matrix(w.up_isu.select("id", "disciplines_blocks").collect(),
+                        w.markup_history.select("id", "fetched_at", "prerequisites", "outcomes").collect())
+    assert {tuple(r) for r in rows} == want and len(rows) == len(want) > 0
+
+
+def test_requirements_are_met_only_by_other_disciplines_at_their_level(spark):
+    def item(key, level, name=None):
+        return {"item": {"id": key, "name": name}, "master_level": level}
+    markup = [(1, [], [item(5, 3, "b"), item(5, 1)]), (2, [item("5", "3")], [item(5, 2, "a")]), (3, [item(5, 4), item(6, None)], []),
+              (4, [item(7, 2)], [item(7, 2)]), (5, [{}, {"item": None}], None)]
+    rows = spark.createDataFrame([(k, dt.datetime(2025, 1, 1), json.dumps(a), json.dumps(b)) for k, a, b in markup],
+                                 "id bigint, fetched_at timestamp_ntz, prerequisites string, outcomes string")
+    plans = spark.createDataFrame([(1, json.dumps([{"modules": [{"disciplines": [{"id": k} for k in range(1, 7)]}]}]))], "id bigint, disciplines_blocks string")
+    got = {tuple(r)[1:] for r in curriculum.competence_matrix(plans, rows).collect()}
+    assert got == {(5, "a", 2, 2, 3, 4, 1), (6, None, 0, 1, None, 0, 1), (7, None, 1, 1, 2, 2, 1)}
+
+
 # ---------------------------------------------------------------- registry against constructor
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.1"])

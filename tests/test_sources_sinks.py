@@ -8,13 +8,14 @@ import os
 from pyspark.sql import functions as F
 
 import pytest
+from pyspark.errors import PySparkException
 
 from curio import sinks
 from curio.plans import staging
 from curio.sources.files import read_json_tree
 from curio.sources.jdbc import read_jdbc
 from curio.sources.responses import classify
-from curio.sources.remote import fetch_by_key, read_paginated
+from curio.sources.remote import fetch_by_key, read_paginated, store_pages
 
 
 def make_transport(records, page_size=10):
@@ -166,3 +167,37 @@ def test_every_refused_response_has_a_reason(spark):
                                  "http_status bigint, body string")
     found = {r.response_id: r.reason for r in classify(rows).collect()}
     assert found == {k: reason for k, (_, _, reason) in enumerate(cases)}
+
+
+def test_stopped_reads_go_on_from_the_stored_pages(spark, scratch):
+    whole = make_transport([{"id": k} for k in range(95)])
+    asked, target = f"{scratch}/asked", f"{scratch}/pages"
+    os.makedirs(asked)
+
+    def service(down_from=None):
+        def transport(endpoint, page=None, key=None, headers=None):
+            with open(f"{asked}/{page}", "a") as log:  # seen by all workers
+                log.write("x")
+            if down_from and page >= down_from:
+                raise ConnectionError("made-up outage")
+            return whole(endpoint, page)
+        return transport
+
+    def requests():
+        return {int(name): os.path.getsize(f"{asked}/{name}") for name in os.listdir(asked)}
+
+    with pytest.raises(PySparkException, match="page . failed 2 times"):
+        store_pages(spark, "practice", service(down_from=6), target, step=3, attempts=2, pause=0)
+    stored = {r.page for r in spark.read.parquet(target).collect()}
+    assert {1, 2, 3, 4} <= stored < set(range(1, 11))
+    before = requests()
+    rows = store_pages(spark, "practice", service(), target, step=3, pause=0).collect()
+    assert sorted(r["id"] for x in rows for r in json.loads(x.body)["results"]) == list(range(95))
+    after = requests()
+    assert set(after) == set(range(1, 11)) and all(after[page] == before[page] for page in stored)
+    assert len(store_pages(spark, "practice", service(down_from=1), target).collect()) == 10 and requests() == after
+
+
+def test_storing_an_empty_list_gives_no_records(spark, scratch):
+    stored = store_pages(spark, "practice", make_transport([]), f"{scratch}/pages")
+    assert [json.loads(r.body)["results"] for r in stored.collect()] == [[]]

@@ -3,11 +3,14 @@
 import datetime as dt
 import json
 import os
+import random
 
 import pytest
 
 from curio.schemas import DESCRIPTION_KEYS
-from curio.streaming import descriptions, fetches
+from curio.operators.history import scd2
+from curio.operators.top import first_per_key
+from curio.streaming import descriptions, fetches, versions
 from tests.example import up_description, up_detail
 
 
@@ -126,3 +129,22 @@ def test_batch_replayed_after_a_stop_undoes_no_earlier_update(spark, scratch, mo
     descriptions.merge_description_batch(batch((2, "Newer"), (3, "Newer")), target, existing)
     got = {r.id: r.edu_program_name for r in descriptions.stored_descriptions(spark, target).collect()}
     assert got == stored | {2: "Newer", 3: "Newer"}
+
+
+def test_versions_from_fetches_in_any_order_equal_those_of_the_whole_table(spark, scratch):
+    random.seed(4)
+    landing, target, checkpoint = f"{scratch}/in", f"{scratch}/versions", f"{scratch}/checkpoint"
+    rows = [(k, random.choice([100, 101, 102, None]), random.choice(["in_work", "verified", None]), random.choice([120, 240, None]),
+             f"2025-01-{random.randint(1, 20):02d} 04:00:00.000{k % 3}", []) for k in range(90)]
+    rows += random.sample(rows, 10) + [(1, 103, "a", 1, "2025-01-01 00:00:00", []), (2, 103, "b", 1, "2025-01-02 00:00:00", []),
+                                       (3, 103, "a", 1, "2025-01-03 00:00:00", [])]
+    for part in range(3):
+        land(spark, rows[part::3], f"{landing}/p{part}")
+        versions.keep_plan_versions(fetches.read_fetch_stream(spark, landing), target, checkpoint).awaitTermination()
+        seen = up_detail(spark, [r for i in range(part + 1) for r in rows[i::3]]).where("ap_isu_id is not null")
+        newest = first_per_key(seen, ["ap_isu_id", "update_ts"], ["id", "laboriousness", "on_check"], descending=True)
+        want = scd2(newest, ["ap_isu_id"], "update_ts", ["on_check", "laboriousness"])
+        got = versions.stored_plan_versions(spark, target)
+        assert got.columns == want.columns
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert got.where("ap_isu_id = 103").count() == 3
