@@ -8,11 +8,14 @@ The functions here only wire tables into the pure DataFrame jobs of
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curio import sinks
-from curio.plans import checks, curriculum, detail, history, marts, progress, refresh, reports, staging, worklists
+from curio.plans import checks, curriculum, detail, history, marts, progress, refresh, reports, staging, updates, worklists
+from curio.session import ensure_checkpoint_dir
 from curio.sources.responses import rejected
 from curio.sources.tables import Warehouse
 
@@ -247,6 +250,22 @@ def load_plan_descriptions_job(spark: SparkSession, root: str) -> DataFrame:
     return _store(spark, root, "up_description", staging.load_plan_descriptions(w.up_description, w.description_files))
 
 
+def staging_change_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """Records that the newest responses and files add to the upserted staging tables or change there."""
+    w = Warehouse(spark, root)
+    loads = {"up_description": lambda x: staging.load_plan_descriptions(x, w.description_files),
+             "wp_markup": lambda x: staging.load_markup(x, w.api_responses),
+             "evaluation_tools": lambda x: staging.load_evaluation_tools(x, w.api_responses)}
+    ensure_checkpoint_dir(spark)
+    found = []
+    for name, load in loads.items():
+        path = sinks.table_location(spark, "stg_by_record", name, root)
+        sinks.replace(getattr(w, name), path, updates.by_record())
+        changes = updates.update_stored(spark, path, lambda x, load=load: load(x).rows)
+        found.append(changes.select(F.lit(name).alias("table_name"), "id", "change", "changed_columns"))
+    return sinks.overwrite(reduce(DataFrame.unionByName, found), sinks.table_location(spark, "stg", "change_log", root))
+
+
 def quarantine_bad_pages_job(spark: SparkSession, root: str) -> DataFrame:
     """Every raw response a loader must reject, with the reason."""
     return rejected(Warehouse(spark, root).api_responses)
