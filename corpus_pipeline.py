@@ -17,7 +17,7 @@ from curio.llm.decontamination import contaminated
 from curio.llm.ngram_join import similar_groups
 from curio.llm.packing import pack
 from curio.llm.pii import masked
-from curio.llm.tables import stored
+from curio.llm.tables import stored, without_ids
 from curio.llm.toxicity import held_out, learn, without_toxic
 from curio.sources.tables import read_table
 
@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the first document of each group that shares 80 % of its 5-word shingles."""
     others = similar_groups(docs, 5, 80).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, others, "doc_id")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -12,9 +12,11 @@ fragments, and every document's n-gram set is cut at the same places:
 
 Groups of copies stay linear.  Of documents with equal sets only the first is compared.  In each fragment group
 every document is first compared with the smallest id only.  The pairs left to
-compare are those between components, and of these only the pairs that their
+compare are those between components.  Overlaps are counted only for pairs that their
 bitmaps don't rule out: each bit holds the parity of the n-grams hashed to it, so two sets
 differ in at least as many n-grams as their bitmaps in bits.
+
+Texts are never moved: each step picks its documents where they are read.
 """
 
 from __future__ import annotations
@@ -23,16 +25,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from curio.llm.tables import connected_components, one_per_id, stored
+from curio.llm.tables import connected_components, likely_in, one_per_id, stored
 from curio.llm.text import distinct_shingles, mix
 from curio.sources.tables import read_table
 
 #: Parts of the global order in which overlaps are counted separately.
 PARTS = 8
+#: Of these, the ones that are compared first.
+FIRST_PARTS = 2
 #: 64-bit words of a set's parity bitmap.
 BITMAP = 8
 
@@ -134,8 +138,8 @@ def _shared_fragments(keys: DataFrame) -> DataFrame:
             .where("hub != last").drop("last"))
 
 
-def _set_parts(documents: DataFrame, n: int) -> DataFrame:
-    """The n-gram sets cut into ``PARTS`` ranges of the global order, one row each."""
+def _set_parts(documents: DataFrame, n: int, first: int = PARTS) -> DataFrame:
+    """The n-gram sets cut into ``PARTS`` ranges of the global order, one row each of the ``first`` ones."""
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -143,11 +147,11 @@ def _set_parts(documents: DataFrame, n: int) -> DataFrame:
             held = 0
             for row, grams in distinct_shingles(batch.column(1), n, True):
                 part = (grams >> np.uint64(61)).astype(np.int64)
-                cuts = np.searchsorted(part, np.arange(PARTS + 1))
+                cuts = np.searchsorted(part, np.arange(first + 1))
                 short = (grams >> np.uint64(29)).astype(np.uint32).view(np.int32)
                 rows += [(ids[row], len(grams), p, short[a:b])
                          for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-                held += len(grams)
+                held += cuts[-1]
                 if held > 500_000:
                     yield _part_batch(rows)
                     rows, held = [], 0
@@ -166,19 +170,48 @@ def _part_batch(rows: list[tuple]) -> pa.RecordBatch:
         ["doc_id", "size", "part", "grams"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) that reach the threshold: overlaps counted per part and summed."""
+def _overlaps(pairs: DataFrame, documents: DataFrame, n: int, parts: int) -> DataFrame:
+    """Set sizes of each pair (``a``, ``b``), its common n-grams in the first ``parts`` and its ``differences`` there."""
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stored(_set_parts(documents.where(likely_in(paired, "doc_id")), n, parts), "set-parts")
     left = sets.select(F.col("doc_id").alias("a"), "part", F.col("size").alias("size_a"), F.col("grams").alias("grams_a"))
     right = sets.select(F.col("doc_id").alias("b"), "part", F.col("size").alias("size_b"), F.col("grams").alias("grams_b"))
-    overlaps = pairs.join(left, "a").join(right, ["b", "part"]).select(
-        "a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
-    return (overlaps.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.max("size_a").alias("size_a"),
-                                           F.max("size_b").alias("size_b"))
+    counted = pairs.join(left, "a").join(right, ["b", "part"]).select(
+        "a", "b", "size_a", "size_b", (F.size("grams_a") + F.size("grams_b")).alias("both"),
+        F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
+    return counted.groupBy("a", "b").agg(
+        F.sum("overlap").alias("overlap"), F.sum(F.col("both") - 2 * F.col("overlap")).alias("differences"),
+        F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"))
+
+
+def _similar(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that reach the threshold: overlaps counted per part and summed.
+
+    Most unlike sets differ too much in their first parts already, and only the other pairs are compared whole.
+    """
+    pairs = stored(pairs, "pairs")
+    unlike = (_overlaps(pairs, documents, n, FIRST_PARTS)
+              .where(F.col("differences") * (100 + percent) > (F.col("size_a") + F.col("size_b")) * (100 - percent)))
+    pairs = stored(pairs.join(unlike, ["a", "b"], "left_anti"), "pairs")
+    return (_overlaps(pairs, documents, n, PARTS)
             .where(F.col("overlap") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("overlap")) * percent)
             .select("a", "b"))
 
 
-def _open_pairs(shared: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _may_be_similar(percent: int) -> Column:
+    """Whether the bitmaps of the rows ``a`` and ``b`` leave the threshold within reach."""
+    differences = sum(F.bit_count(F.col("a.bitmap")[k].bitwiseXOR(F.col("b.bitmap")[k])) for k in range(BITMAP))
+    return differences * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
+
+
+def _hub_pairs(shared: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a fragment's smallest id and another that can be similar."""
+    pairs = shared.where("hub != doc_id").select("hub", "doc_id").distinct()
+    return (pairs.join(bitmaps.alias("a"), F.col("hub") == F.col("a.doc_id")).join(bitmaps.alias("b"), pairs["doc_id"] == F.col("b.doc_id"))
+            .where(_may_be_similar(percent)).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")))
+
+
+def _open_pairs(shared: DataFrame, components: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a fragment, lie in different components and can still be similar."""
     labels = components.withColumnRenamed("id", "doc_id")
     group = Window.partitionBy("key")
@@ -186,12 +219,10 @@ def _open_pairs(shared: DataFrame, components: DataFrame, sets: DataFrame, perce
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .withColumn("low", F.min("component_id").over(group)).withColumn("high", F.max("component_id").over(group))
             .where("low != high").select("key", "doc_id", "component_id")
-            .join(sets.select("doc_id", F.col("n_shingles").alias("size"), "bitmap"), "doc_id"))
+            .join(bitmaps, "doc_id"))
     a, b = rows.alias("a"), rows.alias("b")
-    differences = sum(F.bit_count(F.col("a.bitmap")[k].bitwiseXOR(F.col("b.bitmap")[k])) for k in range(BITMAP))
     return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-                   & (F.col("a.component_id") != F.col("b.component_id"))
-                   & (differences * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)))
+                   & (F.col("a.component_id") != F.col("b.component_id")) & _may_be_similar(percent))
             .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
 
 
@@ -210,12 +241,11 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     sets = stored(shingle_sets(documents, n), "shingle-sets")
     first = stored(sets.where("n_shingles > 0").groupBy("signature", "n_shingles")
                    .agg(F.min("doc_id").alias("first_id")), "first-sets")
-    documents = documents.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    shared = stored(_shared_fragments(_fragment_keys(documents, n, percent)), "shared-fragments")
-    parts = stored(_set_parts(documents.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), n), "set-parts")
-    stars = shared.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(_similar(stars, parts, percent), "similar")
-    between = stored(_similar(_open_pairs(shared, connected_components(links), sets, percent), parts, percent), "similar")
+    compared = documents.where(likely_in(first.select(F.col("first_id").alias("doc_id")), "doc_id"))
+    shared = stored(_shared_fragments(_fragment_keys(compared, n, percent)), "shared-fragments")
+    bitmaps = sets.select("doc_id", F.col("n_shingles").alias("size"), "bitmap")
+    links = stored(_similar(_hub_pairs(shared, bitmaps, percent), documents, n, percent), "similar")
+    between = stored(_similar(_open_pairs(shared, connected_components(links), bitmaps, percent), documents, n, percent), "similar")
     components = connected_components(links.union(between))
     return (sets.join(first, ["signature", "n_shingles"], "left")
             .withColumn("id", F.coalesce("first_id", "doc_id")).join(components, "id", "left")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curio.session import scratch_location
 
+#: Most bits in which a set of ids is sent to the tasks: 64 MB.
+MOST_BITS = 1 << 29
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
@@ -32,6 +37,35 @@ def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
         rows.join(again, key, "left_semi").groupBy(key).agg(F.min(value).alias(value)))
 
 
+def likely_in(ids: DataFrame, key: str) -> Column:
+    """True for every row whose ``key`` is in ``ids``, and for about one in twenty of the others.
+
+    The ids are sent to the tasks as a bit each, so rows are picked where they are
+    read, without moving their texts.  Of very many ids more others are let through.
+    """
+    size = min(MOST_BITS, 1 << max(15, (16 * ids.count()).bit_length()))
+    place = F.pmod(F.xxhash64(key), F.lit(size)) + 1
+    found = (ids.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit")).repartition("bucket")
+             .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow())
+    bits = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for bucket, own in zip(found["bucket"].to_pylist(), found["bits"], strict=True):
+        bits[bucket - 1] = np.frombuffer(own.as_buffer(), np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.arrow_udf("boolean")
+    def marked(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False) - 1
+        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return marked(place)
+
+
+def without_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` isn't in ``ids``, those without one included; only rows that may be in ``ids`` are moved."""
+    likely = likely_in(ids, key)
+    return rows.where(~likely).unionByName(rows.where(likely).join(ids, key, "left_anti").select(rows.columns))
+
+
 def utf8_size(text: Column) -> Column:
     """Bytes of a text in UTF-8; a null text has none."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")

@@ -6,12 +6,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from curio.llm import packing, passages, pii, sharding, toxicity
 from curio.llm.decontamination import contaminated
-from curio.llm.ngram_join import similar_groups
-from curio.llm.tables import connected_components
+from curio.llm.ngram_join import _hub_pairs, shingle_sets, similar_groups
+from curio.llm.tables import connected_components, likely_in, without_ids
 from curio.llm.tokens import Encoder
 
 SCHEMA = "doc_id long, text string, signature string"  # the last clashes with a name that operators use
@@ -235,3 +236,25 @@ def test_a_copy_is_found_beside_a_contradictory_version(spark, copy_first):
     documents = spark.createDataFrame([(1, text, "s"), (2, other, "s"), (3, "nothing of the kind " * 9, "s")] * 2, SCHEMA)
     found = contaminated(documents, spark.createDataFrame([(7, item)], "item_id long, text string"))
     assert [(r.doc_id, r.item_id, r.changed) for r in found.collect()] == [(1, 7, 0)]
+
+
+def test_rows_are_picked_by_id_where_they_are_read(spark):
+    rows = spark.createDataFrame([(x * 7 - 500, "text") for x in range(2000)] + [(None, "no id")], "doc_id long, text string")
+    ids = rows.where("doc_id % 3 = 0").select("doc_id")
+    wanted = {r.doc_id for r in ids.collect()}
+    found = {r.doc_id for r in rows.where("doc_id is not null").where(likely_in(ids, "doc_id")).collect()}
+    assert wanted <= found and len(found - wanted) < 300
+    rest = without_ids(rows, ids, "doc_id")
+    assert sorted(r.doc_id or 0 for r in rest.collect()) == sorted(r.doc_id or 0 for r in rows.collect() if r.doc_id not in wanted)
+    assert without_ids(rows, ids.limit(0), "doc_id").count() == 2001
+
+
+def test_near_duplicate_search_moves_no_texts_and_few_unlike_pairs(spark):
+    """Texts made up for the test: all end in the same long passage, but none are similar."""
+    same = " ".join(f"same{x}" for x in range(60))
+    rows = [(d, " ".join(f"w{d}-{x}" for x in range(300)) + " " + same) for d in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bitmaps = shingle_sets(docs, 5).select("doc_id", F.col("n_shingles").alias("size"), "bitmap")
+    shared = spark.createDataFrame([(1, d, 0) for d in range(30)], "key long, doc_id long, hub long")
+    assert _hub_pairs(shared, bitmaps, 80).count() == 0
+    assert {(r.doc_id, r.component_id) for r in similar_groups(docs).collect()} == {(d, d) for d in range(30)}
