@@ -13,6 +13,8 @@ the state is one row per plan, or per (day, status, plan).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,9 +26,12 @@ UP_DETAIL_SCHEMA = ("id bigint, ap_isu_id bigint, on_check string, laboriousness
                     "academic_plan_in_field_of_study string, update_ts timestamp_ntz")
 
 
-def read_fetch_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Plan fetch rows landed as Parquet files in ``folder``, as a stream."""
-    return (spark.readStream.schema(UP_DETAIL_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+def read_fetch_stream(spark: SparkSession, folder: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """Plan fetch rows landed as Parquet files in ``folder``, as a stream.
+
+    A batch takes files up to a total size, so many small files don't make many batches.
+    """
+    return (spark.readStream.schema(UP_DETAIL_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder))
 
 
@@ -39,7 +44,10 @@ def append_to_log(rows: DataFrame, path: str, batch_id: int) -> None:
 
 def latest_in_log(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Each key's row from the latest batch of a change log (NULL is a key value)."""
-    log = spark.read.parquet(path)
+    return latest_rows(spark.read.parquet(path), keys)
+
+
+def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
     return first_per_key(log, keys, ["batch_id"], descending=True).drop("batch_id")
 
 
@@ -65,6 +73,10 @@ def start_log(df: DataFrame, path: str, checkpoint: str, available_now: bool) ->
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         append_to_log(batch, path, batch_id)
 
+    return start_stream(df, each_batch, checkpoint, available_now)
+
+
+def start_stream(df: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

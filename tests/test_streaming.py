@@ -148,3 +148,12 @@ def test_versions_from_fetches_in_any_order_equal_those_of_the_whole_table(spark
         assert got.columns == want.columns
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert got.where("ap_isu_id = 103").count() == 3
+
+
+@pytest.mark.parametrize("keep", [fetches.keep_latest_plan_state])
+def test_many_small_files_make_one_batch(spark, scratch, keep):
+    for k in range(4):
+        land(spark, [(k, 100, "in_work", 240, f"2025-01-0{k + 1} 04:00:00", [])], f"{scratch}/in/p{k}")
+    query = keep(fetches.read_fetch_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert [x["numInputRows"] for x in query.recentProgress if x["numInputRows"]] == [4]
