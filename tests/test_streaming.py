@@ -150,7 +150,7 @@ def test_versions_from_fetches_in_any_order_equal_those_of_the_whole_table(spark
     assert got.where("ap_isu_id = 103").count() == 3
 
 
-@pytest.mark.parametrize("keep", [fetches.keep_latest_plan_state, fetches.keep_daily_fetch_counts])
+@pytest.mark.parametrize("keep", [fetches.keep_latest_plan_state, fetches.keep_daily_fetch_counts, versions.keep_plan_versions])
 def test_many_small_files_make_one_batch(spark, scratch, keep):
     for k in range(4):
         land(spark, [(k, 100, "in_work", 240, f"2025-01-0{k + 1} 04:00:00", [])], f"{scratch}/in/p{k}")
