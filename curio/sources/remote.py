@@ -92,7 +92,7 @@ def store_pages(spark: SparkSession, endpoint: str, transport: Callable, path: s
 
     The stored pages are the position: only the others are requested, ``step`` of them at a time, so a
     run that stops repeats one step at most.  The first page says how many there are, also for later
-    calls.  Failed pages are requested again as in :func:`read_paginated`.
+    calls.  Each reader requests a range of pages in order.  Failed pages are requested again as in :func:`read_paginated`.
     """
     def fetch(pages: DataFrame) -> None:
         _fetched(pages, endpoint, transport, headers, attempts, pause).write.mode("append").parquet(path)
@@ -105,7 +105,7 @@ def store_pages(spark: SparkSession, endpoint: str, transport: Callable, path: s
     missing = spark.range(1, pages + 1).toDF("page").join(stored.select("page"), "page", "left_anti").checkpoint()
     first = missing.agg(F.min("page")).first()[0] or pages + 1
     for start in range(first, pages + 1, step):
-        fetch(missing.where(F.col("page").between(start, start + step - 1)).repartition(partitions))
+        fetch(missing.where(F.col("page").between(start, start + step - 1)).repartitionByRange(partitions, "page").sortWithinPartitions("page"))
     return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
 
 

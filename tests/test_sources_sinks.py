@@ -198,6 +198,23 @@ def test_stopped_reads_go_on_from_the_stored_pages(spark, scratch):
     assert len(store_pages(spark, "practice", service(down_from=1), target).collect()) == 10 and requests() == after
 
 
+def test_each_reader_requests_a_range_of_pages_in_order(spark, scratch):
+    whole = make_transport([{"id": k} for k in range(300)])
+    asked = f"{scratch}/asked"
+    os.makedirs(asked)
+
+    def transport(endpoint, page=None, key=None, headers=None):
+        from pyspark import TaskContext
+        with open(f"{asked}/{TaskContext.get().partitionId()}", "a") as log:
+            log.write(f"{page} " if page > 1 else "")
+        return whole(endpoint, page)
+
+    assert store_pages(spark, "practice", transport, f"{scratch}/pages", partitions=3, pause=0).count() == 30
+    readers = [[int(x) for x in open(f"{asked}/{name}").read().split()] for name in os.listdir(asked)]
+    assert sorted(x for pages in readers for x in pages) == list(range(2, 31))
+    assert len(readers) > 1 and all(pages == list(range(pages[0], pages[-1] + 1)) for pages in readers if pages)
+
+
 def test_storing_an_empty_list_gives_no_records(spark, scratch):
     stored = store_pages(spark, "practice", make_transport([]), f"{scratch}/pages")
     assert [json.loads(r.body)["results"] for r in stored.collect()] == [[]]
