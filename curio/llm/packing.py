@@ -160,7 +160,7 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [tool.encode(x.as_py() or "") + end for x in part.column(1)]
+                ids = [x + end for x in tool.encode_all(part.column(1).fill_null("").to_pylist())]
                 seen += np.bincount(_terms([np.frombuffer(x, tool.dtype) for x in ids])[1], minlength=len(seen))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), part.column(2),
                                                   pa.nulls(len(part), pa.list_(pa.int64()))], names)

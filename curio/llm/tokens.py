@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
-import re
 import unicodedata
 from array import array
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words remembered before the memory starts afresh.
@@ -15,18 +16,21 @@ REMEMBERED = 400_000
 
 #: Where letters end whose case and spelling are plain; texts beyond it go through the whole tokenizer.
 LATIN = 0x250
-#: The split pattern of word-level tokenizers that drop white space, which ``_pieces`` restates for Latin text.
+#: The split pattern of word-level tokenizers that drop white space, which ``_MARKS`` restates for Latin text.
 BY_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def _class(kind: str) -> str:
-    return "".join(re.escape(chr(x)) for x in range(LATIN) if unicodedata.category(chr(x))[0] == kind)
+    """Characters of a kind and their lower case, which may lie beyond ``LATIN``."""
+    found = {y for x in map(chr, range(LATIN)) if unicodedata.category(x)[0] == kind for y in (x, x.lower()[0])}
+    return "".join(sorted(found))
 
 
 _LETTERS, _NUMBERS = _class("L"), _class("N")
-_pieces = re.compile(f"[{_LETTERS}]+|[{_NUMBERS}]|'(?:s|t|re|ve|m|ll|d)|[^\\s{_LETTERS}{_NUMBERS}]+").findall
+#: Everything but letters and white space, in the pieces that the tokenizer makes of it.
+_MARKS = f"'(?:s|t|re|ve|m|ll|d)|[{_NUMBERS}]|[^\\s\\v{_LETTERS}{_NUMBERS}]+"
 #: What such a tokenizer reads otherwise than Python's string methods, or as one of its own marks.
-_ODD = re.compile(f"[\x1c-\x1f\u0130{chr(LATIN)}-\U0010ffff]|<\\|")
+_ODD = f"[\\x1c-\\x1f\\x{{130}}\\x{{{LATIN:x}}}-\\x{{10ffff}}]|<\\|"
 
 
 def _byte_letters() -> dict[int, int]:
@@ -37,19 +41,14 @@ def _byte_letters() -> dict[int, int]:
 
 
 class _Words(dict):
-    """Ids of lower-case words; a new word is split and merged when it is first asked for."""
+    """Ids of lower-case pieces of text; a new one is merged when it is first asked for."""
 
     def __init__(self, merge, dtype: np.dtype):
         self.merge, self.code, self.letters = merge, dtype.char, _byte_letters()
 
     def __missing__(self, word: str) -> bytes:
-        pieces = (word,) if word.isalpha() else _pieces(word)
-        if len(pieces) == 1:
-            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-            ids = array(self.code, [x.id for x in self.merge(spelled)]).tobytes()
-        else:
-            ids = b"".join([self[x] for x in pieces])
-        self[word] = ids
+        spelled = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters)
+        ids = self[word] = array(self.code, [x.id for x in self.merge(spelled)]).tobytes()
         return ids
 
 
@@ -70,12 +69,41 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as numbers of ``dtype``."""
-        if not self.by_word or _ODD.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text.  A word that occurs in several of them is looked up once."""
+        odd = (pc.match_substring_regex(pa.array(texts, pa.large_string()), _ODD).to_pylist() if self.by_word
+               else [True] * len(texts))
+        ids = self._by_words(["" if x else _plain(text) for text, x in zip(texts, odd, strict=True)])
+        for row, whole in enumerate(odd):
+            if whole:
+                found = self.tokenizer.encode(texts[row], add_special_tokens=False).ids
+                ids[row] = np.array(found, self.dtype).tobytes()
+        return ids
+
+    def _by_words(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        text = text if text.isascii() else unicodedata.normalize("NFC", text)
-        return b"".join(map(self.words.__getitem__, text.lower().split()))
+        apart = pc.replace_substring_regex(pa.array(texts, pa.large_string()), _MARKS, r" \0 ")
+        split = pc.ascii_split_whitespace(apart)
+        words = pc.dictionary_encode(split.flatten())
+        known = [self.words[x] if x else b"" for x in words.dictionary.to_numpy(zero_copy_only=False)]  # blanks at an end leave an empty word
+        size = np.array([len(x) for x in known], np.int64) // self.dtype.itemsize
+        word = words.indices.to_numpy()
+        count = size[word]
+        after = np.cumsum(count)
+        at = np.repeat((np.cumsum(size) - size)[word] - after + count, count) + np.arange(count.sum())
+        ids = np.frombuffer(b"".join(known), self.dtype)[at].tobytes()
+        cuts = (np.append(0, after)[split.offsets.to_numpy()] * self.dtype.itemsize).tolist()
+        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+def _plain(text: str) -> str:
+    """A Latin text in lower case, with ASCII white space only."""
+    if text.isascii():
+        return text.lower()
+    return unicodedata.normalize("NFC", text).lower().replace("\x85", " ").replace("\xa0", " ")
 
 
 _encoders: dict[int, Encoder] = {}

@@ -132,6 +132,20 @@ def test_encoder_equals_the_tokenizer_on_odd_text():
         assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == expected, text
 
 
+def test_encoder_equals_the_tokenizer_on_many_texts_at_once():
+    """Texts made up for the test, with control characters and letters whose lower case lies far away."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    rng = random.Random(3)
+    letters = "aAsS \t\n\x0b\x85\xa0.,'1²½_ßÉéſŉǅȺƁ\x00\x01\x7f"
+    texts = ["", " ", *("".join(rng.choices(letters, k=rng.randrange(1, 12))) for _ in range(3000)), "漢字", "a <| b"]
+    tokenizer = Tokenizer.from_file(path)
+    for text, ids in zip(texts, encoder.encode_all(texts), strict=True):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    assert encoder.encode_all([]) == []
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, documents, texts):
     rows = sharding.balanced_shards(documents, 4).collect()
     assert len(rows) == len(texts)
