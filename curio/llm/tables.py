@@ -42,6 +42,7 @@ def likely_in(ids: DataFrame, key: str) -> Column:
 
     The ids are sent to the tasks as a bit each, so rows are picked where they are
     read, without moving their texts.  Of very many ids more others are let through.
+    The test needs no Python worker, so a task that goes on in Python has only one.
     """
     size = min(MOST_BITS, 1 << max(15, (16 * ids.count()).bit_length()))
     place = F.pmod(F.xxhash64(key), F.lit(size)) + 1
@@ -50,14 +51,10 @@ def likely_in(ids: DataFrame, key: str) -> Column:
     bits = np.zeros((size >> 15, 1 << 12), np.uint8)
     for bucket, own in zip(found["bucket"].to_pylist(), found["bits"], strict=True):
         bits[bucket - 1] = np.frombuffer(own.as_buffer(), np.uint8)
-    shared = ids.sparkSession.sparkContext.broadcast(bits.ravel())
-
-    @F.arrow_udf("boolean")
-    def marked(places: pa.Array) -> pa.Array:
-        at = places.to_numpy(zero_copy_only=False) - 1
-        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
-
-    return marked(place)
+    words = pa.table({"words": pa.ListArray.from_arrays(pa.array([0, size >> 6], pa.int32()), pa.array(bits.ravel().view(np.int64)))})
+    at = place - 1
+    word = F.get(ids.sparkSession.createDataFrame(words).scalar(), F.shiftright(at, 6).cast("int"))
+    return F.getbit(word, F.pmod(at, F.lit(64)).cast("int")) == 1
 
 
 def without_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:

@@ -263,6 +263,13 @@ def test_rows_are_picked_by_id_where_they_are_read(spark):
     assert without_ids(rows, ids.limit(0), "doc_id").count() == 2001
 
 
+def test_rows_are_picked_by_id_without_a_python_worker(spark):
+    rows = spark.range(500).select(F.col("id").alias("doc_id"))
+    picked = rows.where(likely_in(rows.where("doc_id < 9"), "doc_id"))
+    assert "EvalPython" not in picked._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id for r in picked.collect()} >= set(range(9))
+
+
 def test_near_duplicate_search_moves_no_texts_and_few_unlike_pairs(spark):
     """Texts made up for the test: all end in the same long passage, but none are similar."""
     same = " ".join(f"same{x}" for x in range(60))
