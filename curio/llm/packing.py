@@ -157,21 +157,23 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
         end = np.array([end_id], tool.dtype).tobytes()
         seen = np.zeros(max(tool.tokenizer.get_vocab_size(), end_id + 1), np.int64)
         names = ["doc_id", "ids", "size", "documents"]
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = [x + end for x in tool.encode_all(part.column(1).fill_null("").to_pylist())]
-                seen += np.bincount(_terms([np.frombuffer(x, tool.dtype) for x in ids])[1], minlength=len(seen))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), part.column(2),
-                                                  pa.nulls(len(part), pa.list_(pa.int64()))], names)
+        try:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 500):
+                    part = batch.slice(at, 500)
+                    ids = [x + end for x in tool.encode_all(part.column(1).fill_null("").to_pylist())]
+                    seen += np.bincount(_terms([np.frombuffer(x, tool.dtype) for x in ids])[1], minlength=len(seen))
+                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), part.column(2),
+                                                      pa.nulls(len(part), pa.list_(pa.int64()))], names)
+        finally:
+            tool.forget()
         # The last row of a task holds the number of its documents with each term.
         yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()),
                                           pa.array([seen], pa.list_(pa.int64()))], names)
 
     def fill(table: pa.Table) -> pa.Table:
-        tool = encoder(content.value)
         table = table.sort_by("doc_id")
-        ids = [np.frombuffer(x.as_py(), tool.dtype) for x in table["ids"]]
+        ids = [np.frombuffer(x.as_py(), dtype) for x in table["ids"]]
         names = table["doc_id"].to_pylist()
         rows, sequence = [], table["shard"][0].as_py() << 32
         for doc, own in enumerate(ids):

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text and rows hashed at a time, which bounds a task's memory.
-BLOCK_BYTES, SLICE = 1 << 20, 256
+BLOCK_BYTES, SLICE = 1 << 18, 256
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = 0xD6E8FEB86659FD93 | 1

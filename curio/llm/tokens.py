@@ -67,6 +67,14 @@ class Encoder:
         self.by_word = (steps[0].get("pattern") or {}).get("Regex") == BY_WORD and steps[0].get("behavior") == "Removed"
         self.words = _Words(self.tokenizer.model.tokenize, self.dtype)
 
+    def forget(self) -> None:
+        """Give back the memory of the words and texts seen.
+
+        Spark uses a Python worker again for other jobs, which would have to do without that memory.
+        """
+        self.words.clear()
+        pa.default_memory_pool().release_unused()
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as numbers of ``dtype``."""
         return self.encode_all([text])[0]

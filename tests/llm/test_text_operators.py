@@ -5,11 +5,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from curio.llm import packing, passages, pii, sharding, toxicity
+from curio.llm import packing, passages, pii, sharding, tokens, toxicity
 from curio.llm.decontamination import contaminated
 from curio.llm.ngram_join import _hub_pairs, shingle_sets, similar_groups
 from curio.llm.tables import connected_components, likely_in, without_ids
@@ -105,6 +106,17 @@ def test_packing_round_trip(documents, texts):
     assert max(sizes) == 256 and sum(x < 256 for x in sizes) <= 1
 
 
+def test_packing_leaves_no_words_in_python_workers(spark, documents):
+    packing.pack(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).collect()
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(x.words) for x in tokens._encoders.values()], pa.int64())], ["words"])
+
+    found = spark.range(0, 64, 1, 8).mapInArrow(remembered, "words long").collect()
+    assert found and not any(r.words for r in found)
+
+
 def test_packing_brings_neighbours_into_one_shard(spark, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
