@@ -19,11 +19,13 @@ from curio.llm.packing import pack
 from curio.llm.pii import masked
 from curio.llm.tables import stored, without_ids
 from curio.llm.toxicity import held_out, learn, without_toxic
+from curio.session import limit_batches
 from curio.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leaves out documents that score as toxic."""
+    limit_batches(spark)
     return without_toxic(docs, learn(docs, read_table(spark, root, "labels").where(~held_out())))
 
 
@@ -41,12 +43,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Puts placeholders in place of personal data."""
+    limit_batches(spark)
     clean = masked(docs)
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Packs the documents into sequences of 2048 tokens."""
+    limit_batches(spark)
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

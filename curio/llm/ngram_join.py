@@ -31,6 +31,7 @@ from pyspark.sql.window import Window
 
 from curio.llm.tables import connected_components, likely_in, one_per_id, stored
 from curio.llm.text import distinct_shingles, mix
+from curio.session import limit_batches
 from curio.sources.tables import read_table
 
 #: Parts of the global order in which overlaps are counted separately.
@@ -237,6 +238,7 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     same one the smallest text counts, so each ``doc_id`` is returned once.
     Sets are compared by 64-bit hashes, overlaps by 35 bits of them.
     """
+    limit_batches(documents.sparkSession)
     documents = one_per_id(documents, "doc_id", "text")
     sets = stored(shingle_sets(documents, n), "shingle-sets")
     first = stored(sets.where("n_shingles > 0").groupBy("signature", "n_shingles")

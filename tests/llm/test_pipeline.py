@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from curio.llm.tables import stored
+from curio.session import limit_batches
 
 SCHEMA = "doc_id long, text string, lang string, score double, component_id string"  # the last two clash with names that stages use
 
@@ -47,3 +49,21 @@ def test_stages_take_no_documents(spark, root):
         docs = stored(stage(spark, docs, root), name)
         assert docs.count() == 0
 
+
+@pytest.mark.parametrize("name", ["toxicity", "near_duplicates", "personal_data", "packing"])
+def test_stages_send_long_texts_to_python_in_small_batches(spark, root, name):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+    session = spark.newSession()
+    dict(corpus_pipeline.STAGES)[name](session, session.createDataFrame([], SCHEMA), root)
+    texts = session.range(0, 3000, 1, 1).selectExpr("repeat('x', 3000) text")
+    found = [r["size"] for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 9_000_000 and max(found) < 3_000_000
+
+
+def test_a_session_keeps_its_own_limit_of_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
+    limit_batches(session)
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "1m"
